@@ -70,7 +70,7 @@ def json_text(c: Column) -> Column:
 def json_number_text(num_text: Column) -> Column:
     """A plain decimal (``+5``, ``.5``, ``5.``, ``007``) rewritten as a valid JSON number."""
     t = F.regexp_replace(num_text, r"^\+", "")
-    t = F.regexp_replace(t, r"^(-?)\.", "${1}0.")
+    t = F.when(t.rlike(r"^-?\."), F.regexp_replace(t, r"\.", "0.")).otherwise(t)
     t = F.regexp_replace(t, r"\.$", "")
     return F.regexp_replace(t, r"^(-?)0+([0-9])", "$1$2")
 

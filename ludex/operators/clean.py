@@ -98,8 +98,15 @@ def bucket_other(df: DataFrame, col: str, keep: DataFrame, out: str, other: str
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows where any of the listed columns is NULL (empty text is kept)."""
-    return df.dropna(how="any", subset=list(cols))
+    """Drop rows where any of the listed columns is NULL (empty text is kept).
+
+    Written as ``IS NOT NULL`` conjuncts rather than ``dropna`` so the
+    predicate reaches the Parquet scan as pushed filters.
+    """
+    cond = None
+    for c in cols:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df if cond is None else df.where(cond)
 
 
 def prepare_games(raw: DataFrame, fill_scores: bool = True,

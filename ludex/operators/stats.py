@@ -29,8 +29,8 @@ def corr_matrix(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     rows = []
     for i, (a, b) in enumerate(pairs):
         denom = F.sqrt(F.col(f"__sxx{i}") * F.col(f"__syy{i}"))
-        r = F.when((F.col(f"__n{i}") >= 2) & (denom > 0), F.try_divide(F.col(f"__sxy{i}"), denom))
-        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+        r = F.try_divide(F.col(f"__sxy{i}"), denom)
+        r = F.when((F.col(f"__n{i}") >= 2) & (denom > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
         rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                              F.coalesce(F.col(f"__n{i}"), F.lit(0)).cast("bigint").alias("n"), r.alias("r")))
     return wide.select(F.inline(F.array(*rows)))

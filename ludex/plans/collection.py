@@ -127,6 +127,7 @@ def run_change_replay(spark: SparkSession, docs: DataFrame, log: DataFrame, out:
     result.quarantine.write.parquet(f"{out}/quarantine")
     result.report.write.parquet(f"{out}/report")
     result.collection.write.parquet(f"{out}/collection")
+    result.release()
     collection = spark.read.parquet(f"{out}/collection")
     return log_ops.ReplayResult(collection=collection, view=document_view(collection),
                                 report=spark.read.parquet(f"{out}/report"),

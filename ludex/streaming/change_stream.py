@@ -74,6 +74,7 @@ class ChangeApplier:
         result.collection.write.mode("overwrite").parquet(f"{state}/collection")
         result.quarantine.write.mode("overwrite").parquet(f"{state}/quarantine")
         result.report.write.mode("overwrite").parquet(f"{state}/report")
+        result.release()
         high = stats["hi"] if stats["hi"] is not None else None
         if last is not None and (high is None or last["last_change_id"] > high):
             high = last["last_change_id"]
