@@ -7,41 +7,96 @@ instead of failing the job, which ANSI casts would do.
 
 Sales are summed as decimals and converted to double once at the end, so a
 total does not depend on how rows were split across partitions.
+
+Each function accepts a column name or a Column.  For names the expression
+is written as one SQL expression string, which Spark parses in a single call;
+building the same tree call by call from Python costs far more driver time
+than the query itself on small inputs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# A plain decimal number with optional sign, surrounded by optional blanks.
+# A plain decimal number with optional sign, surrounded by optional blanks
+# (the same rule as a regular expression, for SQL engines).
 PLAIN_NUMBER = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
 
 # Decimal type used for exact sums: 18 integer and 10 fraction digits.
 EXACT_DECIMAL = DecimalType(28, 10)
+_DEC = "decimal(28,10)"
+# Characters counted as blanks around a value (space, tab, newline, return,
+# form feed, vertical tab), as a Spark SQL string literal.
+_BLANKS_SQL = "' \\t\\n\\r\\f\\u000B'"
+
+
+def _name(c: Column | str) -> str:
+    if isinstance(c, str):
+        return "`" + c.replace("`", "``") + "`"
+    raise TypeError
+
+
+def _expr(sql: str) -> Column:
+    return F.expr(sql)
+
+
+def _sql_or_col(c: Column | str) -> tuple[str | None, Column | None]:
+    if isinstance(c, str):
+        return _name(c), None
+    return None, c
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _trimmed_sql(name: str) -> str:
+    return f"btrim({name}, {_BLANKS_SQL})"
+
+
+def _plain_sql(t: str) -> str:
+    """Whether trimmed text ``t`` is a plain decimal: digits, at most one point and a
+    leading sign.  Checked by deleting the digits and looking at what is left,
+    which is much cheaper per value than a regular expression."""
+    rest = f"translate({t}, '0123456789', '')"
+    return (f"(length({t}) > length({rest}) AND ({rest} IN ('', '.') "
+            f"OR ({rest} IN ('-', '-.') AND startswith({t}, '-')) "
+            f"OR ({rest} IN ('+', '+.') AND startswith({t}, '+'))))")
+
+
+def _number_text_sql(name: str) -> str:
+    t = _trimmed_sql(name)
+    return f"CASE WHEN {_plain_sql(t)} THEN {t} END"
 
 
 def number_text(c: Column | str) -> Column:
     """The trimmed numeric text of a value, or NULL when it is not a plain number."""
-    t = F.regexp_extract(_col(c), PLAIN_NUMBER, 1)
-    return F.when(t != "", t)
+    name, col = _sql_or_col(c)
+    if name is not None:
+        return _expr(_number_text_sql(name))
+    return F.when(is_plain_number(col), F.btrim(col, F.lit(" \t\n\r\f\u000b")))
 
 
 def is_plain_number(c: Column | str) -> Column:
     """True when the text is a plain decimal number, false otherwise (NULL stays NULL)."""
-    return _col(c).rlike(PLAIN_NUMBER)
+    name, col = _sql_or_col(c)
+    if name is not None:
+        return _expr(_plain_sql(_trimmed_sql(name)))
+    t = F.btrim(col, F.lit(" \t\n\r\f\u000b"))
+    rest = F.translate(t, "0123456789", "")
+    return (F.length(t) > F.length(rest)) & (
+        rest.isin("", ".") | (rest.isin("-", "-.") & t.startswith("-")) | (rest.isin("+", "+.") & t.startswith("+")))
 
 
 def parse_double(c: Column | str) -> Column:
     """Text to double (nearest double to the written decimal); non-numbers give NULL."""
-    return number_text(c).try_cast("double")
+    name, col = _sql_or_col(c)
+    if name is not None:
+        return _expr(f"try_cast({_number_text_sql(name)} AS double)")
+    return number_text(col).try_cast("double")
+
+
+def _int_sql(name: str) -> str:
+    whole = f"substring_index({_number_text_sql(name)}, '.', 1)"
+    return f"try_cast(CASE WHEN {whole} IN ('', '+', '-') THEN '0' ELSE {whole} END AS int)"
 
 
 def parse_int_truncated(c: Column | str) -> Column:
@@ -51,14 +106,29 @@ def parse_int_truncated(c: Column | str) -> Column:
     rather than the 2007 a detour through double would give.  Values outside
     the INT range give NULL.
     """
-    whole = F.regexp_extract(number_text(c), r"^([+-]?[0-9]*)", 1)
-    whole = F.when(whole.rlike(r"^[+-]?$"), F.lit("0")).otherwise(whole)
-    return F.when(number_text(c).isNotNull(), whole.try_cast("int"))
+    name, col = _sql_or_col(c)
+    if name is not None:
+        return _expr(_int_sql(name))
+    whole = F.substring_index(number_text(col), ".", 1)
+    return F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole).try_cast("int")
 
 
 def exact_double(c: Column | str) -> Column:
     """A double value as an exact decimal (rounded to 10 fraction digits)."""
-    return _col(c).try_cast(EXACT_DECIMAL)
+    name, col = _sql_or_col(c)
+    if name is not None:
+        return _expr(f"try_cast({name} AS {_DEC})")
+    return col.try_cast(EXACT_DECIMAL)
+
+
+def _exact_agg(fn: str, c: Column | str) -> Column:
+    name, col = _sql_or_col(c)
+    if name is not None:
+        return _expr(f"CASE WHEN count_if({name} IS NOT NULL AND try_cast({name} AS {_DEC}) IS NULL) > 0 "
+                     f"THEN {fn}({name}) ELSE CAST({fn}(try_cast({name} AS {_DEC})) AS double) END")
+    exact = getattr(F, fn)(col.try_cast(EXACT_DECIMAL)).cast("double")
+    lossy = F.count_if(col.isNotNull() & col.try_cast(EXACT_DECIMAL).isNull()) > 0
+    return F.when(lossy, getattr(F, fn)(col)).otherwise(exact)
 
 
 def exact_sum(c: Column | str) -> Column:
@@ -67,32 +137,27 @@ def exact_sum(c: Column | str) -> Column:
     The result is independent of partitioning and summation order.  Values
     too large for the decimal fall back to a plain double sum.
     """
-    col = _col(c)
-    exact = F.sum(exact_double(col)).cast("double")
-    lossy = F.count_if(col.isNotNull() & exact_double(col).isNull()) > 0
-    return F.when(lossy, F.sum(col)).otherwise(exact)
+    return _exact_agg("sum", c)
 
 
 def exact_avg(c: Column | str) -> Column:
     """Aggregate: mean of a double column computed in decimal, returned as double."""
-    col = _col(c)
-    exact = F.avg(exact_double(col)).cast("double")
-    lossy = F.count_if(col.isNotNull() & exact_double(col).isNull()) > 0
-    return F.when(lossy, F.avg(col)).otherwise(exact)
+    return _exact_agg("avg", c)
 
 
 def row_sum(cols: list[Column | str], skip_nulls: bool = True) -> Column:
     """Sum of several double columns of one row, exact in decimal.
 
     With ``skip_nulls`` a missing part counts as 0 and the result is never
-    NULL; otherwise any missing part makes the sum NULL.
+    NULL; otherwise any missing part makes the sum NULL.  Pass column names
+    (not expressions) so each value is computed once.
     """
-    cs = [_col(c) for c in cols]
+    names = [_name(c) for c in cols]
     if skip_nulls:
-        exact = reduce(lambda a, b: a + b, [F.coalesce(exact_double(c), F.lit(0).cast(EXACT_DECIMAL)) for c in cs])
-        plain = reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(0.0)) for c in cs])
+        exact = " + ".join(f"coalesce(try_cast({n} AS {_DEC}), 0)" for n in names)
+        plain = " + ".join(f"coalesce({n}, 0D)" for n in names)
     else:
-        exact = reduce(lambda a, b: a + b, [exact_double(c) for c in cs])
-        plain = reduce(lambda a, b: a + b, cs)
-    lossy = reduce(lambda a, b: a | b, [c.isNotNull() & exact_double(c).isNull() for c in cs])
-    return F.when(lossy, plain).otherwise(exact.cast("double"))
+        exact = " + ".join(f"try_cast({n} AS {_DEC})" for n in names)
+        plain = " + ".join(names)
+    lossy = " OR ".join(f"({n} IS NOT NULL AND try_cast({n} AS {_DEC}) IS NULL)" for n in names)
+    return _expr(f"CASE WHEN {lossy} THEN {plain} ELSE CAST({exact} AS double) END")

@@ -121,15 +121,28 @@ def prepare_games(raw: DataFrame, fill_scores: bool = True,
     * a missing rating becomes ``RP``
     * sales become DOUBLE (NULL when missing) and ``sum_sales`` their exact
       sum, a missing part counting as 0 unless ``skip_missing_sales`` is off
+
+    The same steps as the single operators above, composed into one filter
+    and two projections so the plan is analysed once and runs in one
+    whole-stage-codegen span.
     """
-    raw_cols = [ROW_ID, *EXPORT_COLUMNS]
-    df = lowercase_columns(raw.select(*raw_cols))
-    df = drop_missing(df, required)
-    df = coerce_int(df, ["year_of_release", "critic_score"])
-    df = coerce_double(df, ["user_score", *SALES_COLUMNS])
+    raw_of = {c.lower(): c for c in EXPORT_COLUMNS}
+    kept = raw.where(_all_present([raw_of[c] for c in required]))
+    year, critic = parse_int_truncated(raw_of["year_of_release"]), parse_int_truncated(raw_of["critic_score"])
+    user = parse_double(raw_of["user_score"])
     if fill_scores:
-        df = fill_numeric(df, ["year_of_release", "critic_score"], 0)
-        df = fill_numeric(df, ["user_score"], 0.0)
-    df = fill_category(df, "rating", RATING_PENDING)
-    df = row_total(df, SALES_COLUMNS, "sum_sales", skip_nulls=skip_missing_sales)
-    return df.select(*CLEAN_COLUMNS)
+        year, critic, user = F.coalesce(year, F.lit(0)), F.coalesce(critic, F.lit(0)), F.coalesce(user, F.lit(0.0))
+    typed = kept.select(
+        F.col(ROW_ID), F.col(raw_of["name"]).alias("name"), F.col(raw_of["platform"]).alias("platform"),
+        year.alias("year_of_release"), F.col(raw_of["genre"]).alias("genre"),
+        *[parse_double(raw_of[c]).alias(c) for c in SALES_COLUMNS],
+        critic.alias("critic_score"), user.alias("user_score"),
+        F.coalesce(F.col(raw_of["rating"]), F.lit(RATING_PENDING)).alias("rating"))
+    return typed.select(*CLEAN_COLUMNS[:-1], row_sum(list(SALES_COLUMNS), skip_nulls=skip_missing_sales).alias("sum_sales"))
+
+
+def _all_present(cols: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond

@@ -502,16 +502,3 @@ SELECT platform AS bar, year_of_release AS segment, CAST(t AS DOUBLE) AS total,
        CAST(COALESCE(SUM(t) OVER (PARTITION BY platform ORDER BY year_of_release ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + t AS DOUBLE) AS y1
 FROM s""")
 
-
-REGIONAL_PROFILE_SQL = q.with_clean(f""", ps AS (SELECT platform AS key, {', '.join(f"{q.exact_sum(m)} AS {m}" for m in REGIONS)} FROM clean GROUP BY platform),
-gs AS (SELECT genre AS key, {', '.join(f"{q.exact_sum(m)} AS {m}" for m in REGIONS)} FROM clean GROUP BY genre),
-l AS (""" + " UNION ALL ".join(
-    f"SELECT '{sec}' AS section, '{m}' AS measure, key, na_sales, eu_sales, jp_sales, {m} AS v FROM {src}"
-    for sec, src in (("platform", "ps"), ("genre", "gs")) for m in REGIONS) + f"""),
-r AS (SELECT section, measure, CAST(row_number() OVER (PARTITION BY section, measure ORDER BY v DESC NULLS LAST, key ASC NULLS LAST) AS INTEGER) AS rank,
-             key, na_sales, eu_sales, jp_sales FROM l)
-SELECT * FROM r WHERE rank <= {TOP_K}
-UNION ALL
-SELECT 'rating', 'na_sales', CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, rating ASC NULLS LAST) AS INTEGER),
-       rating, total, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)
-FROM (SELECT rating, {q.exact_sum('na_sales')} AS total FROM clean GROUP BY rating)""")

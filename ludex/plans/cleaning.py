@@ -146,8 +146,8 @@ FILL_MISSING_RATING_SQL = "SELECT row_id, COALESCE(Rating, 'RP') AS rating FROM
 
 def add_sum_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worldwide sales per line: the exact sum of the four regional sales, missing parts as 0."""
-    raw = read_game_rows(spark, data_dir)
-    return raw.select(ROW_ID, row_sum([parse_double(c) for c in SALES_RAW], skip_nulls=True).alias("sum_sales"))
+    parsed = read_game_rows(spark, data_dir).select(ROW_ID, *[parse_double(c).alias(c) for c in SALES_RAW])
+    return parsed.select(ROW_ID, row_sum(list(SALES_RAW), skip_nulls=True).alias("sum_sales"))
 
 
 ADD_SUM_SALES_SQL = ("SELECT row_id, CAST(" + " + ".join(f"COALESCE({q.num_decimal(c)}, 0)" for c in SALES_RAW)
@@ -156,8 +156,8 @@ ADD_SUM_SALES_SQL = ("SELECT row_id, CAST(" + " + ".join(f"COALESCE({q.num_decim
 
 def sum_sales_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worldwide sales per line, NULL when any regional figure is missing or not a number."""
-    raw = read_game_rows(spark, data_dir)
-    return raw.select(ROW_ID, row_sum([parse_double(c) for c in SALES_RAW], skip_nulls=False).alias("sum_sales"))
+    parsed = read_game_rows(spark, data_dir).select(ROW_ID, *[parse_double(c).alias(c) for c in SALES_RAW])
+    return parsed.select(ROW_ID, row_sum(list(SALES_RAW), skip_nulls=False).alias("sum_sales"))
 
 
 SUM_SALES_STRICT_SQL = ("SELECT row_id, CAST(" + " + ".join(q.num_decimal(c) for c in SALES_RAW)

@@ -28,12 +28,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer splits than cores.
+
+    Parsing export text and JSON documents is CPU-bound per row.  A large
+    input already arrives in many splits and is left alone; a small or
+    unsplittable one (one row group, one compressed file) would otherwise be
+    parsed by one task, so it is redistributed first.  Filters and column
+    pruning still reach the scan below the redistribution.  Set the session
+    option ``ludex.spread`` to ``false`` to read as the files are split.
+    """
+    if df.sparkSession.conf.get("ludex.spread", "true").lower() == "false":
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_game_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "game_rows")
+    return spread(read_table(spark, data_dir, "game_rows"))
 
 
 def read_game_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "game_docs")
+    return spread(read_table(spark, data_dir, "game_docs"))
 
 
 def read_doc_changes(spark: SparkSession, data_dir: str) -> DataFrame:
