@@ -33,6 +33,16 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
+def null_count_metrics(cols: Sequence[str], token_counts: dict[str, str] | None = None) -> list[Column]:
+    """Aggregates of a missing-value audit, usable in ``agg`` or ``observe``."""
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(cols):
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"__m{i}"))
+        for j, tok in enumerate((token_counts or {}).values()):
+            aggs.append(F.count_if(F.col(c) == F.lit(tok)).alias(f"__t{i}_{j}"))
+    return aggs
+
+
 def null_counts(df: DataFrame, cols: Sequence[str] | None = None,
                 token_counts: dict[str, str] | None = None) -> DataFrame:
     """Missing-value audit in one pass -> ``column_name, n_missing[, n_<token>], n_rows``.
@@ -42,12 +52,7 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None,
     """
     cols = list(cols or df.columns)
     token_counts = token_counts or {}
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"__m{i}"))
-        for j, (_, tok) in enumerate(token_counts.items()):
-            aggs.append(F.count_if(F.col(c) == F.lit(tok)).alias(f"__t{i}_{j}"))
-    wide = df.agg(*aggs)
+    wide = df.agg(*null_count_metrics(cols, token_counts))
     rows = []
     for i, c in enumerate(cols):
         fields = [F.lit(c).alias("column_name"), F.col(f"__m{i}").cast("bigint").alias("n_missing")]
@@ -58,6 +63,16 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None,
     return wide.select(F.inline(F.array(*rows)))
 
 
+def null_counts_from_metrics(spark, metrics: dict, cols: Sequence[str],
+                             token_counts: dict[str, str] | None = None) -> DataFrame:
+    """The audit table of ``null_counts`` from observed metric values (one row per column)."""
+    token_counts = token_counts or {}
+    schema = ["column_name string", "n_missing bigint", *[f"n_{n} bigint" for n in token_counts], "n_rows bigint"]
+    rows = [(c, metrics[f"__m{i}"], *[metrics[f"__t{i}_{j}"] for j in range(len(token_counts))], metrics["__rows"])
+            for i, c in enumerate(cols)]
+    return spark.createDataFrame(rows, ", ".join(schema))
+
+
 def period_counts(df: DataFrame, col: str, periods: Sequence[tuple[int, int]]) -> DataFrame:
     """Rows in each inclusive range ``[lo, hi]`` in one pass -> ``lo, hi, n``.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions.numbers import is_plain_number, number_text, parse_double, parse_int_truncated, row_sum
@@ -241,18 +241,25 @@ def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> CleanJob
     """Clean the export and leave the clean table and its audits under ``out_dir``.
 
     Writes ``clean`` (the typed table), ``audit_raw_missing`` (missing and
-    ``tbd`` counts per raw column), ``audit_distinct`` (distinct year and score
-    values) and ``audit_clean_missing`` (missing counts after cleaning).  The
-    audits of the clean table read the written Parquet, so the raw text is
-    parsed only once.
+    ``tbd`` counts per raw column), ``audit_clean_missing`` (missing counts
+    after cleaning) and ``audit_distinct`` (distinct year and score values).
+    Both missing-value audits are observed metrics of the one pass that
+    writes the clean table; the distinct-value audit reads three columns of
+    the written table.
     """
     require_columns(raw, RAW_COLUMNS, "export")
-    clean.prepare_games(raw).write.mode("errorifexists").parquet(f"{out_dir}/clean")
-    cleaned = spark.read.parquet(f"{out_dir}/clean")
-    aggregate.null_counts(raw, EXPORT_COLUMNS, token_counts={"tbd": clean.NOT_YET_SCORED}) \
+    tbd = {"tbd": clean.NOT_YET_SCORED}
+    clean_cols = list(clean.CLEAN_COLUMNS[1:])
+    seen_raw, seen_clean = Observation("raw_missing"), Observation("clean_missing")
+    observed = raw.observe(seen_raw, *aggregate.null_count_metrics(EXPORT_COLUMNS, tbd))
+    cleaned_rows = clean.prepare_games(observed).observe(seen_clean, *aggregate.null_count_metrics(clean_cols))
+    cleaned_rows.write.mode("errorifexists").parquet(f"{out_dir}/clean")
+    aggregate.null_counts_from_metrics(spark, seen_raw.get, EXPORT_COLUMNS, tbd) \
         .coalesce(1).write.parquet(f"{out_dir}/audit_raw_missing")
+    aggregate.null_counts_from_metrics(spark, seen_clean.get, clean_cols) \
+        .coalesce(1).write.parquet(f"{out_dir}/audit_clean_missing")
+    cleaned = spark.read.parquet(f"{out_dir}/clean")
     aggregate.distinct_values(cleaned, list(clean.SCORE_COLUMNS)).write.parquet(f"{out_dir}/audit_distinct")
-    aggregate.null_counts(cleaned, clean.CLEAN_COLUMNS[1:]).coalesce(1).write.parquet(f"{out_dir}/audit_clean_missing")
     return CleanJobResult(
         path=f"{out_dir}/clean", clean=cleaned,
         raw_missing=spark.read.parquet(f"{out_dir}/audit_raw_missing"),

@@ -109,8 +109,8 @@ def seed_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = job_dir(spark, "seed_collection")
     docs = read_game_docs(spark, data_dir)
-    bulk_load(read_game_rows(spark, data_dir), docs, f"{out}/appended")
-    return document_view(docs.unionByName(spark.read.parquet(f"{out}/appended")))
+    appended = bulk_load(read_game_rows(spark, data_dir), docs, f"{out}/appended")
+    return document_view(docs).unionByName(appended)
 
 
 def invalid_doc_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions import documents as J
-from ludex.functions.numbers import number_text
+from ludex.functions.numbers import number_text, parse_double
 
 ID = "doc_id"
 DOC = "doc"
@@ -116,18 +116,35 @@ def id_allocator(spark: SparkSession, docs: DataFrame):
     return new_id
 
 
+def raw_line_view(lines: DataFrame, ids) -> DataFrame:
+    """The document view of export lines loaded as documents, computed from the lines.
+
+    Gives the same rows as ``document_view`` over the documents that
+    ``raw_line_document`` builds, without writing and re-parsing JSON.
+    """
+    cols = []
+    for col, fld, kind in VIEW_SPEC:
+        raw = F.col(fld)
+        if fld in NUMBER_FIELDS:
+            num = parse_double(fld)
+            cols.append((num if kind == "number" else F.when(number_text(fld).isNull(), raw)).alias(col))
+        else:
+            cols.append((raw if kind == "string" else F.lit(None).cast("double")).alias(col))
+    return lines.select(ids.alias(ID), *cols)
+
+
 def bulk_load(lines: DataFrame, collection: DataFrame, target: str, order_col: str = "row_id") -> DataFrame:
     """Append every export line to a collection as a new document.
 
     New documents are written (appended) to ``target``; existing documents are
     not rewritten.  Loading the same lines twice duplicates them, as a plain
     bulk insert does.  Ids come from ``id_allocator`` with the line's rank by
-    ``order_col`` (a unique key) as offset.  Returns the new documents.
+    ``order_col`` (a unique key) as offset.  Returns the view of the new
+    documents.
     """
     spark = lines.sparkSession
     new_id = id_allocator(spark, collection)
     lowest = lines.agg(F.min(order_col)).first()[0] or 0
-    docs = lines.select(new_id(F.col(order_col) - F.lit(lowest) + F.lit(1)).alias(ID),
-                        raw_line_document().alias(DOC))
-    docs.write.mode("append").parquet(target)
-    return docs
+    ids = new_id(F.col(order_col) - F.lit(lowest) + F.lit(1))
+    lines.select(ids.alias(ID), raw_line_document().alias(DOC)).write.mode("append").parquet(target)
+    return raw_line_view(lines, ids)

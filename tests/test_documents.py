@@ -89,3 +89,21 @@ def test_raw_line_document(spark):
     assert doc["Name"] == 'Q "x"' and doc["Platform"] is None and doc["Year_of_Release"] == "N/A"
     assert doc["NA_sales"] == 0.5 and doc["EU_sales"] == "1,20" and doc["JP_sales"] == 7
     assert doc["Other_sales"] == 1 and doc["Critic_Score"] == 76.0 and doc["User_Score"] == "tbd"
+
+
+def test_bulk_load_view_equals_parsed_documents(spark, docs):
+    import tempfile
+    from ludex.sources.collection import bulk_load
+    cols = ["Name", "Platform", "Year_of_Release", "Genre", "NA_sales", "EU_sales", "JP_sales", "Other_sales",
+            "Critic_Score", "User_Score", "Rating"]
+    # Made-up export lines with dirty values.
+    lines = spark.createDataFrame([
+        (11, "Q", "PS2", "2006.0", "Action", "0.41", "1,20", None, " 2 ", "76", "tbd", None),
+        (12, None, None, "N/A", None, None, None, None, None, None, None, "E"),
+        (12 + 5, "Q", "PS2", "2006", "Action", ".5", "0", "0", "0", "76.5", "8.1", "M"),
+    ], "row_id bigint, " + ", ".join(f"{c} string" for c in cols))
+    target = tempfile.mkdtemp(prefix="bulk-") + "/appended"
+    view = bulk_load(lines, docs, target)
+    written = document_view(spark.read.parquet(target))
+    assert sorted(view.collect()) == sorted(written.collect())
+    assert view.count() == 3 and len({r[ID] for r in view.collect()} | {r[ID] for r in docs.collect()}) == 3 + len(DOCS)
