@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.operators import aggregate, ranking, stats, timeseries
+from ludex.operators import aggregate, filters, ranking, stats, timeseries
 from ludex.operators.clean import CLEAN_COLUMNS, bucket_other
 from ludex.plans import sqlparts as q
 from ludex.plans.cleaning import clean_rows
@@ -48,7 +48,7 @@ FROM (SELECT {key}, {q.exact_sum(measure_expr)} AS total FROM clean GROUP BY {ke
 
 def games_on_platform(spark: SparkSession, data_dir: str, platform: str = "PS2") -> DataFrame:
     """Clean rows of one platform (exact, case-sensitive match)."""
-    return clean_rows(spark, data_dir).where(F.col("platform") == F.lit(platform))
+    return filters.filter_eq(clean_rows(spark, data_dir), "platform", platform)
 
 
 GAMES_ON_PLATFORM_SQL = q.with_clean(f"SELECT {ALL_COLS} FROM clean WHERE platform = 'PS2'")
@@ -56,7 +56,7 @@ GAMES_ON_PLATFORM_SQL = q.with_clean(f"SELECT {ALL_COLS} FROM clean WHERE platfo
 
 def games_in_year_range(spark: SparkSession, data_dir: str, lo: int = FORECAST_FROM, hi: int = FORECAST_TO) -> DataFrame:
     """Clean rows released within ``[lo, hi]``; the filled unknown year 0 falls outside."""
-    return clean_rows(spark, data_dir).where(F.col("year_of_release").between(lo, hi))
+    return filters.filter_range(clean_rows(spark, data_dir), "year_of_release", lo, hi)
 
 
 GAMES_IN_YEAR_RANGE_SQL = q.with_clean(f"SELECT {ALL_COLS} FROM clean WHERE year_of_release BETWEEN 2010 AND 2016")
@@ -66,7 +66,7 @@ PLATFORM_LIST = ("PS2", "X360", "PS3", "Wii", "DS")
 
 def games_on_platforms(spark: SparkSession, data_dir: str, platforms=PLATFORM_LIST) -> DataFrame:
     """Clean rows whose platform is in a list (exact match)."""
-    return clean_rows(spark, data_dir).where(F.col("platform").isin(list(platforms)))
+    return filters.filter_in(clean_rows(spark, data_dir), "platform", platforms)
 
 
 GAMES_ON_PLATFORMS_SQL = q.with_clean(
@@ -75,7 +75,7 @@ GAMES_ON_PLATFORMS_SQL = q.with_clean(
 
 def games_by_year_platform(spark: SparkSession, data_dir: str, year: int = 2016, platform: str = "PS4") -> DataFrame:
     """Clean rows matching a release year and a platform at once."""
-    return clean_rows(spark, data_dir).where((F.col("year_of_release") == year) & (F.col("platform") == platform))
+    return filters.filter_all(clean_rows(spark, data_dir), {"year_of_release": year, "platform": platform})
 
 
 GAMES_BY_YEAR_PLATFORM_SQL = q.with_clean(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions.numbers import is_plain_number, number_text, parse_double, parse_int_truncated, row_sum
-from ludex.operators import aggregate, clean
+from ludex.operators import aggregate, clean, filters
 from ludex.plans import sqlparts as q
 from ludex.session import job_dir
 from ludex.sources.tables import EXPORT_COLUMNS, ROW_ID, read_game_rows, require_columns
@@ -176,8 +176,7 @@ DROP_MISSING_NAME_GENRE_SQL = ("SELECT " + ", ".join(RAW_COLUMNS)
 
 def games_missing_column(spark: SparkSession, data_dir: str, column: str = "Critic_Score") -> DataFrame:
     """Export lines where one raw column is NULL (placeholder text is not missing)."""
-    raw = read_game_rows(spark, data_dir).select(*RAW_COLUMNS)
-    return raw.where(F.col(column).isNull())
+    return filters.filter_null(read_game_rows(spark, data_dir).select(*RAW_COLUMNS), column)
 
 
 GAMES_MISSING_COLUMN_SQL = "SELECT " + ", ".join(RAW_COLUMNS) + " FROM game_rows WHERE Critic_Score IS NULL"
