@@ -4,14 +4,18 @@ Every micro-batch of requests is handled in ``foreachBatch``:
 
 1. the batch's requests are saved to the received-log table (one folder per
    batch id, overwritten on retry);
-2. if every request in the batch comes after the last applied one, the batch
-   is replayed on the last published collection; otherwise (a late request)
-   the whole received log is replayed on the base collection, so requests
-   always take effect in ``change_id`` order;
+2. the batch is replayed on the newest published state that no request in
+   this batch (or any batch since) predates: when requests arrive in order
+   that is the last state and only the batch is replayed; a late request
+   rolls back only to the last state published before its ``change_id``, and
+   the requests received since that state are replayed in ``change_id``
+   order; with no such state the base collection and the whole received log
+   are used;
 3. the new state (collection, quarantine of invalid requests, per-request
    report) is written under ``versions/<batch id>``;
-4. a progress record ``(batch_id, last change_id, state folder)`` is written
-   last: it is the commit.
+4. a progress record ``(batch_id, lo, last_change_id, state)`` is written
+   last: it is the commit.  ``lo`` is the batch's smallest ``change_id``
+   and ``last_change_id`` the largest received so far.
 
 A batch whose progress record exists is skipped, so a batch re-run after a
 crash is applied once; the stream checkpoint makes the source resume after the
@@ -52,33 +56,51 @@ class ChangeApplier:
             return None
         return prog.orderBy(F.col("batch_id").desc()).first()
 
+    def _base_for(self, lo: int, records: list) -> tuple[DataFrame, int | None, int | None]:
+        """The newest state a batch starting at ``lo`` can build on.
+
+        A state qualifies when every request it covers precedes ``lo`` and no
+        batch published after it brought a request it should have covered.
+        Returns (documents, batch id of the state, last change id it covers).
+        """
+        later_lo = None
+        for rec in sorted(records, key=lambda r: r["batch_id"], reverse=True):
+            covered = rec["last_change_id"]
+            fits = covered is not None and covered < lo and (later_lo is None or later_lo > covered)
+            if fits:
+                return self.spark.read.parquet(f"{rec['state']}/collection"), rec["batch_id"], covered
+            if rec["lo"] is not None:
+                later_lo = rec["lo"] if later_lo is None else min(later_lo, rec["lo"])
+        return self.base, None, None
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         prog = self.progress()
-        if prog is not None and prog.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        records = [] if prog is None else prog.collect()
+        if any(r["batch_id"] == batch_id for r in records):
             return
         batch.select(*LOG_COLUMNS).write.mode("overwrite").parquet(f"{self.out}/log/batch_id={batch_id}")
         received = spark.read.parquet(f"{self.out}/log/batch_id={batch_id}")
         stats = received.agg(F.min("change_id").alias("lo"), F.max("change_id").alias("hi")).first()
-        last = self.latest()
-        if stats["lo"] is None:
-            if last is not None:
-                return
-            docs, requests = self.base, received
-        elif last is not None and stats["lo"] > last["last_change_id"]:
-            docs, requests = spark.read.parquet(f"{last['state']}/collection"), received
+        if stats["lo"] is None and records:
+            return
+        lo = stats["lo"] if stats["lo"] is not None else 2 ** 63 - 1
+        docs, after_batch, covered = self._base_for(lo, records)
+        if after_batch is None:
+            requests = spark.read.parquet(f"{self.out}/log").drop("batch_id")
         else:
-            docs, requests = self.base, spark.read.parquet(f"{self.out}/log").drop("batch_id")
+            log = spark.read.parquet(f"{self.out}/log")
+            requests = log.where((F.col("batch_id") > after_batch) & (F.col("change_id") > covered)).drop("batch_id")
         state = f"{self.out}/versions/{batch_id}"
         result = log_ops.replay(spark, docs, requests)
         result.collection.write.mode("overwrite").parquet(f"{state}/collection")
         result.quarantine.write.mode("overwrite").parquet(f"{state}/quarantine")
         result.report.write.mode("overwrite").parquet(f"{state}/report")
         result.release()
-        high = stats["hi"] if stats["hi"] is not None else None
-        if last is not None and (high is None or last["last_change_id"] > high):
-            high = last["last_change_id"]
-        record = spark.createDataFrame([(batch_id, high, state)], "batch_id long, last_change_id long, state string")
+        highs = [r["last_change_id"] for r in records if r["last_change_id"] is not None] + \
+                ([stats["hi"]] if stats["hi"] is not None else [])
+        record = spark.createDataFrame([(batch_id, stats["lo"], max(highs) if highs else None, state)],
+                                       "batch_id long, lo long, last_change_id long, state string")
         record.write.mode("append").parquet(f"{self.out}/progress")
 
     def current_view(self) -> DataFrame:

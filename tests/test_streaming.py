@@ -71,3 +71,24 @@ def test_change_stream_applies_late_requests_in_order(spark):
     assert rows_of_spark(view) == expected
     progress = spark.read.parquet(os.path.join(out, "progress"))
     assert progress.count() == progress.select("batch_id").distinct().count() == 3
+
+
+def test_late_request_rolls_back_only_to_the_state_before_it(spark):
+    data = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-late-")
+    log = read_doc_changes(spark, data)
+    staged = _split(log, "change_id", os.path.join(work, "staged"), 4)
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    docs = read_game_docs(spark, data)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    # Parts arrive as 0, 1, 3, then the late part 2.
+    for i, p in enumerate([staged[0], staged[1], staged[3], staged[2]]):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), os.path.join(source, f"{i}-{f}"))
+        view = change_stream_once(spark, docs, source, out, ckpt, files_per_batch=1)
+    result = changes.replay(spark, docs, log)
+    expected = rows_of_spark(result.view)
+    result.release()
+    assert rows_of_spark(view) == expected
