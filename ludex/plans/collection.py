@@ -134,6 +134,17 @@ def run_change_replay(spark: SparkSession, docs: DataFrame, log: DataFrame, out:
                                 quarantine=spark.read.parquet(f"{out}/quarantine"), rounds=result.rounds)
 
 
+def doc_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid change request: documents its filter matched and documents it changed.
+
+    -> ``change_id, op, n_matched, n_changed`` from a full replay of the log;
+    an insert counts the documents it added (an id already present is not
+    added again).  Invalid requests are left out (see ``invalid_doc_changes``).
+    """
+    out = job_dir(spark, "doc_change_report")
+    return run_change_replay(spark, read_game_docs(spark, data_dir), read_doc_changes(spark, data_dir), out).report
+
+
 def apply_doc_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after replaying the whole change log in change order."""
     out = job_dir(spark, "apply_doc_changes")
