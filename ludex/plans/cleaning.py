@@ -231,12 +231,12 @@ class CleanJobResult:
     """Where a cleaning run left its tables, and the clean table read back."""
     path: str
     clean: DataFrame
-    raw_missing: DataFrame
-    clean_missing: DataFrame
-    distinct: DataFrame
+    raw_missing: DataFrame | None
+    clean_missing: DataFrame | None
+    distinct: DataFrame | None
 
 
-def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> CleanJobResult:
+def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str, audit: bool = True) -> CleanJobResult:
     """Clean the export and leave the clean table and its audits under ``out_dir``.
 
     Writes ``clean`` (the typed table), ``audit_raw_missing`` (missing and
@@ -244,9 +244,14 @@ def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> CleanJob
     after cleaning) and ``audit_distinct`` (distinct year and score values).
     Both missing-value audits are observed metrics of the one pass that
     writes the clean table; the distinct-value audit reads three columns of
-    the written table.
+    the written table.  With ``audit`` off only the clean table is written
+    and the audit fields of the result are ``None``.
     """
     require_columns(raw, RAW_COLUMNS, "export")
+    if not audit:
+        clean.prepare_games(raw).write.mode("errorifexists").parquet(f"{out_dir}/clean")
+        return CleanJobResult(path=f"{out_dir}/clean", clean=spark.read.parquet(f"{out_dir}/clean"),
+                              raw_missing=None, clean_missing=None, distinct=None)
     tbd = {"tbd": clean.NOT_YET_SCORED}
     clean_cols = list(clean.CLEAN_COLUMNS[1:])
     seen_raw, seen_clean = Observation("raw_missing"), Observation("clean_missing")

@@ -98,9 +98,9 @@ def to_long(sections: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _run(spark: SparkSession, data_dir: str, job: str, builders) -> DataFrame:
+def _run(spark: SparkSession, data_dir: str, job: str, builders, audit: bool = False) -> DataFrame:
     out = job_dir(spark, job)
-    clean = run_clean_job(spark, read_game_rows(spark, data_dir), out).clean
+    clean = run_clean_job(spark, read_game_rows(spark, data_dir), out, audit=audit).clean
     sections: dict[str, DataFrame] = {}
     for build in builders:
         sections.update(build(clean))
@@ -116,14 +116,16 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five platforms and genres per region plus NA sales by rating, one table."""
     out = job_dir(spark, "regional_profile")
-    clean = run_clean_job(spark, read_game_rows(spark, data_dir), out).clean
+    clean = run_clean_job(spark, read_game_rows(spark, data_dir), out, audit=False).clean
     regional_table(regional_sections(clean)).write.parquet(f"{out}/profile")
     return spark.read.parquet(f"{out}/profile")
 
 
 def full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean once, then exploration, regional profile and hypothesis checks in one long report."""
-    return _run(spark, data_dir, "full_analysis", [exploration_sections, regional_sections, hypothesis_sections])
+    """Clean once (with the cleaning audits), then exploration, regional profile and
+    hypothesis checks in one long report."""
+    return _run(spark, data_dir, "full_analysis", [exploration_sections, regional_sections, hypothesis_sections],
+                audit=True)
 
 
 REGIONAL_PROFILE_SQL = q.with_clean(f""", ps AS (SELECT platform AS key, {', '.join(f"{q.exact_sum(m)} AS {m}" for m in REGIONS)} FROM clean GROUP BY platform),
