@@ -63,8 +63,12 @@ def is_object(v: Column) -> Column:
 
 
 def json_text(c: Column) -> Column:
-    """JSON text of a SQL value: a quoted, escaped string, a number, or ``null``."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    """JSON text of a SQL value: a quoted, escaped string, a number, or ``null``.
+
+    Spark renders the value inside a one-element array; the brackets are cut off.
+    """
+    arr = F.to_json(F.array(c))
+    return arr.substr(F.lit(2), F.length(arr) - F.lit(2))
 
 
 def json_number_text(num_text: Column) -> Column:
