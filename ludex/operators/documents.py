@@ -47,15 +47,20 @@ def match_condition(match: Mapping[str, object]) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
+def _keys(match: DataFrame) -> tuple[DataFrame, Column]:
+    """Distinct match keys renamed apart, and the equality condition joining them to the view."""
+    keys = match.select(*[F.col(c).alias(f"__k_{c}") for c in match.columns]).distinct()
+    cond = None
+    for c in match.columns:
+        eq = F.col(c) == F.col(f"__k_{c}")
+        cond = eq if cond is None else cond & eq
+    return keys, cond
+
+
 def _with_hits(view: DataFrame, match) -> DataFrame:
     if isinstance(match, DataFrame):
-        keys = match.select(*[F.col(c).alias(f"__k_{c}") for c in match.columns]).distinct() \
-                    .withColumn(HIT, F.lit(True))
-        cond = None
-        for c in match.columns:
-            eq = F.col(c) == F.col(f"__k_{c}")
-            cond = eq if cond is None else cond & eq
-        joined = view.join(keys, cond, "left")
+        keys, cond = _keys(match)
+        joined = view.join(keys.withColumn(HIT, F.lit(True)), cond, "left")
         return joined.drop(*[f"__k_{c}" for c in match.columns]).withColumn(HIT, F.coalesce(F.col(HIT), F.lit(False)))
     return view.withColumn(HIT, match_condition(match))
 
@@ -63,11 +68,7 @@ def _with_hits(view: DataFrame, match) -> DataFrame:
 def find(view: DataFrame, match) -> DataFrame:
     """Every document matching, repeats under other ids included."""
     if isinstance(match, DataFrame):
-        cond = None
-        for c in match.columns:
-            eq = F.col(c) == F.col(f"__k_{c}")
-            cond = eq if cond is None else cond & eq
-        keys = match.select(*[F.col(c).alias(f"__k_{c}") for c in match.columns]).distinct()
+        keys, cond = _keys(match)
         return view.join(keys, cond, "left_semi")
     return view.where(match_condition(match))
 
@@ -119,11 +120,7 @@ def update_one(view: DataFrame, match, changes: Mapping[str, object]) -> DataFra
 def delete_many(view: DataFrame, match) -> DataFrame:
     """Remove every matching document; NULL or absent fields never match."""
     if isinstance(match, DataFrame):
-        keys = match.select(*[F.col(c).alias(f"__k_{c}") for c in match.columns]).distinct()
-        cond = None
-        for c in match.columns:
-            eq = F.col(c) == F.col(f"__k_{c}")
-            cond = eq if cond is None else cond & eq
+        keys, cond = _keys(match)
         return view.join(keys, cond, "left_anti")
     return view.where(~match_condition(match))
 

@@ -8,15 +8,13 @@ next state of the collection.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ludex.operators import changes as log_ops
 from ludex.operators import documents as ops
 from ludex.operators import ranking
 from ludex.plans.cleaning import clean_rows
 from ludex.session import job_dir
-from ludex.sources.collection import (DOC, ID, VIEW_COLUMNS, bulk_load, document_view, id_allocator,
-                                      to_documents)
+from ludex.sources.collection import ID, VIEW_COLUMNS, bulk_load, document_view, id_allocator, to_documents
 from ludex.sources.tables import read_doc_changes, read_game_docs, read_game_rows
 
 # The document the collection jobs insert (as a client would send it).

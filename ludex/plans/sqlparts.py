@@ -59,7 +59,3 @@ def with_clean(body: str, fill_scores: bool = True) -> str:
     """A statement over a CTE ``clean`` holding the clean sales table."""
     return f"WITH clean AS ({clean_rows(fill_scores)})\n{body}"
 
-
-def ranked(key: str, measure: str, source: str) -> str:
-    """Rank groups by measure descending, ties by key ascending, NULLs last."""
-    return (f"CAST(row_number() OVER (ORDER BY {measure} DESC NULLS LAST, {key} ASC NULLS LAST) AS INTEGER)")
