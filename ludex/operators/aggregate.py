@@ -33,43 +33,57 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
-def null_count_metrics(cols: Sequence[str], token_counts: dict[str, str] | None = None) -> list[Column]:
-    """Aggregates of a missing-value audit, usable in ``agg`` or ``observe``."""
+def null_count_metrics(cols: Sequence[str], token_counts: dict[str, str] | None = None,
+                       token_columns: Sequence[str] | None = None) -> list[Column]:
+    """Aggregates of a missing-value audit, usable in ``agg`` or ``observe``.
+
+    Placeholder tokens are counted only in ``token_columns`` (all columns
+    when not given).
+    """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"__m{i}"))
-        for j, tok in enumerate((token_counts or {}).values()):
-            aggs.append(F.count_if(F.col(c) == F.lit(tok)).alias(f"__t{i}_{j}"))
+        if token_columns is None or c in token_columns:
+            for j, tok in enumerate((token_counts or {}).values()):
+                aggs.append(F.count_if(F.col(c) == F.lit(tok)).alias(f"__t{i}_{j}"))
     return aggs
 
 
 def null_counts(df: DataFrame, cols: Sequence[str] | None = None,
-                token_counts: dict[str, str] | None = None) -> DataFrame:
+                token_counts: dict[str, str] | None = None,
+                token_columns: Sequence[str] | None = None) -> DataFrame:
     """Missing-value audit in one pass -> ``column_name, n_missing[, n_<token>], n_rows``.
 
-    ``token_counts`` maps an output suffix to a placeholder value counted per
-    column as well (for example ``{"tbd": "tbd"}`` adds ``n_tbd``).
+    ``token_counts`` maps an output suffix to a placeholder value counted as
+    well (for example ``{"tbd": "tbd"}`` adds ``n_tbd``), in ``token_columns``
+    only when given; other columns report 0 for it.
     """
     cols = list(cols or df.columns)
     token_counts = token_counts or {}
-    wide = df.agg(*null_count_metrics(cols, token_counts))
+    wide = df.agg(*null_count_metrics(cols, token_counts, token_columns))
     rows = []
     for i, c in enumerate(cols):
         fields = [F.lit(c).alias("column_name"), F.col(f"__m{i}").cast("bigint").alias("n_missing")]
         for j, name in enumerate(token_counts):
-            fields.append(F.col(f"__t{i}_{j}").cast("bigint").alias(f"n_{name}"))
+            counted = token_columns is None or c in token_columns
+            value = F.col(f"__t{i}_{j}") if counted else F.lit(0)
+            fields.append(value.cast("bigint").alias(f"n_{name}"))
         fields.append(F.col("__rows").cast("bigint").alias("n_rows"))
         rows.append(F.struct(*fields))
     return wide.select(F.inline(F.array(*rows)))
 
 
 def null_counts_from_metrics(spark, metrics: dict, cols: Sequence[str],
-                             token_counts: dict[str, str] | None = None) -> DataFrame:
+                             token_counts: dict[str, str] | None = None,
+                             token_columns: Sequence[str] | None = None) -> DataFrame:
     """The audit table of ``null_counts`` from observed metric values (one row per column)."""
     token_counts = token_counts or {}
     schema = ["column_name string", "n_missing bigint", *[f"n_{n} bigint" for n in token_counts], "n_rows bigint"]
-    rows = [(c, metrics[f"__m{i}"], *[metrics[f"__t{i}_{j}"] for j in range(len(token_counts))], metrics["__rows"])
-            for i, c in enumerate(cols)]
+    rows = []
+    for i, c in enumerate(cols):
+        counted = token_columns is None or c in token_columns
+        tokens = [metrics[f"__t{i}_{j}"] if counted else 0 for j in range(len(token_counts))]
+        rows.append((c, metrics[f"__m{i}"], *tokens, metrics["__rows"]))
     return spark.createDataFrame(rows, ", ".join(schema))
 
 

@@ -190,12 +190,17 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     -> ``column_name, n_missing, n_tbd, n_rows`` in one pass over the table.
     """
     raw = read_game_rows(spark, data_dir)
-    return aggregate.null_counts(raw, EXPORT_COLUMNS, token_counts={"tbd": clean.NOT_YET_SCORED})
+    return aggregate.null_counts(raw, EXPORT_COLUMNS, token_counts={"tbd": clean.NOT_YET_SCORED},
+                                 token_columns=["User_Score"])
+
+
+def _tbd_count_sql(c: str) -> str:
+    return f"count_if({c} = 'tbd')" if c == "User_Score" else "0"
 
 
 NULL_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS n_missing, "
-    f"CAST(count_if({c} = 'tbd') AS BIGINT) AS n_tbd, CAST(count(*) AS BIGINT) AS n_rows FROM game_rows"
+    f"CAST({_tbd_count_sql(c)} AS BIGINT) AS n_tbd, CAST(count(*) AS BIGINT) AS n_rows FROM game_rows"
     for c in EXPORT_COLUMNS)
 
 
@@ -255,10 +260,10 @@ def run_clean_job(spark: SparkSession, raw: DataFrame, out_dir: str, audit: bool
     tbd = {"tbd": clean.NOT_YET_SCORED}
     clean_cols = list(clean.CLEAN_COLUMNS[1:])
     seen_raw, seen_clean = Observation("raw_missing"), Observation("clean_missing")
-    observed = raw.observe(seen_raw, *aggregate.null_count_metrics(EXPORT_COLUMNS, tbd))
+    observed = raw.observe(seen_raw, *aggregate.null_count_metrics(EXPORT_COLUMNS, tbd, ["User_Score"]))
     cleaned_rows = clean.prepare_games(observed).observe(seen_clean, *aggregate.null_count_metrics(clean_cols))
     cleaned_rows.write.mode("errorifexists").parquet(f"{out_dir}/clean")
-    aggregate.null_counts_from_metrics(spark, seen_raw.get, EXPORT_COLUMNS, tbd) \
+    aggregate.null_counts_from_metrics(spark, seen_raw.get, EXPORT_COLUMNS, tbd, ["User_Score"]) \
         .coalesce(1).write.parquet(f"{out_dir}/audit_raw_missing")
     aggregate.null_counts_from_metrics(spark, seen_clean.get, clean_cols) \
         .coalesce(1).write.parquet(f"{out_dir}/audit_clean_missing")
