@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ludex.sources.tables import EXPORT_COLUMNS, require_columns
+from ludex.sources.tables import EXPORT_COLUMNS
 
 EXPORT_SCHEMA = StructType([StructField(c, StringType(), True) for c in EXPORT_COLUMNS])
 
@@ -20,21 +20,19 @@ EXPORT_SCHEMA = StructType([StructField(c, StringType(), True) for c in EXPORT_C
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed export CSV files as text; empty or blank fields become NULL.
 
-    The header is checked against the eleven export columns first so a file
-    with a missing column is rejected instead of silently shifting values.
+    The header is checked against the eleven export columns first (a job that
+    reads only the header line) so a file with a missing column is rejected
+    instead of silently shifting values.
     """
     header = spark.read.option("header", True).csv(path).columns
-    require_columns_list = [c for c in EXPORT_COLUMNS if c not in header]
-    if require_columns_list:
-        raise ValueError(f"export header lacks column(s) {require_columns_list}")
+    missing = [c for c in EXPORT_COLUMNS if c not in header]
+    if missing:
+        raise ValueError(f"export header lacks column(s) {missing}")
     df = (spark.read
           .option("header", True)
           .option("escape", '"')
-          .option("multiLine", False)
-          .option("enforceSchema", False)
           .schema(StructType([StructField(c, StringType(), True) for c in header]))
           .csv(path))
-    require_columns(df, EXPORT_COLUMNS, "export")
     return df.select(*[F.when(~F.col(c).rlike(r"^\s*$"), F.col(c)).alias(c) for c in df.columns])
 
 
