@@ -87,19 +87,36 @@ def null_counts_from_metrics(spark, metrics: dict, cols: Sequence[str],
     return spark.createDataFrame(rows, ", ".join(schema))
 
 
-def period_counts(df: DataFrame, col: str, periods: Sequence[tuple[int, int]]) -> DataFrame:
+def period_counts(df: DataFrame, col: str, periods: Sequence[tuple[int, int]], weight: str | None = None) -> DataFrame:
     """Rows in each inclusive range ``[lo, hi]`` in one pass -> ``lo, hi, n``.
 
-    Ranges may overlap; a row on a shared endpoint counts in both.
+    Ranges may overlap; a row on a shared endpoint counts in both.  With
+    ``weight`` each row counts as that many rows (for pre-aggregated input).
     """
     c = F.col(col)
-    wide = df.agg(*[F.count_if(c.between(lo, hi)).alias(f"__p{i}") for i, (lo, hi) in enumerate(periods)])
+    if weight is None:
+        counts = [F.count_if(c.between(lo, hi)) for lo, hi in periods]
+    else:
+        counts = [F.coalesce(F.sum(F.when(c.between(lo, hi), F.col(weight))), F.lit(0)) for lo, hi in periods]
+    wide = df.agg(*[n.alias(f"__p{i}") for i, n in enumerate(counts)])
     return wide.select(F.inline(F.array(*[
         F.struct(F.lit(lo).cast("int").alias("lo"), F.lit(hi).cast("int").alias("hi"),
                  F.col(f"__p{i}").cast("bigint").alias("n"))
         for i, (lo, hi) in enumerate(periods)])))
 
 
+def rollup_table(df: DataFrame, keys: Sequence[str], measures: Sequence[str], count: str = "n") -> DataFrame:
+    """Pre-aggregate rows to one per key combination: row count and exact measure sums.
+
+    Totals, rankings, cross-tabs and yearly series over any subset of
+    ``keys`` can then be computed from this table instead of the rows, since
+    exact sums of exact sums are exact.  Its size is bounded by the product
+    of the keys' cardinalities, not by the row count.
+    """
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias(count),
+                                 *[exact_sum(m).alias(m) for m in measures])
+
+
 def group_sum(df: DataFrame, key: str | Sequence[str], measure: str, out: str = "total",
               drop_null_keys: bool = False) -> DataFrame:
     """Exact sum of a measure per group; a NULL key forms its own group unless dropped."""

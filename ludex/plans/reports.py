@@ -24,32 +24,45 @@ from ludex.sources.tables import read_game_rows
 LONG_SCHEMA = "section string, item string, metric string, value double, text string"
 
 
-def exploration_sections(clean: DataFrame) -> dict[str, DataFrame]:
+# Keys and measures of the pre-aggregated sales table the report sections share.
+ROLLUP_KEYS = ("platform", "genre", "rating", "year_of_release")
+ROLLUP_MEASURES = ("sum_sales", "na_sales", "eu_sales", "jp_sales")
+
+
+def exploration_sections(clean: DataFrame, rollup: DataFrame | None = None) -> dict[str, DataFrame]:
     """Release counts, top platforms, cross-tab, forecast, trends, distributions,
-    correlations and genre rankings over one clean table."""
-    top = ranking.top_groups(clean, "platform", "sum_sales", TOP_K)
+    correlations and genre rankings over one clean table.
+
+    Sections made of totals read ``rollup`` (see ``aggregate.rollup_table``)
+    when given; the box figures and correlations need the rows.
+    """
+    sums = rollup if rollup is not None else clean
+    weight = "n" if rollup is not None else None
+    top = ranking.top_groups(sums, "platform", "sum_sales", TOP_K)
     top_rows = ranking.keep_top_groups(clean, top, "platform")
     ps2 = clean.where(F.col("platform") == "PS2")
     return {
-        "release_periods": aggregate.period_counts(clean, "year_of_release", RELEASE_PERIODS),
+        "release_periods": aggregate.period_counts(sums, "year_of_release", RELEASE_PERIODS, weight),
         "top_platforms": top,
-        "platform_year": aggregate.pivot_sum(top_rows, "platform", "year_of_release", "sum_sales", PIVOT_YEARS),
-        "forecast": timeseries.drift_forecast(clean, "year_of_release", "sum_sales", FORECAST_FROM, FORECAST_TO),
-        "trends": timeseries.trend_label(clean, "platform", "year_of_release", "sum_sales",
+        "platform_year": aggregate.pivot_sum(ranking.keep_top_groups(sums, top, "platform"), "platform",
+                                             "year_of_release", "sum_sales", PIVOT_YEARS),
+        "forecast": timeseries.drift_forecast(sums, "year_of_release", "sum_sales", FORECAST_FROM, FORECAST_TO),
+        "trends": timeseries.trend_label(sums, "platform", "year_of_release", "sum_sales",
                                          TREND_PREV, TREND_CURR, TOP_K),
         "sales_box": stats.box_stats(top_rows, "platform", "sum_sales"),
         "ps2_correlations": stats.corr_matrix(ps2, CORRELATED_PAIRS),
-        "genres": ranking.bar_series(clean, "genre", "sum_sales"),
-        "bottom_genres": ranking.bottom_groups(clean, "genre", "sum_sales", TOP_K),
+        "genres": ranking.bar_series(sums, "genre", "sum_sales"),
+        "bottom_genres": ranking.bottom_groups(sums, "genre", "sum_sales", TOP_K),
     }
 
 
-def regional_sections(clean: DataFrame) -> dict[str, DataFrame]:
+def regional_sections(clean: DataFrame, rollup: DataFrame | None = None) -> dict[str, DataFrame]:
     """Top five platforms and genres per region, and all ratings by NA sales."""
+    sums = rollup if rollup is not None else clean
     return {
-        "platform": ranking.top_groups_per_measure(clean, "platform", REGIONS, TOP_K),
-        "genre": ranking.top_groups_per_measure(clean, "genre", REGIONS, TOP_K),
-        "rating": ranking.bar_series(clean, "rating", "na_sales"),
+        "platform": ranking.top_groups_per_measure(sums, "platform", REGIONS, TOP_K),
+        "genre": ranking.top_groups_per_measure(sums, "genre", REGIONS, TOP_K),
+        "rating": ranking.bar_series(sums, "rating", "na_sales"),
     }
 
 
@@ -64,7 +77,7 @@ def regional_table(sections: dict[str, DataFrame]) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(rating)
 
 
-def hypothesis_sections(clean: DataFrame) -> dict[str, DataFrame]:
+def hypothesis_sections(clean: DataFrame, rollup: DataFrame | None = None) -> dict[str, DataFrame]:
     return {"hypotheses": stats.compare_means(clean, HYPOTHESES, "user_score", SCORE_TOLERANCE)}
 
 
@@ -101,9 +114,11 @@ def to_long(sections: dict[str, DataFrame]) -> DataFrame:
 def _run(spark: SparkSession, data_dir: str, job: str, builders, audit: bool = False) -> DataFrame:
     out = job_dir(spark, job)
     clean = run_clean_job(spark, read_game_rows(spark, data_dir), out, audit=audit).clean
+    aggregate.rollup_table(clean, ROLLUP_KEYS, ROLLUP_MEASURES).write.parquet(f"{out}/rollup")
+    rollup = spark.read.parquet(f"{out}/rollup")
     sections: dict[str, DataFrame] = {}
     for build in builders:
-        sections.update(build(clean))
+        sections.update(build(clean, rollup))
     to_long(sections).coalesce(1).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
@@ -114,10 +129,15 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top five platforms and genres per region plus NA sales by rating, one table."""
+    """Top five platforms and genres per region plus NA sales by rating, one table.
+
+    Computed from the pre-aggregated sales table of one pass over the clean
+    rows.
+    """
     out = job_dir(spark, "regional_profile")
     clean = run_clean_job(spark, read_game_rows(spark, data_dir), out, audit=False).clean
-    regional_table(regional_sections(clean)).write.parquet(f"{out}/profile")
+    rollup = aggregate.rollup_table(clean, ROLLUP_KEYS, ROLLUP_MEASURES)
+    regional_table(regional_sections(clean, rollup)).write.parquet(f"{out}/profile")
     return spark.read.parquet(f"{out}/profile")
 
 
