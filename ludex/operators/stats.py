@@ -87,23 +87,25 @@ def approx_quartiles(df: DataFrame, key: str, measure: str, accuracy: int = 1000
                     F.col("__q")[2].alias("q3")))
 
 
-def _with_fences(df: DataFrame, key: str, measure: str) -> tuple[DataFrame, DataFrame]:
-    qs = quartiles(df, key, measure)
+def _with_fences(df: DataFrame, key: str, measure: str, qs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    qs = quartiles(df, key, measure) if qs is None else qs
     iqr = F.col("q3") - F.col("q1")
     fences = qs.withColumns({"__lo": F.col("q1") - F.lit(1.5) * iqr, "__hi": F.col("q3") + F.lit(1.5) * iqr})
     return qs, fences
 
 
-def box_stats(df: DataFrame, key: str, measure: str) -> DataFrame:
+def box_stats(df: DataFrame, key: str, measure: str, qs: DataFrame | None = None) -> DataFrame:
     """Box-plot figures per group.
 
     Whiskers reach the furthest values within 1.5 IQR of the box and never
     fall inside it; values beyond the whiskers are outliers.  Two passes:
-    quartiles, then the fences (one row per group, broadcast when the group
-    list is a bounded top-k) joined back to the rows.
+    quartiles, then the fences (one row per group, broadcast: the groups are
+    a bounded list such as a top-k) joined back to the rows.  ``qs`` may give
+    the quartiles (``key, n, q1, median, q3``) of the groups to report when
+    they were computed already; rows of other groups are then ignored.
     -> ``key, n, q1, median, q3, whisker_lo, whisker_hi, n_outliers``.
     """
-    qs, fences = _with_fences(df, key, measure)
+    qs, fences = _with_fences(df, key, measure, qs)
     v = F.col(measure)
     joined = df.select(key, measure).join(F.broadcast(fences.select(key, "__lo", "__hi")), key)
     reach = joined.groupBy(key).agg(
@@ -118,9 +120,10 @@ def box_stats(df: DataFrame, key: str, measure: str) -> DataFrame:
                       F.coalesce(F.col("n_outliers"), F.lit(0).cast("bigint")).alias("n_outliers"))
 
 
-def box_outliers(df: DataFrame, key: str, measure: str, keep: Sequence[str]) -> DataFrame:
+def box_outliers(df: DataFrame, key: str, measure: str, keep: Sequence[str],
+                 qs: DataFrame | None = None) -> DataFrame:
     """The rows drawn as outliers in ``box_stats`` (beyond the 1.5 IQR fences)."""
-    _, fences = _with_fences(df, key, measure)
+    _, fences = _with_fences(df, key, measure, qs)
     v = F.col(measure)
     joined = df.join(F.broadcast(fences.select(key, "__lo", "__hi")), key)
     return joined.where((v < F.col("__lo")) | (v > F.col("__hi"))).select(*keep)

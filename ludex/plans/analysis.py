@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.functions.numbers import exact_sum
 from ludex.operators import aggregate, filters, ranking, stats, timeseries
 from ludex.operators.clean import CLEAN_COLUMNS, bucket_other
 from ludex.plans import sqlparts as q
@@ -443,14 +444,32 @@ def _top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.keep_top_groups(cleaned, _top_platforms_of(cleaned), "platform")
 
 
+def _top_platform_quartiles(cleaned: DataFrame) -> DataFrame:
+    """Quartiles of the five best-selling platforms from the same pass that ranks them.
+
+    Every platform's total, count and exact-quartile state are aggregated in
+    one pass (the state of a platform is a map of its distinct sales values),
+    then the bounded top five are kept: one scan fewer than ranking first.
+    """
+    q = F.percentile(F.col("sum_sales"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    per = cleaned.groupBy("platform").agg(exact_sum("sum_sales").alias("total"),
+                                          F.count(F.col("sum_sales")).cast("bigint").alias("n"), q.alias("__q"))
+    top = ranking.top_k(per, "platform", "total", TOP_K)
+    return top.select("platform", "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
+                      F.col("__q")[2].alias("q3"))
+
+
 def top_platform_sales_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of per-title worldwide sales for each top-five platform."""
-    return stats.box_stats(_top_rows(spark, data_dir), "platform", "sum_sales")
+    cleaned = clean_rows(spark, data_dir)
+    return stats.box_stats(cleaned, "platform", "sum_sales", _top_platform_quartiles(cleaned))
 
 
 def top_platform_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles drawn as outliers in the top-platform box plot."""
-    return stats.box_outliers(_top_rows(spark, data_dir), "platform", "sum_sales", ["row_id", "platform", "sum_sales"])
+    cleaned = clean_rows(spark, data_dir)
+    return stats.box_outliers(cleaned, "platform", "sum_sales", ["row_id", "platform", "sum_sales"],
+                              _top_platform_quartiles(cleaned))
 
 
 def top_platform_sales_box_approx(spark: SparkSession, data_dir: str) -> DataFrame:
