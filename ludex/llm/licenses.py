@@ -19,6 +19,8 @@ SPELLINGS = (
     ("copyright owner", "copyright holder"), ("v2", "version 2"), ("v3", "version 3"),
 )
 
+SENTENCE_END = r"\R|(?<=[.!?])\s+(?=\p{Lu})"
+
 # Public licence texts and the notices that stand for a licence: identifier, text.
 KNOWN_TEXTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -86,15 +88,15 @@ def match_licenses(texts: DataFrame, catalogue: DataFrame, text_col: str = "text
 
 
 def license_notices(docs: DataFrame, catalogue: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each document: its digest, the licence that it is, and the licences that its lines name.
+    """One row for each document: its digest, the licence that it is, and the licences that its sentences name.
 
     ``license_id`` is set when the whole text is a licence.  ``notices`` lists
-    the licences that a line of the text states, each once, sorted; it is empty
-    for most documents.  Lines are matched like whole texts.  Repeated rows of
+    the licences that a line or sentence of the text states, each once, sorted; it is empty
+    for most documents.  Sentences are matched like whole texts.  Repeated rows of
     an id share their notices.
     """
     whole = match_licenses(docs.select(id_col, text_col), catalogue, text_col).select(id_col, "text_digest", "license_id")
-    lines = docs.select(id_col, F.explode(F.split(text_col, r"\R")).alias("line")).where(F.length("line") > 0)
-    stated = (match_licenses(lines, catalogue, "line").where("license_id is not null")
+    sentences = docs.select(id_col, F.explode(F.split(text_col, SENTENCE_END)).alias("sentence")).where(F.length("sentence") > 0)
+    stated = (match_licenses(sentences, catalogue, "sentence").where("license_id is not null")
               .groupBy(id_col).agg(F.array_sort(F.collect_set("license_id")).alias("notices")))
     return whole.join(stated, id_col, "left").withColumn("notices", F.coalesce("notices", F.array().cast("array<string>")))

@@ -29,7 +29,8 @@ from ludex.llm.wordhash import mix, text_blocks, word_hashes
 END = np.uint64(0xE5D0F7E87)  # stands for the end of a text among the word hashes
 TEXTS_PER_WORD_FILE = 20_000
 TEXTS_PER_PAIR_FILE = 4_000
-WORDS_PER_STATS_FILE = 1 << 16
+WORDS_PER_STATS_FILE = 1 << 16  # at most; fewer when words stand in many pairs
+TOKENS_PER_STATS_FILE = 2_000_000
 TOKENS_AT_ONCE = 1_500_000
 ADDED = 0.1  # added to each count of the unigram yardstick
 
@@ -41,6 +42,7 @@ class BigramModel:
     folder: str
     word_files: tuple[int, ...]       # words in each file, by hash range
     pair_files: int
+    block: int                        # words whose pair figures share a file
     tokens: int                       # training tokens, ends of texts included
     pair_types: int                   # distinct pairs
     pair_discounts: tuple[float, float, float]
@@ -194,7 +196,7 @@ def pair_file(keys: np.ndarray, files: int) -> np.ndarray:
 STATS = 5  # of a word as first of a pair: tokens after it, words after it seen once, twice, more; as second: words before it
 
 
-def count_pairs(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: int) -> tuple[np.ndarray, np.ndarray]:
+def count_pairs(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: int, block_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Write the pair counts and each word's part in pairs.
 
     Returns how many pairs occur 1 to 4 times, and how many words follow 1 to
@@ -219,7 +221,7 @@ def count_pairs(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: in
         after, n_after = summed(np.concatenate((first * STATS, first * STATS + level)), np.concatenate((counts, np.ones_like(counts))))
         follows, n_follows = np.unique(second * STATS + 4, return_counts=True)
         slots, amounts = np.concatenate((after, follows)), np.concatenate((n_after, n_follows))
-        rows = dealt_rows(slots // STATS // WORDS_PER_STATS_FILE, slots, amounts, stats_arrow)
+        rows = dealt_rows(slots // STATS // block_words, slots, amounts, stats_arrow)
         times = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
         tail = dealt_rows(np.full(4, -1), np.arange(4), times, stats_arrow)
         return pa.Table.from_batches([rows, tail])
@@ -231,8 +233,8 @@ def count_pairs(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: in
             times = np.zeros(4, np.int64)
             times[slots] = amounts
         else:
-            first = block * WORDS_PER_STATS_FILE
-            stats = np.zeros((min(WORDS_PER_STATS_FILE, total + 1 - first), STATS), np.int64)
+            first = block * block_words
+            stats = np.zeros((min(block_words, total + 1 - first), STATS), np.int64)
             stats.reshape(-1)[slots - first * STATS] = amounts
             save_array(folder, f"stats-{block}", stats)
             times = np.bincount(np.minimum(stats[:, 4], 5), minlength=6)[1:5]
@@ -257,15 +259,17 @@ def train_bigrams(docs: DataFrame, learn: Column | None = None, text_col: str =
     bits = max(0, rows // TEXTS_PER_WORD_FILE).bit_length()
     files = 1 + rows // TEXTS_PER_PAIR_FILE
     if not rows:
-        return BigramModel(folder, (0,), files, 0, 0, discounts(np.zeros(4)), discounts(np.zeros(4)), 1.0)
+        return BigramModel(folder, (0,), files, 1, 0, 0, discounts(np.zeros(4)), discounts(np.zeros(4)), 1.0)
     found = count_words(texts, folder, bits)
     sizes = tuple(found.get(i, (0, 0))[0] for i in range(1 << bits))
-    pair_times, word_times = count_pairs(texts, folder, sizes, files)
+    tokens = sum(t for _, t in found.values())
+    block = max(256, min(WORDS_PER_STATS_FILE, sum(sizes) * TOKENS_PER_STATS_FILE // tokens))
+    pair_times, word_times = count_pairs(texts, folder, sizes, files, block)
     levels = discounts(word_times)
-    stats = [mapped_array(f"{folder}/stats-{b}.npy")[:, 4] for b in range(1 + sum(sizes) // WORDS_PER_STATS_FILE)]
+    stats = [mapped_array(f"{folder}/stats-{b}.npy")[:, 4] for b in range(1 + sum(sizes) // block)]
     types = sum(int(s.sum()) for s in stats)
     rest = sum(float(discount_of(s, levels).sum()) for s in stats) / types
-    return BigramModel(folder, sizes, files, sum(t for _, t in found.values()), types, discounts(pair_times), levels, rest)
+    return BigramModel(folder, sizes, files, block, tokens, types, discounts(pair_times), levels, rest)
 
 
 def pair_counts(model: BigramModel, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -290,10 +294,10 @@ def pair_counts(model: BigramModel, first: np.ndarray, second: np.ndarray) -> np
 def word_stats(model: BigramModel, numbers: np.ndarray) -> np.ndarray:
     """The stored figures of each distinct word number; zeros for -1."""
     out = np.zeros((len(numbers), STATS), np.int64)
-    block = np.where(numbers < 0, -1, numbers // WORDS_PER_STATS_FILE)
+    block = np.where(numbers < 0, -1, numbers // model.block)
     for b in np.unique(block[block >= 0]).tolist():
         own = np.flatnonzero(block == b)
-        out[own] = mapped_array(f"{model.folder}/stats-{b}.npy")[numbers[own] - b * WORDS_PER_STATS_FILE]
+        out[own] = mapped_array(f"{model.folder}/stats-{b}.npy")[numbers[own] - b * model.block]
     return out
 
 

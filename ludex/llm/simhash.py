@@ -97,14 +97,14 @@ def shards(prints: DataFrame, radius: int) -> DataFrame:
     so few bits that its size is bounded.
     """
     first = blocks_shared("simhash", 64, radius)
-    keyed = prints.select("simhash", F.explode(F.array(*[k for k, _ in first])).alias("k")).select(
-        "simhash", F.xxhash64("k.choice", "k.same").alias("shard"), F.col("k.rest").alias("rest"))
+    keyed = prints.select("id", "simhash", F.explode(F.array(*[k for k, _ in first])).alias("k")).select(
+        "id", "simhash", F.xxhash64("k.choice", "k.same").alias("shard"), F.col("k.rest").alias("rest"))
     sizes = keyed.groupBy("shard").count().where("count > 1")
     sized = keyed.join(sizes, "shard")
-    small = sized.where(F.col("count") <= TREE_SIZE).select("simhash", "shard")
+    small = sized.where(F.col("count") <= TREE_SIZE).select("id", "simhash", "shard")
     again = blocks_shared("rest", max(n for _, n in first), radius)
-    large = sized.where(F.col("count") > TREE_SIZE).select("simhash", "shard", F.explode(F.array(*[k for k, _ in again])).alias("k"))
-    return small.unionByName(large.select("simhash", F.xxhash64("shard", "k.choice", "k.same").alias("shard")))
+    large = sized.where(F.col("count") > TREE_SIZE).select("id", "simhash", "shard", F.explode(F.array(*[k for k, _ in again])).alias("k"))
+    return small.unionByName(large.select("id", "simhash", F.xxhash64("shard", "k.choice", "k.same").alias("shard")))
 
 
 def build_trees(prints: np.ndarray, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,38 +161,37 @@ def joined_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarra
             labels = labels[labels]
 
 
-def shard_stars(prints: np.ndarray, shard: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest linked fingerprint of every entry that has a smaller one; ``shard`` must be sorted."""
+def shard_stars(ids: np.ndarray, prints: np.ndarray, shard: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of every linked entry and of the smallest entry of its group; ``shard`` must be sorted."""
     order = np.lexsort((prints, shard))
-    prints, shard = prints[order], shard[order]
+    ids, prints, shard = ids[order], prints[order], shard[order]
     labels = np.arange(len(prints))
     for a, b in near_pairs(prints.view(np.uint64), shard, radius):
         labels = joined_labels(labels, a, b)
     linked = labels != np.arange(len(prints))
-    return prints[labels[linked]], prints[linked]
+    return ids[labels[linked]], ids[linked]
 
 
 def tree_links(sharded: DataFrame, radius: int) -> DataFrame:
-    """Links ``(a, b)``, a < b, that join all fingerprints within the radius inside each shard.
+    """Links ``(a, b)`` that join the ids of all fingerprints within the radius inside each shard.
 
-    A shard's groups come as stars around their smallest fingerprint, so there
-    are fewer links than fingerprints however dense the shard is.
+    A shard's groups come as stars, so there are fewer links than fingerprints
+    however dense the shard is.
     """
     def run(batches):
-        prints, shard = np.empty(0, np.int64), np.empty(0, np.int64)
+        held = [np.empty(0, np.int64)] * 3
         for batch in (*batches, None):
             if batch is not None:
-                prints = np.concatenate((prints, batch.column(0).to_numpy()))
-                shard = np.concatenate((shard, batch.column(1).to_numpy()))
-                if len(shard) < ENTRIES_AT_ONCE:
+                held = [np.concatenate((old, new.to_numpy())) for old, new in zip(held, batch.columns)]
+                if len(held[2]) < ENTRIES_AT_ONCE:
                     continue
-            done = len(shard) if batch is None else int(np.searchsorted(shard, shard[-1]))  # the last shard may go on
-            a, b = shard_stars(prints[:done], shard[:done], radius)
+            done = len(held[2]) if batch is None else int(np.searchsorted(held[2], held[2][-1]))  # the last shard may go on
+            a, b = shard_stars(*(column[:done] for column in held), radius)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-            prints, shard = prints[done:], shard[done:]
+            held = [column[done:] for column in held]
 
     return (sharded.repartition("shard").sortWithinPartitions("shard")
-            .select("simhash", "shard").mapInArrow(run, "a long, b long"))
+            .select("id", "simhash", "shard").mapInArrow(run, "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -231,17 +230,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col:
 
     Documents are linked when their fingerprints differ in at most ``radius``
     bits; ``component_id`` is the smallest id reachable over links, the
-    document's own included.  Equal fingerprints share one tree entry, so a
-    group of copies costs no more than one text.  Texts without words (null
-    ones too) have fingerprint 0 and are linked like any other.
+    document's own included.  Ids must be integers.  Equal fingerprints share
+    one tree entry under their smallest id, so a group of copies costs no more
+    than one text.  Texts without words (null ones too) have fingerprint 0 and
+    are linked like any other.  Rows without an id link nothing; their
+    ``component_id`` is that of their fingerprint, or null.
     """
     spark = docs.sparkSession
     path = job_dir(spark, "simhash")
     with_fingerprints(docs, shingle, [id_col], text_col).write.parquet(path)
     marked = spark.read.parquet(path)
-    prints = marked.groupBy("simhash").agg(F.min(id_col).alias("first_id"))
-    found = components(tree_links(shards(prints.select("simhash"), radius), radius))
-    rooted = prints.join(found, F.col("simhash") == F.col("node"), "left").select(
-        "simhash", "first_id", F.coalesce("root", "simhash").alias("root"))
-    ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(rooted.select("simhash", "root"), "simhash").join(ids, "root").select(id_col, "simhash", "component_id")
+    prints = marked.where(F.col(id_col).isNotNull()).groupBy("simhash").agg(F.min(F.col(id_col).cast("long")).alias("id"))
+    found = components(tree_links(shards(prints, radius), radius))
+    rooted = prints.join(found, F.col("id") == F.col("node"), "left").select("simhash", F.coalesce("root", "id").alias("component_id"))
+    return marked.join(rooted, "simhash", "left").select(id_col, "simhash", "component_id")

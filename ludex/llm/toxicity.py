@@ -96,18 +96,22 @@ def word_starts(text: str | None) -> set[str]:
 
 
 def choose_entries(rows: list, toxic: int, clean: int, least_weight: float) -> dict[str, float]:
-    """Shortest word starts that mark toxic texts, with their log odds.
+    """Word starts that mark toxic texts best, with their log odds.
 
-    A start that occurs in just the same texts as a longer one is only a part
-    of it, so the longer one stands.  A longer one is left out when a shorter
-    entry covers it.
+    The clearest one is taken first and rules out its own starts and longer
+    forms.  A start that occurs in just the same texts as a longer one is only
+    a part of it, so the longer one stands.
     """
-    odds = {r.term: (r.toxic, r.clean, float(np.log((r.toxic + 0.5) / (toxic + 1)) - np.log((r.clean + 0.5) / (clean + 1)))) for r in rows}
-    same = {(t[:-1], odds[t][:2]) for t in odds}
+    counts = {r.term: (r.toxic, r.clean) for r in rows}
+    weight = {t: float(np.log((x + 0.5) / (toxic + 1)) - np.log((y + 0.5) / (clean + 1))) for t, (x, y) in counts.items()}
+    parts = {(t[:-1], n) for t, n in counts.items()}
     entries: dict[str, float] = {}
-    for term in sorted(odds, key=len):
-        if odds[term][2] >= least_weight and (term, odds[term][:2]) not in same and not any(term[:n] in entries for n in range(SHORTEST, len(term))):
-            entries[term] = odds[term][2]
+    covered: set[str] = set()
+    for term in sorted(weight, key=lambda t: (-weight[t], len(t), t)):
+        starts = {term[:n] for n in range(SHORTEST, len(term) + 1)}
+        if weight[term] >= least_weight and (term, counts[term]) not in parts and term not in covered and not starts & entries.keys():
+            entries[term] = weight[term]
+            covered |= starts
     return entries
 
 
@@ -128,14 +132,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     """Learn the lexicon and its fit from the texts whose ids ``labels`` marks 0 or 1.
 
     About ``texts_per_label`` texts of each label are used, which bounds the
-    work.  An entry must occur in 1 % of the toxic ones, and in 3 at least.
+    work.  An entry must occur in 2 % of the toxic ones, and in 3 at least.
+    Texts that begin alike count once, for the rare words of a text with many
+    copies would look toxic or clean.
     Harmless words that begin with an entry become exceptions, beside the
     phrases given.  Without toxic or clean examples the lexicon is empty.
     """
     rows = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label")).dropDuplicates([id_col])
     picked = sample_per_label(rows, "label", id_col, texts_per_label)
     sample = (docs.join(F.broadcast(picked), id_col).where(F.col(text_col).isNotNull())  # bounded by texts_per_label
-              .select("label", F.col(text_col).cast("string").alias("text")))
+              .select("label", F.col(text_col).cast("string").alias("text"), F.xxhash64(F.substring(text_col, 1, 100)).alias("beginning"))
+              .groupBy("beginning").agg(F.min(F.struct("label", "text")).alias("first")).select("first.*"))
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
@@ -153,7 +160,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
 
     terms = (sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term")
              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    terms = terms.where((F.col("toxic") >= max(3, toxic // 100)) | F.col("term").endswith(" ")).persist()
+    terms = terms.where((F.col("toxic") >= max(3, toxic // 50)) | F.col("term").endswith(" ")).persist()
     whole = F.col("term").endswith(" ")
     marking = (F.col("toxic") + 0.5) * (clean + 1) / ((F.col("clean") + 0.5) * (toxic + 1)) >= float(np.exp(least_weight))
     likely = terms.where(~whole & marking).orderBy(F.desc("toxic"), "term").limit(8 * most_entries).collect()
