@@ -8,19 +8,27 @@ texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ludex.llm.texts import map_texts
 
-# Spellings that mean the same in a licence: variant, common form.
+# Lines that only say who owns the text: "copyright" or its sign, with a year or "(c)".
+OWNER = regex.compile(r"(?m)^[^\p{L}\p{N}©\n]*(?:copyright[^\n]{0,20}(?:\(c\)|©|\d{4})|©|\(c\)\s*\d{4})[^\n]*$")
+SENTENCE_END = regex.compile(r"[.!?]\s+|\n")
+BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{N}]+")
+
+# Starts of words that mean the same in a licence: variant, common form.
 SPELLINGS = (
-    ("licence", "license"), ("licences", "licenses"), ("licenced", "licensed"), ("sublicence", "sublicense"),
-    ("organisation", "organization"), ("organisations", "organizations"), ("authorised", "authorized"),
-    ("merchantibility", "merchantability"), ("noninfringement", "non infringement"), ("per cent", "percent"),
-    ("copyright owner", "copyright holder"), ("v2", "version 2"), ("v3", "version 3"),
+    ("licence", "license"), ("sublicence", "sublicense"), ("organisation", "organization"), ("authoris", "authoriz"),
+    ("merchantibility", "merchantability"), ("noninfringement", "non infringement"), ("copyright owner", "copyright holder"),
+    ("v2", "version 2"), ("v3", "version 3"),
 )
 
-SENTENCE_END = r"\R|(?<=[.!?])\s+(?=\p{Lu})"
-
 # Public licence texts and the notices that stand for a licence: identifier, text.
 KNOWN_TEXTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -31,7 +39,7 @@ KNOWN_TEXTS = (
      "permissions and limitations under the License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "The MIT License Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    ("MIT", "MIT License Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
      "associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
      "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
      "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this "
@@ -55,48 +63,58 @@ KNOWN_TEXTS = (
 )
 
 
-def canonical(text: Column) -> Column:
-    """Lower case without copyright lines, with one space for all that is not a letter or digit, in common spellings.
+def canonical(text: str | None) -> list[str]:
+    """The sentences of a text: lower-case words in common spellings with single spaces.
 
-    A copyright line starts with "copyright" or the sign and names a year or
-    "(c)".  It ends at the line break.
+    A sentence ends at a line break, or at a full stop, question or
+    exclamation mark with white space behind.  Copyright lines are left out.
+    Null counts as empty.
     """
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}©\n]*(?:copyright[^\n]{0,20}(?:\(c\)|©|\d{4})|©|\(c\)\s*\d{4})[^\n]*$", " ")
-    out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    text = (text or "").lower()
+    if "copyright" in text or "©" in text or "(c)" in text:
+        text = OWNER.sub("", text)
+    words = (BETWEEN_WORDS.sub(" ", s).strip() for s in SENTENCE_END.split(text))
+    marked = "\n".join(f" {s}" for s in words if s)
     for variant, common in SPELLINGS:
-        out = F.replace(out, F.lit(f" {variant} "), F.lit(f" {common} "))
-    return F.regexp_replace(F.trim(out), r"^(?:the )?(?:mit|isc) license (?=permission)", "")
+        marked = marked.replace(f" {variant}", f" {common}")
+    return [s[1:] for s in marked.split("\n")] if marked else []
 
 
-def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: ``license_id`` and ``text``."""
-    return spark.createDataFrame(list(KNOWN_TEXTS), "license_id string, text string")
+def with_digests(texts: DataFrame, keep, text_col: str = "text") -> DataFrame:
+    """Columns ``keep`` with ``text_digest``, and ``digests`` of the text and of each of its sentences.
 
+    Digests are SHA-256 of the canonical form.  The text's own comes first; a
+    text without words has none.
+    """
+    digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
 
-def match_licenses(texts: DataFrame, catalogue: DataFrame, text_col: str = "text") -> DataFrame:
-    """The table with ``text_digest`` and ``license_id``.
+    def compute(values):
+        forms = [canonical(t) for t in values]
+        whole = [digest(" ".join(f)) if f else None for f in forms]
+        return None, [whole, [[w, *map(digest, f)] if w else [] for w, f in zip(whole, forms)]]
 
-    The whole text must be a known licence in canonical form; otherwise, and
-    for null or empty texts, ``license_id`` is null.  When catalogue entries
-    share a form, the first identifier wins.  Columns of the table with these
-    two names are replaced.
-    """
-    digest = lambda c: F.sha2(F.nullif(canonical(F.col(c)), F.lit("")), 256)
-    known = catalogue.select(digest("text").alias("text_digest"), "license_id").where("text_digest is not null")
-    known = known.groupBy("text_digest").agg(F.min("license_id").alias("license_id"))
-    return texts.drop("text_digest", "license_id").withColumn("text_digest", digest(text_col)).join(known, "text_digest", "left")
+    fields = [T.StructField("text_digest", T.StringType()), T.StructField("digests", T.ArrayType(T.StringType()))]
+    return map_texts(texts, keep, fields, lambda: compute, text_col)
+
+
+def known_licenses(spark: SparkSession) -> DataFrame:
+    """The built-in catalogue: ``license_id`` and ``text``."""
+    return spark.createDataFrame(list(KNOWN_TEXTS), "license_id string, text string")
 
 
 def license_notices(docs: DataFrame, catalogue: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document: its digest, the licence that it is, and the licences that its sentences name.
 
-    ``license_id`` is set when the whole text is a licence.  ``notices`` lists
-    the licences that a line or sentence of the text states, each once, sorted; it is empty
-    for most documents.  Sentences are matched like whole texts.  Repeated rows of
-    an id share their notices.
+    ``catalogue`` has ``license_id`` and ``text``; of its texts with one form
+    the first identifier stays.  ``license_id`` is set when the whole document
+    is a known text in canonical form.  ``notices`` lists the licences that a
+    sentence of it states, each once, sorted; it is empty for most documents.
+    Null and empty texts match nothing.  Rows that repeat both an id and a
+    text give one row.
     """
-    whole = match_licenses(docs.select(id_col, text_col), catalogue, text_col).select(id_col, "text_digest", "license_id")
-    sentences = docs.select(id_col, F.explode(F.split(text_col, SENTENCE_END)).alias("sentence")).where(F.length("sentence") > 0)
-    stated = (match_licenses(sentences, catalogue, "sentence").where("license_id is not null")
-              .groupBy(id_col).agg(F.array_sort(F.collect_set("license_id")).alias("notices")))
-    return whole.join(stated, id_col, "left").withColumn("notices", F.coalesce("notices", F.array().cast("array<string>")))
+    known = (with_digests(catalogue, ["license_id"]).where("text_digest is not null")
+             .groupBy(F.col("text_digest").alias("key")).agg(F.min("license_id").alias("license_id")))
+    found = with_digests(docs, [id_col], text_col).select(F.col(id_col).alias("id"), "text_digest", F.explode_outer("digests").alias("key"))
+    whole = F.col("key").eqNullSafe(F.col("text_digest"))
+    return (found.join(known, "key", "left").where(whole | F.col("license_id").isNotNull()).groupBy(F.col("id").alias(id_col), "text_digest")
+            .agg(F.max(F.when(whole, F.col("license_id"))).alias("license_id"), F.array_sort(F.collect_set("license_id")).alias("notices")))
