@@ -20,6 +20,7 @@ from ludex.llm.texts import map_texts
 # Lines that only say who owns the text: "copyright" or its sign, with a year or "(c)".
 OWNER = regex.compile(r"(?m)^[^\p{L}\p{N}©\n]*(?:copyright[^\n]{0,20}(?:\(c\)|©|\d{4})|©|\(c\)\s*\d{4})[^\n]*$")
 SENTENCE_END = regex.compile(r"[.!?]\s+|\n")
+BROADCAST_TEXTS = 100_000  # a catalogue up to this size is sent to all executors
 BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{N}]+")
 
 # Starts of words that mean the same in a licence: variant, common form.
@@ -114,6 +115,8 @@ def license_notices(docs: DataFrame, catalogue: DataFrame, id_col: str = "doc_id
     """
     known = (with_digests(catalogue, ["license_id"]).where("text_digest is not null")
              .groupBy(F.col("text_digest").alias("key")).agg(F.min("license_id").alias("license_id")))
+    if catalogue.count() <= BROADCAST_TEXTS:
+        known = F.broadcast(known)
     found = with_digests(docs, [id_col], text_col).select(F.col(id_col).alias("id"), "text_digest", F.explode_outer("digests").alias("key"))
     whole = F.col("key").eqNullSafe(F.col("text_digest"))
     return (found.join(known, "key", "left").where(whole | F.col("license_id").isNotNull()).groupBy(F.col("id").alias(id_col), "text_digest")
