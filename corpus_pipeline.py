@@ -26,13 +26,13 @@ from ludex.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that a lexicon learned from the labelled ones does not find toxic."""
     model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(pack_row(docs), model, ["row"]).where("predicted = 0").select("row.*")
+    return toxicity.score_toxicity(pack_row(docs), model, ["row"], "row.text").where("predicted = 0").select("row.*")
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with a recognised language; those without letters or with an even split between languages go."""
     model = language.train_languages(docs, tokenizer_file("piece_bpe_32k.model"))
-    found = language.identify_languages(pack_row(docs), model, ["row"])
+    found = language.identify_languages(pack_row(docs), model, ["row"], "row.text")
     return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > 0.5)).select("row.*")
 
 
@@ -42,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Fingerprints of 3-word shingles within 2 bits make a group.  Of rows that
     repeat an id one stays; a row without an id counts under its text's hash.
     """
-    keyed = pack_row(docs).withColumn("key", F.coalesce(F.col("row.doc_id").cast("long"), F.xxhash64("text")))
-    first = simhash.near_duplicates(keyed, shingle=3, radius=2, id_col="key").where("key = component_id").select("key").distinct()
+    keyed = pack_row(docs).withColumn("key", F.coalesce(F.col("row.doc_id").cast("long"), F.xxhash64("row.text")))
+    first = simhash.near_duplicates(keyed, shingle=3, radius=2, id_col="key", text_col="row.text").where("key = component_id").select("key").distinct()
     # The join leaves the rows sorted by key, so numbering them needs no further shuffle.
     number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return keyed.select("key", "row").join(first, "key", "left_semi").withColumn("n", number).where("n = 1").select("row.*")

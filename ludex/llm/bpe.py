@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ludex.llm.texts import map_texts
+from ludex.llm.texts import WordCache, map_texts
 
 # How the byte-level tokenizers cut a text into words before merging.
 WORDS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -82,7 +82,7 @@ class BytePairCodec:
         self.longest = self.single | {self.token_bytes[i]: int(i) for i in reachable}
         self.most = max(map(len, self.longest), default=1)
         self.guess_holds = clear
-        self.cache: dict[str, bytes] = {}
+        self.cache = WordCache(CACHED_WORDS)
 
     def merge_rank(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         key = x * len(self.token_bytes) + y
@@ -168,10 +168,11 @@ class BytePairCodec:
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Token ids of each word: guesses, all pairs checked at once, failures merged."""
-        raw = [w.encode() for w in words]
+        raw, special = [w.encode() for w in words], self.special
+        first = self.guess if self.guess_holds else self.merged
+        guesses = [[special[w]] if w in special else first(r) for w, r in zip(words, raw)]
         if not self.guess_holds:
-            return [self.merged(w) for w in raw]
-        guesses = [self.guess(w) for w in raw]
+            return guesses
         sizes = np.fromiter(map(len, guesses), np.int64, len(guesses))
         flat = np.fromiter((i for g in guesses for i in g), np.int64, int(sizes.sum()))
         owner = np.repeat(np.arange(len(guesses)), sizes)
@@ -184,20 +185,13 @@ class BytePairCodec:
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         split = [self.split(t or "") for t in texts]
-        new = set().union(*split).difference(self.cache)
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache = {s: np.uint32(i).tobytes() for s, i in self.special.items()}
-            new = set().union(*split).difference(self.cache)
-        new = list(new)
-        for word, ids in zip(new, self.encode_words(new)):
-            self.cache[word] = np.array(ids, "<u4").tobytes()
-        return [b"".join(map(self.cache.__getitem__, words)) for words in split]
+        ids = self.cache.values_of(split, lambda new: (np.array(i, "<u4").tobytes() for i in self.encode_words(new)))
+        return [b"".join(map(ids, words)) for words in split]
 
     def split(self, text: str) -> list[str]:
         """Words of a text; special tokens written out in it are words of their own."""
         if not self.special_pattern or not self.special_pattern.search(text):
             return WORDS.findall(text)
-        self.cache.update({s: np.uint32(i).tobytes() for s, i in self.special.items()})
         words, at = [], 0
         for m in self.special_pattern.finditer(text):
             words += [*WORDS.findall(text[at:m.start()]), m[0]]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from ludex.llm.texts import map_texts
+from ludex.llm.texts import WordCache, map_texts
 
 CACHED_WORDS = 600_000
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 500
 DOCS_PER_GROUP = 16_384
 
 
@@ -51,36 +51,31 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache: dict[bytes, bytes] = {}
+        self.cache = WordCache(CACHED_WORDS)
         special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if not t.normalized]
         self.mark, self.mark_id = special[0] if special else (None, -1)
         if self.encode("a b") != self.encode("a") + self.encode("b"):
             raise ValueError(f"{path} keeps white space; words can't be encoded by themselves")
 
     def encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode() for w in words]
-        if self.mark is None or any(self.mark in t for t in texts):
-            return [np.array(self.encode(t), "<u4").tobytes() for t in texts]
-        ids = np.array(self.encode(self.mark.join(texts)), "<u4")
-        ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
-        raw, starts = ids.tobytes(), [0, *(e + 1 for e in ends[:-1])]
-        return [raw[4 * a:4 * b] for a, b in zip(starts, ends)]
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            texts = [w.decode() for w in words[start:start + WORDS_AT_ONCE]]
+            if self.mark is None or any(self.mark in t for t in texts):
+                yield from (np.array(self.encode(t), "<u4").tobytes() for t in texts)
+                continue
+            ids = np.array(self.encode(self.mark.join(texts)), "<u4")
+            ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
+            raw, starts = ids.tobytes(), [0, *(e + 1 for e in ends[:-1])]
+            yield from (raw[4 * a:4 * b] for a, b in zip(starts, ends))
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [(t or "").encode().split() for t in texts]
-        new = set().union(*split).difference(self.cache)
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache = {}
-            new = set().union(*split)
-        new = list(new)
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            part = new[start:start + WORDS_AT_ONCE]
-            self.cache.update(zip(part, self.encode_words(part)))
-        return [b"".join(map(self.cache.__getitem__, words)) for words in split]
+        ids = self.cache.values_of(split, self.encode_words)
+        return [b"".join(map(ids, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
