@@ -21,7 +21,7 @@ from ludex.llm.vectors import best_of, matrix, met_in_blocks, ranked, usable_vec
 from ludex.session import job_dir
 
 SAMPLE = 16_384
-VECTORS_PER_LIST = 256
+VECTORS_PER_LIST = 1024
 MOST_LISTS = 2048
 VECTORS_AT_ONCE = 1024
 BLOCK = 4096
@@ -149,8 +149,8 @@ def search_block(query_ids, queries, ids, vectors, k: int):
     return [np.concatenate([np.empty(0, kind), *c]).astype(kind) for c, kind in zip(out, (np.int64, np.int64, np.float64))]
 
 
-def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, ratio: float = 1.25, copy_ratio: float = 1.05, most_copies: int = 4,
-                    steps: int = 48, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, ratio: float = 1.06, copy_ratio: float = 1.02, most_copies: int = 3,
+                    steps: int = 24, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Each query's k vectors of largest inner product among the lists it reads: query_id, rank, vec_id, score.
 
     ``is_query`` is a condition on the column ``id``.  A vector is put into up

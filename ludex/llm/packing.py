@@ -8,11 +8,12 @@ shortest, each to the open bin that it fits best under all three.
 
 from __future__ import annotations
 
+import json
 import math
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from ludex.llm.texts import WordCache, map_texts
 
 CACHED_WORDS = 600_000
 WORDS_AT_ONCE = 500
+PUNCTUATION = ".,;:!?"
 DOCS_PER_GROUP = 16_384
 
 
@@ -56,24 +58,60 @@ class WordTokenizer:
         self.mark, self.mark_id = special[0] if special else (None, -1)
         if self.encode("a b") != self.encode("a") + self.encode("b"):
             raise ValueError(f"{path} keeps white space; words can't be encoded by themselves")
+        # The same merges without the steps that change nothing in lower-case letters.
+        spec = json.loads(self.tokenizer.to_str())
+        steps = [{"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+        spec |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
+        self.letters = Tokenizer.from_str(json.dumps(spec))
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that end a word
+        self.ends[[i for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if t.endswith("</w>")]] = True
+        probe = "the straße élan schön überall".split()
+        self.lower_case = self.encode("ABC É") == self.encode("abc é") and self.ends.any() and all(
+            self.encode(f"{w}.,") == self.encode_letters([w])[0] + self.encode(".,") for w in probe)
+        self.marks: dict[str, bytes] = {}
 
     def encode(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def encode_letters(self, words: list[str]) -> list[list[int]]:
+        """Ids of words of lower-case letters."""
+        ids = self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        ends = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def encode_any(self, words: list[str]) -> list[list[int]]:
+        """Ids of any words, with a special token between them."""
+        if self.mark is None or any(self.mark in w for w in words):
+            return [self.encode(w) for w in words]
+        ids = self.encode(self.mark.join(words))
+        ends = [*np.flatnonzero(np.array(ids) == self.mark_id).tolist(), len(ids)]
+        return [ids[a:b] for a, b in zip([0, *(e + 1 for e in ends)], ends)]
+
     def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Ids of each word; letters and the punctuation behind them are encoded apart."""
         for start in range(0, len(words), WORDS_AT_ONCE):
             texts = [w.decode() for w in words[start:start + WORDS_AT_ONCE]]
-            if self.mark is None or any(self.mark in t for t in texts):
-                yield from (np.array(self.encode(t), "<u4").tobytes() for t in texts)
-                continue
-            ids = np.array(self.encode(self.mark.join(texts)), "<u4")
-            ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
-            raw, starts = ids.tobytes(), [0, *(e + 1 for e in ends[:-1])]
-            yield from (raw[4 * a:4 * b] for a, b in zip(starts, ends))
+            cores = [t.rstrip(PUNCTUATION) for t in texts] if self.lower_case else [""] * len(texts)
+            plain = [c.isalpha() and (c.isascii() or is_normalized("NFC", c)) and c == c.lower() for c in cores]
+            letters = iter(self.encode_letters([c for c, p in zip(cores, plain) if p]) if any(plain) else ())
+            others = iter(self.encode_any([t for t, p in zip(texts, plain) if not p]) if not all(plain) else ())
+            for text, core, p in zip(texts, cores, plain):
+                if not p:
+                    yield np.array(next(others), "<u4").tobytes()
+                    continue
+                tail = text[len(core):]
+                if tail not in self.marks:
+                    self.marks[tail] = np.array(self.encode(tail), "<u4").tobytes()
+                yield np.array(next(letters), "<u4").tobytes() + self.marks[tail]
+
+    def words(self, text: str | None) -> list[bytes]:
+        """The words of a text, with A-Z in lower case where that changes no id."""
+        raw = (text or "").encode()
+        return (raw.lower() if self.lower_case and b"<|" not in raw else raw).split()
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [(t or "").encode().split() for t in texts]
+        split = [self.words(t) for t in texts]
         ids = self.cache.values_of(split, self.encode_words)
         return [b"".join(map(ids, words)) for words in split]
 
