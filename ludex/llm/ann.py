@@ -43,6 +43,10 @@ class Centroids:
         rest = np.sqrt(np.maximum(self.radius ** 2 - (vectors ** 2).sum(axis=1), 0))
         return np.column_stack((vectors, rest)) / self.radius
 
+    def asking(self, queries: np.ndarray) -> np.ndarray:
+        """Queries as directions among the lifted vectors."""
+        return np.column_stack((queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros(len(queries))))
+
     def nearest(self, vectors: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
         """Centroids met while walking the graph, closest first, and their squared distances.
 
@@ -109,8 +113,8 @@ def within_ratio(order: np.ndarray, distance: np.ndarray, ratio: float, most: in
     return [o[k] for o, k in zip(order, keep)]
 
 
-def with_lists(rows: DataFrame, centroids: Centroids, steps: int, choose) -> DataFrame:
-    """Adds ``lists``, the numbers of the posting lists that ``choose`` takes."""
+def with_lists(rows: DataFrame, centroids: Centroids, steps: int, place, choose) -> DataFrame:
+    """Adds ``lists``, the posting lists that ``choose`` takes for a vector put among the centroids by ``place``."""
     shared = rows.sparkSession.sparkContext.broadcast(centroids)  # at most MOST_LISTS centroids
 
     def run(batches):
@@ -118,7 +122,7 @@ def with_lists(rows: DataFrame, centroids: Centroids, steps: int, choose) -> Dat
             for start in range(0, batch.num_rows, VECTORS_AT_ONCE):
                 part = batch.slice(start, VECTORS_AT_ONCE)
                 own = shared.value
-                lists = choose(*own.nearest(own.lifted(matrix(part.column(1))), steps))
+                lists = choose(*own.nearest(place(own, matrix(part.column(1))), steps))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array([x.tolist() for x in lists], pa.list_(pa.int32()))], ["id", "vector", "lists"])
 
     return rows.select("id", "vector").mapInArrow(run, "id long, vector array<double>, lists array<int>")
@@ -149,7 +153,7 @@ def search_block(query_ids, queries, ids, vectors, k: int):
     return [np.concatenate([np.empty(0, kind), *c]).astype(kind) for c, kind in zip(out, (np.int64, np.int64, np.float64))]
 
 
-def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, ratio: float = 1.06, copy_ratio: float = 1.02, most_copies: int = 3,
+def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, ratio: float = 1.08, copy_ratio: float = 1.02, most_copies: int = 3,
                     steps: int = 24, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Each query's k vectors of largest inner product among the lists it reads: query_id, rank, vec_id, score.
 
@@ -171,13 +175,13 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, ratio: floa
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     centroids = find_centroids(points, lists, float(found.norm) ** 0.5)
 
-    with_lists(rows, centroids, steps, lambda o, d: within_ratio(o, d, copy_ratio, most_copies)).write.parquet(f"{folder}/vectors")
+    with_lists(rows, centroids, steps, Centroids.lifted, lambda o, d: within_ratio(o, d, copy_ratio, most_copies)).write.parquet(f"{folder}/vectors")
     postings = spark.read.parquet(f"{folder}/vectors").select("id", "vector", F.explode("lists").alias("list"))
     sizes = np.zeros(len(centroids.points), np.int64)
     for r in postings.groupBy("list").count().collect():  # at most MOST_LISTS rows
         sizes[r.list] = r["count"]
     need = most_copies * (k + 1)
-    with_lists(rows.where(is_query), centroids, steps, lambda o, d: within_ratio(o, d, ratio, None, sizes, need)).write.parquet(f"{folder}/queries")
+    with_lists(rows.where(is_query), centroids, steps, Centroids.asking, lambda o, d: within_ratio(o, d, ratio, None, sizes, need)).write.parquet(f"{folder}/queries")
     asked = spark.read.parquet(f"{folder}/queries").select("id", "vector", F.explode("lists").alias("list"))
 
     blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
