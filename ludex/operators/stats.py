@@ -24,13 +24,16 @@ def corr_matrix(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         aggs += [F.regr_count(y, x).alias(f"__n{i}"),
                  F.regr_sxy(y, x).alias(f"__sxy{i}"),
                  F.regr_sxx(y, x).alias(f"__sxx{i}"),
-                 F.regr_syy(y, x).alias(f"__syy{i}")]
+                 F.regr_syy(y, x).alias(f"__syy{i}"),
+                 # Rounding leaves a constant column a tiny variance, so its range tells.
+                 F.coalesce((F.max(F.when(y.isNotNull(), x)) > F.min(F.when(y.isNotNull(), x)))
+                            & (F.max(F.when(x.isNotNull(), y)) > F.min(F.when(x.isNotNull(), y))), F.lit(False)).alias(f"__varies{i}")]
     wide = df.agg(*aggs)
     rows = []
     for i, (a, b) in enumerate(pairs):
         denom = F.sqrt(F.col(f"__sxx{i}") * F.col(f"__syy{i}"))
         r = F.try_divide(F.col(f"__sxy{i}"), denom)
-        r = F.when((F.col(f"__n{i}") >= 2) & (denom > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+        r = F.when(F.col(f"__varies{i}") & (denom > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
         rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                              F.coalesce(F.col(f"__n{i}"), F.lit(0)).cast("bigint").alias("n"), r.alias("r")))
     return wide.select(F.inline(F.array(*rows)))
@@ -94,26 +97,30 @@ def _with_fences(df: DataFrame, key: str, measure: str, qs: DataFrame | None = N
     return qs, fences
 
 
+def _fence_of(fences: DataFrame, key: str) -> DataFrame:
+    """The fences under a key name of their own; a NULL key is a group like any other."""
+    return fences.select(F.col(key).alias("__key"), "__lo", "__hi")
+
+
 def box_stats(df: DataFrame, key: str, measure: str, qs: DataFrame | None = None) -> DataFrame:
     """Box-plot figures per group.
 
     Whiskers reach the furthest values within 1.5 IQR of the box and never
     fall inside it; values beyond the whiskers are outliers.  Two passes:
-    quartiles, then the fences (one row per group, broadcast: the groups are
-    a bounded list such as a top-k) joined back to the rows.  ``qs`` may give
+    quartiles, then the fences (one row per group) joined back to the rows.  ``qs`` may give
     the quartiles (``key, n, q1, median, q3``) of the groups to report when
     they were computed already; rows of other groups are then ignored.
     -> ``key, n, q1, median, q3, whisker_lo, whisker_hi, n_outliers``.
     """
     qs, fences = _with_fences(df, key, measure, qs)
     v = F.col(measure)
-    joined = df.select(key, measure).join(F.broadcast(fences.select(key, "__lo", "__hi")), key)
+    joined = df.select(key, measure).join(_fence_of(fences, key), F.col(key).eqNullSafe(F.col("__key")))
     reach = joined.groupBy(key).agg(
         F.min(F.when(v >= F.col("__lo"), v)).alias("__wlo"),
         F.max(F.when(v <= F.col("__hi"), v)).alias("__whi"),
         F.count_if((v < F.col("__lo")) | (v > F.col("__hi"))).cast("bigint").alias("n_outliers"),
     )
-    out = qs.join(reach, key, "left")
+    out = qs.join(reach.withColumnRenamed(key, "__key"), F.col(key).eqNullSafe(F.col("__key")), "left")
     return out.select(key, "n", "q1", "median", "q3",
                       F.least(F.col("q1"), F.col("__wlo")).alias("whisker_lo"),
                       F.greatest(F.col("q3"), F.col("__whi")).alias("whisker_hi"),
@@ -125,7 +132,7 @@ def box_outliers(df: DataFrame, key: str, measure: str, keep: Sequence[str],
     """The rows drawn as outliers in ``box_stats`` (beyond the 1.5 IQR fences)."""
     _, fences = _with_fences(df, key, measure, qs)
     v = F.col(measure)
-    joined = df.join(F.broadcast(fences.select(key, "__lo", "__hi")), key)
+    joined = df.join(_fence_of(fences, key), F.col(key).eqNullSafe(F.col("__key")))
     return joined.where((v < F.col("__lo")) | (v > F.col("__hi"))).select(*keep)
 
 

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 TABLES = ("game_rows", "game_docs", "doc_changes")
 
 
@@ -20,6 +21,7 @@ def sf_dir(sf: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="ludex-tests-")
+    os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])  # for the Python workers
     session = (SparkSession.builder.master("local[*]")
                .appName("ludex-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -28,9 +30,8 @@ def spark():
                .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
     yield session
     session.stop()
 

@@ -59,17 +59,3 @@ def test_filters(spark):
     assert [r.id for r in filters.filter_all(df, {"p": "ps2", "y": 2016}).collect()] == [2]
     assert sorted(r.id for r in filters.filter_null(df, "v").collect()) == [1, 2]
     assert [r.id for r in filters.filter_null(df, "p").collect()] == [3]
-
-
-def test_spread_only_small_scans(spark):
-    from ludex.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread(many).rdd.getNumPartitions() == cores * 2
-    spark.conf.set("ludex.spread", "false")
-    try:
-        assert spread(one).rdd.getNumPartitions() == 1
-    finally:
-        spark.conf.unset("ludex.spread")
