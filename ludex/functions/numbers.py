@@ -121,28 +121,32 @@ def exact_double(c: Column | str) -> Column:
     return col.try_cast(EXACT_DECIMAL)
 
 
-def _exact_agg(fn: str, c: Column | str) -> Column:
-    name, col = _sql_or_col(c)
-    if name is not None:
-        return _expr(f"CASE WHEN count_if({name} IS NOT NULL AND try_cast({name} AS {_DEC}) IS NULL) > 0 "
-                     f"THEN {fn}({name}) ELSE CAST({fn}(try_cast({name} AS {_DEC})) AS double) END")
-    exact = getattr(F, fn)(col.try_cast(EXACT_DECIMAL)).cast("double")
-    lossy = F.count_if(col.isNotNull() & col.try_cast(EXACT_DECIMAL).isNull()) > 0
-    return F.when(lossy, getattr(F, fn)(col)).otherwise(exact)
-
-
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: sum of a double column computed in decimal, returned as double.
 
-    The result is independent of partitioning and summation order.  Values
-    too large for the decimal fall back to a plain double sum.
+    The result is independent of partitioning and summation order.  Values that
+    the decimal can't hold as they are (too large, or finer than its ten
+    fraction digits) are added up as doubles beside it.
     """
-    return _exact_agg("sum", c)
+    name, col = _sql_or_col(c)
+    if name is not None:
+        exact = f"CAST(sum(CASE WHEN {_fits_sql(name)} THEN try_cast({name} AS {_DEC}) END) AS double)"
+        rest = f"sum(CASE WHEN NOT {_fits_sql(name)} THEN {name} END)"
+        return _expr(f"CASE WHEN {rest} IS NULL THEN {exact} ELSE coalesce({exact}, 0D) + {rest} END")
+    dec = col.try_cast(EXACT_DECIMAL)
+    fits = dec.cast("double").eqNullSafe(col)
+    exact, rest = F.sum(F.when(fits, dec)).cast("double"), F.sum(F.when(~fits, col))
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
 def exact_avg(c: Column | str) -> Column:
-    """Aggregate: mean of a double column computed in decimal, returned as double."""
-    return _exact_agg("avg", c)
+    """Aggregate: mean of a double column from its ``exact_sum``; NULL without values."""
+    return exact_sum(c) / F.nullif(F.count(c), F.lit(0))
+
+
+def _fits_sql(name: str) -> str:
+    """Whether the decimal holds a double as it is (also when it is NULL)."""
+    return f"({name} <=> CAST(try_cast({name} AS {_DEC}) AS double))"
 
 
 def row_sum(cols: list[Column | str], skip_nulls: bool = True) -> Column:
@@ -159,5 +163,5 @@ def row_sum(cols: list[Column | str], skip_nulls: bool = True) -> Column:
     else:
         exact = " + ".join(f"try_cast({n} AS {_DEC})" for n in names)
         plain = " + ".join(names)
-    lossy = " OR ".join(f"({n} IS NOT NULL AND try_cast({n} AS {_DEC}) IS NULL)" for n in names)
-    return _expr(f"CASE WHEN {lossy} THEN {plain} ELSE CAST({exact} AS double) END")
+    fits = " AND ".join(_fits_sql(n) for n in names)
+    return _expr(f"CASE WHEN {fits} THEN CAST({exact} AS double) ELSE {plain} END")

@@ -109,10 +109,19 @@ def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
+def merge_repeated_lines(raw: DataFrame) -> DataFrame:
+    """One row per different export line: its smallest ``row_id``, its columns and ``n_lines``, how often it occurs.
+
+    Lines repeat each other when all export columns are equal as text, NULL
+    counting as equal to NULL.  Repeats are merged before the shuffle.
+    """
+    return raw.groupBy(*EXPORT_COLUMNS).agg(F.min(ROW_ID).alias(ROW_ID), F.count("*").alias("n_lines"))
+
+
 def prepare_games(raw: DataFrame, fill_scores: bool = True,
                   required: Sequence[str] = ("name", "genre"),
-                  skip_missing_sales: bool = True) -> DataFrame:
-    """Raw export lines to the clean sales table (columns ``CLEAN_COLUMNS``).
+                  skip_missing_sales: bool = True, carried: Sequence[str] = ()) -> DataFrame:
+    """Raw export lines to the clean sales table (columns ``CLEAN_COLUMNS``, then the ``carried`` ones).
 
     * names are lower-cased; text values are kept as they are
     * lines missing any ``required`` column are dropped; repeats are kept
@@ -137,8 +146,9 @@ def prepare_games(raw: DataFrame, fill_scores: bool = True,
         year.alias("year_of_release"), F.col(raw_of["genre"]).alias("genre"),
         *[parse_double(raw_of[c]).alias(c) for c in SALES_COLUMNS],
         critic.alias("critic_score"), user.alias("user_score"),
-        F.coalesce(F.col(raw_of["rating"]), F.lit(RATING_PENDING)).alias("rating"))
-    return typed.select(*CLEAN_COLUMNS[:-1], row_sum(list(SALES_COLUMNS), skip_nulls=skip_missing_sales).alias("sum_sales"))
+        F.coalesce(F.col(raw_of["rating"]), F.lit(RATING_PENDING)).alias("rating"), *carried)
+    total = row_sum(list(SALES_COLUMNS), skip_nulls=skip_missing_sales).alias("sum_sales")
+    return typed.select(*CLEAN_COLUMNS[:-1], total, *carried)
 
 
 def _all_present(cols: Sequence[str]) -> Column:

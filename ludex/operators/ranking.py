@@ -101,3 +101,14 @@ def row_at(df: DataFrame, position: int, order: str) -> DataFrame:
     return (df.orderBy(F.col(order).asc()).limit(position + 1)
             .withColumn("__pos", F.row_number().over(w) - 1)
             .where(F.col("__pos") == position).drop("__pos"))
+
+
+def with_rank(df: DataFrame, measure: str) -> DataFrame:
+    """Adds ``rank``: 1 plus the number of rows with a larger ``measure`` (never NULL); equal ones share it.
+
+    Rows are counted per value first, so only the different values are put in
+    order in one place, not the rows.
+    """
+    larger = Window.orderBy(F.desc(measure)).rowsBetween(Window.unboundedPreceding, -1)
+    values = df.groupBy(measure).agg(F.count("*").alias("__n"))
+    return df.join(values.select(measure, (F.coalesce(F.sum("__n").over(larger), F.lit(0)) + 1).alias("rank")), measure)

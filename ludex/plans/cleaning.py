@@ -11,6 +11,7 @@ from ludex.functions.numbers import is_plain_number, number_text, parse_double,
 from ludex.operators import aggregate, clean, filters
 from ludex.plans import sqlparts as q
 from ludex.session import job_dir
+from ludex.sources.csv import read_export_csv
 from ludex.sources.tables import EXPORT_COLUMNS, ROW_ID, read_game_rows, require_columns
 
 RAW_COLUMNS = (ROW_ID, *EXPORT_COLUMNS)
@@ -225,6 +226,29 @@ DISTINCT_VALUES_SQL = q.with_clean(" UNION ALL ".join(
     f"FROM clean GROUP BY {c}" for c in clean.SCORE_COLUMNS))
 
 
+def clean_games_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a cleaning run found and left, as one long table -> ``audit, column_name, value, n``.
+
+    ``missing_before`` and ``tbd_before`` count raw values, ``missing_after``
+    and ``distinct`` those of the clean table.
+    """
+    def column_rows(counts, audits):
+        return counts.select(F.inline(F.array(*[
+            F.struct(F.lit(a).alias("audit"), F.col("column_name"), F.lit(None).cast("string").alias("value"), F.col(n).alias("n"))
+            for a, n in audits])))
+
+    before = column_rows(null_counts(spark, data_dir), [("missing_before", "n_missing"), ("tbd_before", "n_tbd")])
+    after = column_rows(clean_null_counts(spark, data_dir), [("missing_after", "n_missing")])
+    distinct = distinct_values(spark, data_dir).select(F.lit("distinct").alias("audit"), "column_name", "value", "n")
+    return before.where("audit <> 'tbd_before' OR column_name = 'User_Score'").unionByName(after).unionByName(distinct)
+
+
+CLEAN_GAMES_AUDIT_SQL = f"""SELECT 'missing_before' AS audit, column_name, NULL AS value, n_missing AS n FROM ({NULL_COUNTS_SQL})
+UNION ALL SELECT 'tbd_before', column_name, NULL, n_tbd FROM ({NULL_COUNTS_SQL}) WHERE column_name = 'User_Score'
+UNION ALL SELECT 'missing_after', column_name, NULL, n_missing FROM ({CLEAN_NULL_COUNTS_SQL})
+UNION ALL SELECT 'distinct', column_name, value, n FROM ({DISTINCT_VALUES_SQL})"""
+
+
 # ---------------------------------------------------------------- the clean table
 
 CLEAN_GAMES_SQL = q.clean_rows(fill_scores=True)
@@ -287,6 +311,24 @@ def clean_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.clean
 
 
+def clean_export_files(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """The clean sales table of a CSV export file or a folder of them, written to ``out_dir`` with its audits.
+
+    Fails if a file lacks the export header.  ``row_id`` is new and unique over all files.
+    """
+    return run_clean_job(spark, read_export_csv(spark, csv_path), out_dir).clean
+
+
+def dedupe_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean sales table with repeated export lines counted once, and ``n_lines``, how often each occurs."""
+    return clean.prepare_games(clean.merge_repeated_lines(read_game_rows(spark, data_dir)), carried=["n_lines"])
+
+
+DEDUPE_EXPORT_SQL = f"""WITH lines AS (SELECT min(row_id) AS row_id, {', '.join(EXPORT_COLUMNS)}, count(*) AS n_lines
+FROM game_rows GROUP BY {', '.join(EXPORT_COLUMNS)})
+{q.clean_rows(source='lines', carried=', n_lines')}"""
+
+
 def clean_games_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table with missing year and scores left NULL instead of zero."""
     return clean_rows(spark, data_dir, fill_scores=False)

@@ -37,8 +37,8 @@ def exact_avg(expr: str) -> str:
     return f"CAST(AVG(CAST({expr} AS DECIMAL(28,10))) AS DOUBLE)"
 
 
-def clean_rows(fill_scores: bool = True) -> str:
-    """SELECT producing the clean sales table from ``game_rows``."""
+def clean_rows(fill_scores: bool = True, source: str = "game_rows", carried: str = "") -> str:
+    """SELECT producing the clean sales table from the export lines in ``source``, with further columns ``carried``."""
     year, critic, user = num_int("Year_of_Release"), num_int("Critic_Score"), num_double("User_Score")
     if fill_scores:
         year, critic, user = f"COALESCE({year}, 0)", f"COALESCE({critic}, 0)", f"COALESCE({user}, 0.0)"
@@ -50,8 +50,8 @@ SELECT row_id, Name AS name, Platform AS platform,
        {num_double('JP_sales')} AS jp_sales, {num_double('Other_sales')} AS other_sales,
        CAST({critic} AS INTEGER) AS critic_score, CAST({user} AS DOUBLE) AS user_score,
        COALESCE(Rating, 'RP') AS rating,
-       CAST({total} AS DOUBLE) AS sum_sales
-FROM game_rows
+       CAST({total} AS DOUBLE) AS sum_sales{carried}
+FROM {source}
 WHERE Name IS NOT NULL AND Genre IS NOT NULL"""
 
 

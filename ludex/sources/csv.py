@@ -12,28 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ludex.sources.tables import EXPORT_COLUMNS
+from ludex.sources.tables import EXPORT_COLUMNS, ROW_ID
 
 EXPORT_SCHEMA = StructType([StructField(c, StringType(), True) for c in EXPORT_COLUMNS])
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed export CSV files as text; empty or blank fields become NULL.
+def read_export_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read a headed export CSV file, or all files below a folder, as text.
 
-    The header is checked against the eleven export columns first (a job that
-    reads only the header line) so a file with a missing column is rejected
-    instead of silently shifting values.
+    Empty or blank fields become NULL, and each line gets a ``row_id`` that is
+    unique over all files.  Every file must have exactly the eleven export
+    columns, in order.  The first header is checked at once; a file with another
+    one fails the job that reads it, so values never move between columns.
+
+    Fields may hold line breaks.  Where none do, ``multiline=False`` lets Spark
+    split large files.
     """
-    header = spark.read.option("header", True).csv(path).columns
-    missing = [c for c in EXPORT_COLUMNS if c not in header]
-    if missing:
-        raise ValueError(f"export header lacks column(s) {missing}")
-    df = (spark.read
-          .option("header", True)
-          .option("escape", '"')
-          .schema(StructType([StructField(c, StringType(), True) for c in header]))
-          .csv(path))
-    return df.select(*[F.when(~F.col(c).rlike(r"^\s*$"), F.col(c)).alias(c) for c in df.columns])
+    reader = (spark.read.option("header", True).option("escape", '"')
+              .option("multiLine", multiline).option("recursiveFileLookup", True))
+    header = reader.csv(path).columns
+    if header != list(EXPORT_COLUMNS):
+        raise ValueError(f"export header is {header}, not {list(EXPORT_COLUMNS)}")
+    lines = reader.option("enforceSchema", False).schema(EXPORT_SCHEMA).csv(path)
+    return lines.select(F.monotonically_increasing_id().alias(ROW_ID),
+                        *[F.when(~F.col(c).rlike(r"^\s*$"), F.col(c)).alias(c) for c in EXPORT_COLUMNS])
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,9 @@ import tempfile
 import pytest
 
 from ludex.operators import filters
+from ludex.plans.cleaning import clean_export_files
 from ludex.sources.csv import read_csv_inferred, read_export_csv
+from ludex.sources.tables import EXPORT_COLUMNS
 
 # A made-up export with a quoted comma, blanks, tbd, and missing values.
 EXPORT = """Name,Platform,Year_of_Release,Genre,NA_sales,EU_sales,JP_sales,Other_sales,Critic_Score,User_Score,Rating
@@ -27,7 +29,7 @@ def export_file():
 
 
 def test_read_export_as_text(spark, export_file):
-    df = read_export_csv(spark, export_file)
+    df = read_export_csv(spark, export_file).select(*EXPORT_COLUMNS)
     assert all(f.dataType.simpleString() == "string" for f in df.schema.fields)
     rows = df.collect()
     assert len(rows) == 4
@@ -44,6 +46,30 @@ def test_header_must_hold_every_column(spark):
         read_export_csv(spark, path)
 
 
+def test_export_folder_becomes_clean_table(spark):
+    folder = tempfile.mkdtemp(prefix="export-")
+    # Made-up second file with a line break and outer blanks inside a title.
+    more = EXPORT.splitlines()[0] + '\n" Delta\nTwo ",PC,2001,Puzzle,0.1,,0.2,x,,7.5,\n'
+    for name, text in (("a.csv", EXPORT), ("b.csv", more)):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = {r["name"]: r for r in clean_export_files(spark, folder, tempfile.mkdtemp(prefix="clean-") + "/out").collect()}
+    assert set(rows) == {"Alpha", "Beta, Part II", "Gamma", " Delta\nTwo "}
+    assert len({r["row_id"] for r in rows.values()}) == 4
+    delta = rows[" Delta\nTwo "]
+    assert (delta["sum_sales"], delta["year_of_release"], delta["user_score"], delta["rating"]) == (0.3, 2001, 7.5, "RP")
+
+
+def test_file_with_other_column_order_is_refused(spark):
+    folder = tempfile.mkdtemp(prefix="export-")
+    header = EXPORT.splitlines()[0].split(",")
+    for name, columns in (("a.csv", header), ("b.csv", [header[1], header[0], *header[2:]])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(",".join(columns) + "\n" + ",".join(["1"] * len(columns)) + "\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_export_csv(spark, folder).collect()
+
+
 def test_inferred_types_keep_tbd_as_text(spark, export_file):
     types = {f.name: f.dataType.simpleString() for f in read_csv_inferred(spark, export_file).schema.fields}
     assert types["User_Score"] == "string" and types["NA_sales"] == "double"

@@ -6,10 +6,10 @@ repeated rows and keys).
 
 import pytest
 
-from ludex.plans import analysis, cleaning, collection, reports
+from ludex.plans import analysis, cleaning, collection, games, reports
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark, sf_dir
 
-MODULES = (cleaning, analysis, collection, reports)
+MODULES = (cleaning, analysis, collection, games, reports)
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and callable(getattr(m, name[:-4].lower(), None))]
 
