@@ -113,19 +113,52 @@ def within_ratio(order: np.ndarray, distance: np.ndarray, ratio: float, most: in
     return [o[k] for o, k in zip(order, keep)]
 
 
-def with_lists(rows: DataFrame, centroids: Centroids, steps: int, place, choose) -> DataFrame:
-    """Adds ``lists``, the posting lists that ``choose`` takes for a vector put among the centroids by ``place``."""
-    shared = rows.sparkSession.sparkContext.broadcast(centroids)  # at most MOST_LISTS centroids
+@dataclass(frozen=True)
+class Reader:
+    """What it takes to choose the lists of a query: centroids, list sizes and a placed sample.
+
+    The k-th best score among the sample's vectors in the chosen lists is a
+    score that k results are sure to reach.  So no list has to return less.
+    """
+
+    centroids: Centroids
+    sizes: np.ndarray
+    sample_ids: np.ndarray
+    sample: np.ndarray
+    placed: np.ndarray  # whether a sample vector (row) is in a list (column)
+
+    def choose(self, ids: np.ndarray, queries: np.ndarray, ratio: float, steps: int, k: int, need: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The lists to read for each query, and the least score worth returning."""
+        near = self.centroids.nearest(self.centroids.asking(queries), steps)
+        lists, least = within_ratio(*near, ratio, None, self.sizes, need), np.full(len(ids), -np.inf)
+        for i, (own, query, read) in enumerate(zip(ids, queries, lists)):
+            scores = self.sample[self.placed[:, read].any(axis=1) & (self.sample_ids != own)] @ query
+            if len(scores) >= k:
+                least[i] = np.partition(scores, len(scores) - k)[len(scores) - k]
+        return lists, least
+
+
+def place(centroids: Centroids, vectors: np.ndarray, steps: int, ratio: float, most: int) -> list[np.ndarray]:
+    """The lists that hold each vector."""
+    return [own for start in range(0, len(vectors), VECTORS_AT_ONCE)
+            for own in within_ratio(*centroids.nearest(centroids.lifted(vectors[start:start + VECTORS_AT_ONCE]), steps), ratio, most)]
+
+
+def with_columns(rows: DataFrame, columns: str, work) -> DataFrame:
+    """Adds the columns that ``work`` gives for arrays of ids and vectors."""
+    names = ["id", "vector", *(c.split()[0] for c in columns.split(", "))]
 
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, VECTORS_AT_ONCE):
                 part = batch.slice(start, VECTORS_AT_ONCE)
-                own = shared.value
-                lists = choose(*own.nearest(place(own, matrix(part.column(1))), steps))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([x.tolist() for x in lists], pa.list_(pa.int32()))], ["id", "vector", "lists"])
+                yield pa.RecordBatch.from_arrays([*part.columns, *work(part.column(0).to_numpy(), matrix(part.column(1)))], names)
+
+    return rows.select("id", "vector").mapInArrow(run, f"id long, vector array<double>, {columns}")
+
 
-    return rows.select("id", "vector").mapInArrow(run, "id long, vector array<double>, lists array<int>")
+def list_column(lists: list[np.ndarray]) -> pa.Array:
+    return pa.array([x.tolist() for x in lists], pa.list_(pa.int32()))
 
 
 def inner_products(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -136,16 +169,17 @@ def inner_products(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return total
 
 
-def search_block(query_ids, queries, ids, vectors, k: int):
-    """The k best vectors of a block for each query; ``ids`` must rise."""
+def search_block(query_ids, queries, ids, vectors, least, k: int):
+    """The k best vectors of a block for each query that reach its ``least`` score; ``ids`` must rise."""
     out: tuple[list, list, list] = ([], [], [])
     for start in range(0, len(queries) if len(ids) else 0, VECTORS_AT_ONCE):
         rough = queries[start:start + VECTORS_AT_ONCE] @ vectors.T
-        for own, query, scores in zip(query_ids[start:], queries[start:], rough):
+        for own, query, wanted, scores in zip(query_ids[start:], queries[start:], least[start:], rough):
             scores[ids == own] = -np.inf
             margin = 1e-9 * (1 + np.abs(query).sum() * np.abs(vectors).max())
-            least = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else -np.inf
-            places = np.flatnonzero((scores >= least - margin) & (scores > -np.inf))
+            if len(scores) > k:
+                wanted = max(wanted, np.partition(scores, len(scores) - k)[len(scores) - k])
+            places = np.flatnonzero((scores >= wanted - margin) & (scores > -np.inf))
             exact = inner_products(query, vectors[places])
             best = best_of(exact, k)
             for column, values in zip(out, (np.full(len(best), own), ids[places[best]], exact[best])):
@@ -160,7 +194,7 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, ratio: floa
     ``is_query`` is a condition on the column ``id``.  A vector is put into up
     to ``most_copies`` lists within ``copy_ratio`` of its closest centroid; a
     query reads the lists within ``ratio``, and more while these hold too few
-    vectors.  Rows with the query's own id are no candidates.  Equal scores
+    vectors; a list returns only what can be among the k best (see ``Reader``).  Rows with the query's own id are no candidates.  Equal scores
     rank by smaller id.  For vectors that take no part see ``usable_vectors``.
     """
     spark = table.sparkSession
@@ -168,21 +202,34 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, ratio: floa
     rows = usable_vectors(table, id_col, vector_col, zero=False)
     found = rows.agg(F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("norm")).first()
     share = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_000)) < 1_000_000 * SAMPLE // max(found.n, 1)
-    sample = rows.where(share).select("vector").limit(2 * SAMPLE).toArrow()  # bounded by SAMPLE
+    sample = rows.where(share).limit(2 * SAMPLE).toArrow()  # bounded by SAMPLE
     lists = min(MOST_LISTS, max(1, found.n // VECTORS_PER_LIST))
     points = matrix(sample.column("vector"))
     if not len(points):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     centroids = find_centroids(points, lists, float(found.norm) ** 0.5)
 
-    with_lists(rows, centroids, steps, Centroids.lifted, lambda o, d: within_ratio(o, d, copy_ratio, most_copies)).write.parquet(f"{folder}/vectors")
+    shared = spark.sparkContext.broadcast(centroids)  # at most MOST_LISTS centroids
+    with_columns(rows, "lists array<int>", lambda _, vectors: [list_column(place(shared.value, vectors, steps, copy_ratio, most_copies))]
+                 ).write.parquet(f"{folder}/vectors")
     postings = spark.read.parquet(f"{folder}/vectors").select("id", "vector", F.explode("lists").alias("list"))
     sizes = np.zeros(len(centroids.points), np.int64)
     for r in postings.groupBy("list").count().collect():  # at most MOST_LISTS rows
         sizes[r.list] = r["count"]
-    need = most_copies * (k + 1)
-    with_lists(rows.where(is_query), centroids, steps, Centroids.asking, lambda o, d: within_ratio(o, d, ratio, None, sizes, need)).write.parquet(f"{folder}/queries")
-    asked = spark.read.parquet(f"{folder}/queries").select("id", "vector", F.explode("lists").alias("list"))
+
+    sample_ids, first = np.unique(sample.column("id").to_numpy(), return_index=True)  # a repeated row must count once
+    points = points[first]
+    placed = np.zeros((len(points), len(sizes)), bool)
+    for row, own in zip(placed, place(centroids, points, steps, copy_ratio, most_copies)):
+        row[own] = True
+    reader = spark.sparkContext.broadcast(Reader(centroids, sizes, sample_ids, points, placed))  # bounded by SAMPLE
+
+    def choose(ids, queries):
+        lists, least = reader.value.choose(ids, queries, ratio, steps, k, most_copies * (k + 1))
+        return [list_column(lists), pa.array(least)]
+
+    with_columns(rows.where(is_query), "lists array<int>, least double", choose).write.parquet(f"{folder}/queries")
+    asked = spark.read.parquet(f"{folder}/queries").select("id", "vector", "least", F.explode("lists").alias("list"))
 
     blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     cut = blocks(asked, "query_blocks").join(blocks(postings, "candidate_blocks"), "list")

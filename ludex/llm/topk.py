@@ -90,5 +90,5 @@ def top_scores(table: DataFrame, is_query: Column, k: int = 10, scale: float = 1
         [(0, math.ceil(counts.queries / QUERIES_PER_BLOCK) or 1, math.ceil(counts.rows / CANDIDATES_PER_BLOCK) or 1)],
         "list int, query_blocks int, candidate_blocks int")
     rows = rows.withColumn("list", F.lit(0))
-    found = met_in_blocks(rows.where(is_query), rows, sizes, lambda *a: search_lists(*a, k), "query_id long, vec_id long, score long")
+    found = met_in_blocks(rows.where(is_query), rows, sizes, lambda *a: search_lists(*a[:4], k), "query_id long, vec_id long, score long")
     return ranked(found, k)

@@ -36,19 +36,22 @@ def met_in_blocks(queries: DataFrame, candidates: DataFrame, sizes: DataFrame, s
 
     Both tables have ``list``, ``id`` and ``vector``; ``sizes`` gives, for each
     list, the ``query_blocks`` and ``candidate_blocks`` to cut it into.  So no
-    list has to fit into one task, whatever its size.
+    list has to fit into one task, whatever its size.  ``search`` also gets the
+    queries' column ``least``, the lowest score they want (without it: any).
     """
     def dealt(table, own, other, is_query):
         return (table.join(sizes, "list")
                 .withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), (F.col(f"{other}s") - 1).cast("int"))))
-                .select("list", "query_block", "candidate_block", F.lit(is_query).alias("is_query"), "id", "vector"))
+                .select("list", "query_block", "candidate_block", F.lit(is_query).alias("is_query"), "id", "vector",
+                        (F.col("least") if "least" in table.columns else F.lit(float("-inf"))).alias("least")))
 
     def run(group: pa.Table) -> pa.Table:
         asks = group.column("is_query").to_numpy().astype(bool)
         ids, vectors = group.column("id").to_numpy(), matrix(group.column("vector"))
         order = np.argsort(ids[~asks], kind="stable")
-        found = search(ids[asks], vectors[asks], ids[~asks][order], vectors[~asks][order])
+        least = group.column("least").to_numpy()[asks]
+        found = search(ids[asks], vectors[asks], ids[~asks][order], vectors[~asks][order], least)
         return pa.table({"query_id": found[0], "vec_id": found[1], "score": found[2]})
 
     both = dealt(queries, "query_block", "candidate_block", True).unionByName(dealt(candidates, "candidate_block", "query_block", False))
