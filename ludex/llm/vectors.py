@@ -36,11 +36,12 @@ def met_in_blocks(queries: DataFrame, candidates: DataFrame, sizes: DataFrame, s
 
     Both tables have ``list``, ``id`` and ``vector``; ``sizes`` gives, for each
     list, the ``query_blocks`` and ``candidate_blocks`` to cut it into.  So no
-    list has to fit into one task, whatever its size.  ``search`` also gets the
+    list has to fit into one task, whatever its size; ``sizes`` itself is
+    broadcast and must be small.  ``search`` also gets the
     queries' column ``least``, the lowest score they want (without it: any).
     """
     def dealt(table, own, other, is_query):
-        return (table.join(sizes, "list")
+        return (table.join(F.broadcast(sizes), "list")
                 .withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), (F.col(f"{other}s") - 1).cast("int"))))
                 .select("list", "query_block", "candidate_block", F.lit(is_query).alias("is_query"), "id", "vector",
