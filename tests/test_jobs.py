@@ -29,7 +29,7 @@ def test_clean_games_writes_table_and_audits(spark):
 def test_quarantines_are_written(spark):
     data = sf_dir("odd")
     issues = cleaning.raw_row_issues(spark, data)
-    assert os.path.basename(_job_folder(issues) + "/quarantine") and issues.count() > 0
+    assert os.path.isdir(os.path.join(_job_folder(issues), "quarantine")) and issues.count() > 0
     invalid = collection.invalid_doc_changes(spark, data)
     assert {r["reason"] for r in invalid.collect()} <= {
         "unknown_op", "missing_filter", "bad_filter", "missing_changes", "bad_changes", "bad_docs"}
