@@ -2,9 +2,12 @@
 
 Vectors are clustered around centroids found on a bounded sample.  Each list
 holds the vectors near one centroid; a vector near the boundary is put into all
-lists whose centroids are about as close as the closest.  A query walks a small
-graph of centroids to find the closest ones, and reads the lists whose distance
-is within a ratio of the best.  Long lists are cut into blocks, so that a vector
+lists whose centroids are about as close as the closest; a walk through a small
+graph of centroids finds these.  A query is compared with all centroids, and
+reads the lists whose distance is within a ratio of the best.  How wide that
+ratio must be depends on the data and on the number of lists, so it is measured
+in each run: some queries are answered exactly, and the ratio is set to what
+finds their true neighbours.  Long lists are cut into blocks, so that a vector
 with very many copies does not weigh on one task.
 """
 
@@ -14,7 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.llm.vectors import best_of, matrix, met_in_blocks, ranked, usable_vectors
@@ -25,6 +29,7 @@ VECTORS_PER_LIST = 1024
 MOST_LISTS = 2048
 VECTORS_AT_ONCE = 1024
 BLOCK = 4096
+CHECKED = 300  # queries that are answered exactly to set the ratio
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,13 @@ class Centroids:
         """Queries as directions among the lifted vectors."""
         return np.column_stack((queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros(len(queries))))
 
+    def all_by_distance(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All centroids for each query, closest first, and their squared distances."""
+        asking = self.asking(queries)
+        distance = np.maximum((asking ** 2).sum(axis=1)[:, None] + (self.points ** 2).sum(axis=1) - 2 * asking @ self.points.T, 0)
+        order = np.argsort(distance, axis=1, kind="stable")
+        return order, np.take_along_axis(distance, order, axis=1)
+
     def nearest(self, vectors: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
         """Centroids met while walking the graph, closest first, and their squared distances.
 
@@ -101,8 +113,7 @@ def within_ratio(order: np.ndarray, distance: np.ndarray, ratio: float, most: in
                  sizes: np.ndarray | None = None, need: int = 0) -> list[np.ndarray]:
     """For each row, the lists at most ``ratio`` times as far as the closest.
 
-    With ``sizes``, further lists follow until ``need`` vectors are reached;
-    where the walk met too few, all lists are taken.
+    With ``sizes``, further lists follow until ``need`` vectors are reached.
     """
     keep = distance <= ratio ** 2 * np.maximum(distance[:, :1], 1e-12)
     if most:
@@ -127,9 +138,9 @@ class Reader:
     sample: np.ndarray
     placed: np.ndarray  # whether a sample vector (row) is in a list (column)
 
-    def choose(self, ids: np.ndarray, queries: np.ndarray, ratio: float, steps: int, k: int, need: int) -> tuple[list[np.ndarray], np.ndarray]:
+    def choose(self, ids: np.ndarray, queries: np.ndarray, ratio: float, k: int, need: int) -> tuple[list[np.ndarray], np.ndarray]:
         """The lists to read for each query, and the least score worth returning."""
-        near = self.centroids.nearest(self.centroids.asking(queries), steps)
+        near = self.centroids.all_by_distance(queries)
         lists, least = within_ratio(*near, ratio, None, self.sizes, need), np.full(len(ids), -np.inf)
         for i, (own, query, read) in enumerate(zip(ids, queries, lists)):
             scores = self.sample[self.placed[:, read].any(axis=1) & (self.sample_ids != own)] @ query
@@ -187,20 +198,57 @@ def search_block(query_ids, queries, ids, vectors, least, k: int):
     return [np.concatenate([np.empty(0, kind), *c]).astype(kind) for c, kind in zip(out, (np.int64, np.int64, np.float64))]
 
 
+def needed_ratio(placed: DataFrame, reader: Broadcast, asked: pa.Table, k: int, recall: float) -> float:
+    """The ratio at which the lists read hold the share ``recall`` of the true k best vectors.
+
+    ``placed`` has all vectors with their ``lists``.  The queries ``asked`` are
+    compared with every one of them.
+    """
+    ids, first = np.unique(asked.column("id").to_numpy(), return_index=True)
+    queries, first = np.unique(matrix(asked.column("vector"))[first], axis=0, return_index=True)  # copies of a query tell nothing new
+    ids = ids[first]
+    if not len(ids):
+        return 1.0
+    _, least = reader.value.choose(ids, queries, np.inf, k, 0)
+    order, distance = reader.value.centroids.all_by_distance(queries)
+    ratios = np.empty_like(distance)
+    np.put_along_axis(ratios, order, np.sqrt(distance / np.maximum(distance[:, :1], 1e-12)), axis=1)
+    shared = placed.sparkSession.sparkContext.broadcast((ids, queries, least, ratios))  # CHECKED queries, about
+
+    def compare(batches):
+        ids, queries, least, ratios = shared.value
+        for batch in batches:
+            order = np.argsort(batch.column(0).to_numpy(), kind="stable")
+            own, lists = batch.column(0).to_numpy()[order], batch.column(2).take(pa.array(order)).to_pylist()
+            asking, found, scores = search_block(ids, queries, own, matrix(batch.column(1))[order], least, k)
+            at, row = np.searchsorted(own, found), {q: i for i, q in enumerate(ids.tolist())}
+            needed = [float(ratios[row[q], lists[i]].min()) for q, i in zip(asking.tolist(), at.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(asking), pa.array(found), pa.array(scores), pa.array(needed, pa.float64())],
+                                             ["query_id", "vec_id", "score", "needed"])
+
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    true = (placed.select("id", "vector", "lists").mapInArrow(compare, "query_id long, vec_id long, score double, needed double")
+            .dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
+    needed = np.array([r.needed for r in true.select("needed").collect()])  # k for each query
+    return float(np.quantile(needed, recall, method="higher")) * (1 + 1e-9) if len(needed) else 1.0
+
+
 def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, ratio: float = 1.08, copy_ratio: float = 1.02, most_copies: int = 3,
-                    steps: int = 24, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+                    steps: int = 24, recall: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Each query's k vectors of largest inner product among the lists it reads: query_id, rank, vec_id, score.
 
     ``is_query`` is a condition on the column ``id``.  A vector is put into up
     to ``most_copies`` lists within ``copy_ratio`` of its closest centroid; a
-    query reads the lists within ``ratio``, and more while these hold too few
-    vectors; a list returns only what can be among the k best (see ``Reader``).  Rows with the query's own id are no candidates.  Equal scores
+    query reads the lists within ``ratio``, or within the wider one that finds the
+    share ``recall`` of the true neighbours of a sample of queries, and more
+    while these hold too few vectors; a list returns only what can be among the k best (see ``Reader``).  Rows with the query's own id are no candidates.  Equal scores
     rank by smaller id.  For vectors that take no part see ``usable_vectors``.
     """
     spark = table.sparkSession
     folder = job_dir(spark, "posting-lists")
     rows = usable_vectors(table, id_col, vector_col, zero=False)
-    found = rows.agg(F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("norm")).first()
+    found = rows.agg(F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("norm"),
+                     F.count_if(is_query).alias("queries")).first()
     share = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_000)) < 1_000_000 * SAMPLE // max(found.n, 1)
     sample = rows.where(share).limit(2 * SAMPLE).toArrow()  # bounded by SAMPLE
     lists = min(MOST_LISTS, max(1, found.n // VECTORS_PER_LIST))
@@ -224,8 +272,12 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, ratio: floa
         row[own] = True
     reader = spark.sparkContext.broadcast(Reader(centroids, sizes, sample_ids, points, placed))  # bounded by SAMPLE
 
+    checked = F.pmod(F.xxhash64(F.lit("checked"), "id"), F.lit(1_000_000)) < 1_000_000 * CHECKED // max(found.queries, 1)
+    asked = rows.where(is_query).where(checked).limit(2 * CHECKED).toArrow()  # bounded by CHECKED
+    ratio = max(ratio, needed_ratio(spark.read.parquet(f"{folder}/vectors"), reader, asked, k, recall))
+
     def choose(ids, queries):
-        lists, least = reader.value.choose(ids, queries, ratio, steps, k, most_copies * (k + 1))
+        lists, least = reader.value.choose(ids, queries, ratio, k, most_copies * (k + 1))
         return [list_column(lists), pa.array(least)]
 
     with_columns(rows.where(is_query), "lists array<int>, least double", choose).write.parquet(f"{folder}/queries")

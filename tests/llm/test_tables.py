@@ -58,3 +58,18 @@ def test_nearest_vectors_recall(spark, monkeypatch):
         hits.append(len(found[q] & set(np.argsort(-scores)[:10].tolist())) / 10)
     assert np.mean(hits) >= 0.9
     assert ann.nearest_vectors(vectors(spark, [None]), F.lit(True)).count() == 0
+
+
+def test_nearest_vectors_recall_with_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(ann, "VECTORS_PER_LIST", 16)
+    x = np.random.default_rng(7).normal(size=(6400, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]  # no structure that lists could follow
+    found = defaultdict(set)
+    for r in ann.nearest_vectors(vectors(spark, x.tolist()), F.col("id") % 20 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = []
+    for q in range(0, 6400, 20):
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        hits.append(len(found[q] & set(np.argsort(-scores)[:20].tolist())) / 20)
+    assert np.mean(hits) >= 0.9
