@@ -133,16 +133,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
 
     About ``texts_per_label`` texts of each label are used, which bounds the
     work.  An entry must occur in 2 % of the toxic ones, and in 3 at least.
-    Texts that begin alike count once, for the rare words of a text with many
-    copies would look toxic or clean.
+    Equal texts with the same label count once, for the rare words of a text
+    with many copies would look toxic or clean.
     Harmless words that begin with an entry become exceptions, beside the
     phrases given.  Without toxic or clean examples the lexicon is empty.
     """
     rows = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label")).dropDuplicates([id_col])
     picked = sample_per_label(rows, "label", id_col, texts_per_label)
     sample = (docs.join(F.broadcast(picked), id_col).where(F.col(text_col).isNotNull())  # bounded by texts_per_label
-              .select("label", F.col(text_col).cast("string").alias("text"), F.xxhash64(F.substring(text_col, 1, 100)).alias("beginning"))
-              .groupBy("beginning").agg(F.min(F.struct("label", "text")).alias("first")).select("first.*"))
+              .select("label", F.col(text_col).cast("string").alias("text")).groupBy("label", F.xxhash64("text")).agg(F.min("text").alias("text"))
+              .select("label", "text"))
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:

@@ -112,6 +112,14 @@ def test_toxicity_folds_and_spares_exceptions(spark, docs, no_docs):
     assert toxicity.score_toxicity(docs, learned).count() == len(TEXTS)
 
 
+def test_toxicity_learns_below_a_shared_header(spark):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    header = "All pages of this site begin with the same long line. " * 3
+    texts = spark.createDataFrame([(i, f"{header} Text {i} of " + ("a rotten scoundrel" if i % 2 else "a kind neighbour")) for i in range(40)], "doc_id long, text string")
+    learned = toxicity.train_toxicity(texts, labels)
+    assert {r.predicted == r.doc_id % 2 for r in toxicity.score_toxicity(texts, learned).collect()} == {True}
+
+
 def test_licence_forms(spark):
     text = "Copyright (c) 2001 A. Person\n\nReleased under the\nMIT licence!"
     docs = spark.createDataFrame([(0, "released  under the MIT-License"), (1, text.replace("the\n", "the ")), (2, "My page. Released under the MIT License. Bye"), (3, None), (4, "")], "doc_id long, text string")
