@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,7 @@ LOOKALIKES = {
 FOLDED = {c: " " for c in range(0x3100) if unicodedata.category(chr(c))[0] in "PSZC"} | {ord(a): b for a, b in LOOKALIKES.items()}
 
 SHORTEST, LONGEST = 3, 12  # characters of a learned word start
+FEWEST = 3  # toxic texts with a learned word start
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,17 @@ def word_starts(text: str | None) -> set[str]:
     return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)} | {f"{w} " for w in words}
 
 
+def beyond_chance(x: Column, y: Column, toxic: int, clean: int, terms: int) -> Column:
+    """Whether the log odds of a term in x toxic and y clean texts are above 0 at their lower confidence bound.
+
+    The bound is that of the likelihood ratio.  It is so strict that among
+    ``terms`` harmless ones hardly any passes by chance.
+    """
+    part = lambda n, share: F.when(n > 0, n * F.log(n / ((x + y) * share))).otherwise(0.0)
+    ratio = part(x, toxic / (toxic + clean)) + part(y, clean / (toxic + clean))
+    return (x * clean > y * toxic) & (ratio > float(np.log(max(terms, 1))))
+
+
 def choose_entries(rows: list, toxic: int, clean: int, least_weight: float) -> dict[str, float]:
     """Word starts that mark toxic texts best, with their log odds.
 
@@ -132,7 +144,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     """Learn the lexicon and its fit from the texts whose ids ``labels`` marks 0 or 1.
 
     About ``texts_per_label`` texts of each label are used, which bounds the
-    work.  An entry must occur in 2 % of the toxic ones, and in 3 at least.
+    work.  An entry must occur in 3 toxic ones at least, and mark them beyond
+    chance, so that rare words count as soon as there is evidence for them.
     Equal texts with the same label count once, for the rare words of a text
     with many copies would look toxic or clean.
     Harmless words that begin with an entry become exceptions, beside the
@@ -160,10 +173,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
 
     terms = (sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term")
              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    terms = terms.where((F.col("toxic") >= max(3, toxic // 50)) | F.col("term").endswith(" ")).persist()
+    terms = terms.where((F.col("toxic") >= FEWEST) | F.col("term").endswith(" ")).persist()
+    tested = terms.where(~F.col("term").endswith(" ")).count()
     whole = F.col("term").endswith(" ")
     marking = (F.col("toxic") + 0.5) * (clean + 1) / ((F.col("clean") + 0.5) * (toxic + 1)) >= float(np.exp(least_weight))
-    likely = terms.where(~whole & marking).orderBy(F.desc("toxic"), "term").limit(8 * most_entries).collect()
+    likely = terms.where(~whole & marking & beyond_chance(F.col("toxic"), F.col("clean"), toxic, clean, tested)).orderBy(F.desc("toxic"), "term").limit(8 * most_entries).collect()
     entries = choose_entries(likely, toxic, clean, least_weight)
     entries = dict(sorted(entries.items(), key=lambda e: -e[1])[:most_entries])
     starts = docs.sparkSession.createDataFrame([(e,) for e in entries], "entry string")

@@ -120,6 +120,15 @@ def test_toxicity_learns_below_a_shared_header(spark):
     assert {r.predicted == r.doc_id % 2 for r in toxicity.score_toxicity(texts, learned).collect()} == {True}
 
 
+def test_toxicity_learns_rare_words(spark):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4000)], "doc_id long, toxic int")
+    word = lambda i: "a kind neighbour" if i % 2 == 0 else "a scoundrel" if i % 200 == 1 else "a rotten fellow"
+    texts = spark.createDataFrame([(i, f"text {i} of {word(i)}") for i in range(4000)], "doc_id long, text string")
+    learned = toxicity.train_toxicity(texts, labels)  # one toxic text in a hundred has the rare word
+    asked = spark.createDataFrame([(0, "what a scoundrel"), (1, "what a neighbour")], "doc_id long, text string")
+    assert {r.doc_id: r.predicted for r in toxicity.score_toxicity(asked, learned).collect()} == {0: 1, 1: 0}
+
+
 def test_licence_forms(spark):
     text = "Copyright (c) 2001 A. Person\n\nReleased under the\nMIT licence!"
     docs = spark.createDataFrame([(0, "released  under the MIT-License"), (1, text.replace("the\n", "the ")), (2, "My page. Released under the MIT License. Bye"), (3, None), (4, "")], "doc_id long, text string")
