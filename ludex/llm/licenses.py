@@ -9,6 +9,7 @@ texts.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,23 @@ BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{N}]+")
 SPELLINGS = (
     ("licence", "license"), ("sublicence", "sublicense"), ("organisation", "organization"), ("authoris", "authoriz"),
     ("merchantibility", "merchantability"), ("noninfringement", "non infringement"), ("copyright owner", "copyright holder"),
-    ("v2", "version 2"), ("v3", "version 3"),
+    ("v2", "version 2"), ("v3", "version 3"), ("https", "http"),
 )
 
-# Public licence texts and the notices that stand for a licence: identifier, text.
+# Full standard texts, each in a file named by its identifier, with its title as the first paragraph.
+FULL_TEXTS = Path(__file__).parent / "license_texts"
+# Other titles in use, beside none at all.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("The BSD 2-Clause License", "Simplified BSD License"),
+    "BSD-3-Clause": ("The BSD 3-Clause License", "New BSD License", "Modified BSD License"),
+}
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"  # advice on using the licence follows, which many copies leave out
+ADDRESS = regex.compile(r"51 Franklin Street, Fifth Floor, Boston, MA\s+02110-1301")
+OLD_ADDRESS = "59 Temple Place, Suite 330, Boston, MA 02111-1307"
+
+# Short licence texts and the notices that stand for a licence: identifier, text.
 KNOWN_TEXTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
@@ -40,7 +54,7 @@ KNOWN_TEXTS = (
      "permissions and limitations under the License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "MIT License Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
      "associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
      "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
      "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this "
@@ -98,9 +112,26 @@ def with_digests(texts: DataFrame, keep, text_col: str = "text") -> DataFrame:
     return map_texts(texts, keep, fields, lambda: compute, text_col)
 
 
+def usual_forms(license_id: str, title: str, body: str) -> set[str]:
+    """A licence text as it is copied: under each of its titles or none, with or without what is not part of the terms."""
+    bodies = {body}
+    if END_OF_TERMS in body:
+        terms = body[:body.index(END_OF_TERMS)]
+        bodies |= {terms, terms + END_OF_TERMS}
+    if license_id.startswith("BSD"):
+        bodies |= {regex.sub(r"(?m)^\d\. ", "* ", body)}
+        bodies |= {f"All rights reserved.\n{b}" for b in bodies}
+    bodies |= {ADDRESS.sub(OLD_ADDRESS, b) for b in bodies}
+    return {f"{t}\n\n{b}" for t in ("", title, *TITLES.get(license_id, ())) for b in bodies}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: ``license_id`` and ``text``."""
-    return spark.createDataFrame(list(KNOWN_TEXTS), "license_id string, text string")
+    texts = {(name, form) for name, text in KNOWN_TEXTS for form in (usual_forms(name, "", text) if text.startswith("Permission") else [text])}
+    for file in FULL_TEXTS.glob("*.txt"):
+        title, body = file.read_text(encoding="utf-8").strip().split("\n\n", 1)
+        texts |= {(file.stem, form) for form in usual_forms(file.stem, title, body)}
+    return spark.createDataFrame(sorted(texts), "license_id string, text string")
 
 
 def license_notices(docs: DataFrame, catalogue: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

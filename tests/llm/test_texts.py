@@ -136,6 +136,16 @@ def test_licence_forms(spark):
     assert found == {0: ("MIT", ["MIT"]), 1: ("MIT", ["MIT"]), 2: (None, ["MIT"]), 3: (None, []), 4: (None, [])}
 
 
+def test_full_licence_texts(spark):
+    texts = {f.stem: f.read_text(encoding="utf-8").strip() for f in licenses.FULL_TEXTS.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= texts.keys()
+    texts |= {name: f"{name} License\n\nCopyright (c) 2001 A. Person\n\n" + next(t for i, t in licenses.KNOWN_TEXTS if i == name and t.startswith("Permission")) for name in ("ISC", "MIT")}
+    rows = [(name, form) for name, text in texts.items() for form in (text.replace("\n", "\r\n  "), text.split("\n\n", 1)[1])]
+    docs = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(rows)], "doc_id long, name string, text string")
+    found = {r.doc_id: r.license_id for r in licenses.license_notices(docs, licenses.known_licenses(spark)).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs, no_docs, monkeypatch):
     rng = np.random.default_rng(2)
     prints = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
