@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import ann, bpe, language, licenses, ngram_lm, packing, sharding, simhash, topk, toxicity
+from ludex.llm import ann, bpe, infilling, language, lexical, licenses, ngram_lm, packing, sharding, simhash, topk, toxicity
 from ludex.sources.tables import read_table
 
 
@@ -86,3 +86,15 @@ def top_embedding_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the twenty nearest embeddings of every twentieth one."""
     return ann.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def documents_for_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find where the benchmark has leaked."""
+    return lexical.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for infilling, with digests of the result and of the text restored from it."""
+    restored = infilling.restore_texts(infilling.fill_in_middle(read_table(spark, data_dir, "documents")))
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                           F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"))
