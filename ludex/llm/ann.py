@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.llm.vectors import best_of, matrix, met_in_blocks, ranked, usable_vectors
+from ludex.llm.vectors import asked_once, best_of, matrix, met_in_blocks, ranked, usable_vectors
 from ludex.session import job_dir
 
 SAMPLE = 16_384
@@ -242,7 +242,8 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, ratio: floa
     query reads the lists within ``ratio``, or within the wider one that finds the
     share ``recall`` of the true neighbours of a sample of queries, and more
     while these hold too few vectors; a list returns only what can be among the k best (see ``Reader``).  Rows with the query's own id are no candidates.  Equal scores
-    rank by smaller id.  For vectors that take no part see ``usable_vectors``.
+    rank by smaller id.  A query id that occurs on several rows is searched once
+    (see ``asked_once``); repeated candidates are ranked each.  For vectors that take no part see ``usable_vectors``.
     """
     spark = table.sparkSession
     folder = job_dir(spark, "posting-lists")
@@ -280,10 +281,12 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, ratio: floa
         lists, least = reader.value.choose(ids, queries, ratio, k, most_copies * (k + 1))
         return [list_column(lists), pa.array(least)]
 
-    with_columns(rows.where(is_query), "lists array<int>, least double", choose).write.parquet(f"{folder}/queries")
+    with_columns(asked_once(rows, is_query), "lists array<int>, least double", choose).write.parquet(f"{folder}/queries")
     asked = spark.read.parquet(f"{folder}/queries").select("id", "vector", "least", F.explode("lists").alias("list"))
 
     blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     cut = blocks(asked, "query_blocks").join(blocks(postings, "candidate_blocks"), "list")
-    hits = met_in_blocks(asked, postings, cut, lambda *a: search_block(*a, k), "query_id long, vec_id long, score double")
-    return ranked(hits.distinct(), k)
+    hits = met_in_blocks(asked, postings, cut, lambda *a: search_block(*a, k), "double")
+    # A vector may be found in several lists; repeated rows lie in the same lists, so any one of these has them all.
+    rows = hits.groupBy("query_id", "vec_id", "score", "list").count().groupBy("query_id", "vec_id", "score").agg(F.max("count").alias("n"))
+    return ranked(rows.withColumn("n", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))), k)

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.vectors import best_of, met_in_blocks, ranked, usable_vectors
+from ludex.llm.vectors import asked_once, best_of, met_in_blocks, ranked, usable_vectors
 
 CANDIDATES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 1024
@@ -82,7 +82,8 @@ def top_scores(table: DataFrame, is_query: Column, k: int = 10, scale: float = 1
     Components count as ``floor(scale * x)``.  ``is_query`` is a condition on
     the column ``id``.  Rows with the query's own id are no candidates.  Equal
     scores rank by smaller id, and a query with fewer than k candidates gets
-    them all.  For vectors that take no part see ``usable_vectors``.
+    them all.  A query id that occurs on several rows is searched once (see
+    ``asked_once``); repeated candidates are ranked each.  For vectors that take no part see ``usable_vectors``.
     """
     rows = usable_vectors(table, id_col, vector_col).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
     counts = rows.agg(F.count("*").alias("rows"), F.count_if(is_query).alias("queries")).first()
@@ -90,5 +91,5 @@ def top_scores(table: DataFrame, is_query: Column, k: int = 10, scale: float = 1
         [(0, math.ceil(counts.queries / QUERIES_PER_BLOCK) or 1, math.ceil(counts.rows / CANDIDATES_PER_BLOCK) or 1)],
         "list int, query_blocks int, candidate_blocks int")
     rows = rows.withColumn("list", F.lit(0))
-    found = met_in_blocks(rows.where(is_query), rows, sizes, lambda *a: search_lists(*a[:4], k), "query_id long, vec_id long, score long")
+    found = met_in_blocks(asked_once(rows, is_query).withColumn("list", F.lit(0)), rows, sizes, lambda *a: search_lists(*a[:4], k), "long")
     return ranked(found, k)

@@ -23,6 +23,11 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str, zero: bool =
     return rows.where(F.size("vector") == (usual.n if usual else 0))
 
 
+def asked_once(rows: DataFrame, is_query) -> DataFrame:
+    """The rows that are queries, each id once; of several vectors under one id the smallest is asked."""
+    return rows.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
+
+
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """A list column of equal lengths as a matrix."""
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
@@ -31,9 +36,11 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.reshape(rows, -1) if rows else np.empty((0, 0))
 
 
-def met_in_blocks(queries: DataFrame, candidates: DataFrame, sizes: DataFrame, search, schema: str) -> DataFrame:
+def met_in_blocks(queries: DataFrame, candidates: DataFrame, sizes: DataFrame, search, score: str) -> DataFrame:
     """Run ``search`` on every block of queries with every block of candidates of the same list.
 
+    Returns query_id, vec_id, score (of the type named by ``score``) and the list.
+
     Both tables have ``list``, ``id`` and ``vector``; ``sizes`` gives, for each
     list, the ``query_blocks`` and ``candidate_blocks`` to cut it into.  So no
     list has to fit into one task, whatever its size; ``sizes`` itself is
@@ -53,10 +60,10 @@ def met_in_blocks(queries: DataFrame, candidates: DataFrame, sizes: DataFrame, s
         order = np.argsort(ids[~asks], kind="stable")
         least = group.column("least").to_numpy()[asks]
         found = search(ids[asks], vectors[asks], ids[~asks][order], vectors[~asks][order], least)
-        return pa.table({"query_id": found[0], "vec_id": found[1], "score": found[2]})
+        return pa.table({"query_id": found[0], "vec_id": found[1], "score": found[2], "list": np.full(len(found[0]), group.column("list")[0].as_py(), np.int32)})
 
     both = dealt(queries, "query_block", "candidate_block", True).unionByName(dealt(candidates, "candidate_block", "query_block", False))
-    return both.groupBy("list", "query_block", "candidate_block").applyInArrow(run, schema)
+    return both.groupBy("list", "query_block", "candidate_block").applyInArrow(run, f"query_id long, vec_id long, score {score}, list int")
 
 
 def best_of(scores: np.ndarray, k: int) -> np.ndarray:

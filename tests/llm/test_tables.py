@@ -73,3 +73,16 @@ def test_nearest_vectors_recall_with_hundreds_of_lists(spark, monkeypatch):
         scores[q] = -np.inf
         hits.append(len(found[q] & set(np.argsort(-scores)[:20].tolist())) / 20)
     assert np.mean(hits) >= 0.9
+
+
+def test_repeated_rows_are_asked_once_and_found_each(spark, monkeypatch):
+    monkeypatch.setattr(ann, "VECTORS_PER_LIST", 16)
+    x = np.random.default_rng(8).normal(size=(200, 4)).round(2).tolist()
+    rows = [(i, v) for i, v in enumerate(x)] + [(0, x[0]), (7, x[7]), (7, x[7]), (9, x[10])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = np.floor(1024 * np.array(x))
+    score = {"exact": lambda a: int(np.floor(1024 * np.array(a)) @ whole[0]), "near": lambda a: round(float(np.dot(a, x[0])), 9)}
+    found = {"exact": topk.top_scores(table, F.col("id") == 0, k=210), "near": ann.nearest_vectors(table, F.col("id") == 0, k=210, ratio=1e6)}
+    for name, result in found.items():
+        got = [(r.vec_id, round(r.score, 9)) for r in result.orderBy("rank").collect()]
+        assert sorted(got) == sorted((i, score[name](v)) for i, v in rows if i)
