@@ -37,12 +37,13 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
+    """One document of each near-duplicate group.
 
-    Fingerprints of 3-word shingles within 2 bits make a group.  Of rows that
-    repeat an id one stays; a row without an id counts under its text's hash.
+    Fingerprints of 3-word shingles within 2 bits make a group.  Rows are told
+    apart by id and text together, so unlike documents that share an id both
+    stay; of rows that repeat both, one does.
     """
-    keyed = pack_row(docs).withColumn("key", F.coalesce(F.col("row.doc_id").cast("long"), F.xxhash64("row.text")))
+    keyed = pack_row(docs).withColumn("key", F.xxhash64(F.lit("row"), "row.doc_id", "row.text"))
     first = simhash.near_duplicates(keyed, shingle=3, radius=2, id_col="key", text_col="row.text").where("key = component_id").select("key").distinct()
     # The join leaves the rows sorted by key, so numbering them needs no further shuffle.
     number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
