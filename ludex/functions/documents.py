@@ -7,9 +7,14 @@ string ``"2016"`` and a number ``2016.0`` stay distinguishable.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ludex.functions.numbers import number_text
+
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 HEX_ID = r"^[0-9a-f]{24}$"
 
@@ -58,6 +63,30 @@ def canonical_map(obj: Column) -> Column:
     return F.transform_values(members, lambda k, x: canonical(x))
 
 
+def equals(x: Column, value: object) -> Column:
+    """Whether a VARIANT value has the JSON type and value of a Python one; null equals nothing."""
+    if value is None:
+        return F.lit(False)
+    if isinstance(value, str):
+        return (F.try_variant_get(x, "$", "string") == value) & (json_kind(x) == "STRING")
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return (F.try_variant_get(x, "$", "double") == float(value)) & json_kind(x).rlike(NUMERIC_VARIANT)
+    return canonical(x) == canonical(parse(F.lit(json.dumps(value))))
+
+
+def object_text(members: Column) -> Column:
+    """Object text from a map of field names to JSON texts, in map order."""
+    parts = F.transform(F.map_entries(members), lambda e: F.concat(json_text(e["key"]), F.lit(":"), e["value"]))
+    return F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
+
+
+def with_members(obj: Column, changes: Mapping[str, Column]) -> Column:
+    """Text of a parsed object with some fields set to the given JSON texts; NULL leaves a field as it is."""
+    members = F.transform_values(F.try_variant_get(obj, "$", "map<string,variant>"), lambda k, x: F.coalesce(F.to_json(x), F.lit("null")))
+    new = F.map_filter(F.create_map(*[c for name, text in changes.items() for c in (F.lit(name), text)]), lambda k, x: x.isNotNull())
+    return object_text(F.map_concat(F.map_filter(members, lambda k, x: ~F.map_contains_key(new, k)), new))
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
@@ -79,6 +108,11 @@ def json_number_text(num_text: Column) -> Column:
     return F.regexp_replace(t, r"^(-?)0+([0-9])", "$1$2")
 
 
+def plain_number(c: Column | str) -> Column:
+    """JSON text of a raw value that is a plain decimal number, else NULL."""
+    return json_number_text(number_text(c))
+
+
 def json_object(members: list[tuple[str, Column]]) -> Column:
     """Build object text from (name, JSON text of value) pairs, in the given order."""
     parts = []

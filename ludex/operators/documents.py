@@ -1,158 +1,98 @@
-"""Find, insert, update and delete on the typed document view.
+"""Find, insert, update and delete whole documents of a collection.
 
-Each operation returns the next state of the collection as a DataFrame; the
-caller writes it to a new table.  A match is either a dict of field
-equalities (``{"Name": "x"}``, type-strict: ``"2016"`` is not ``2016.0``) or a
-small DataFrame of view-column keys joined by equality.  NULL or absent
-values never match.  "First" means the smallest ``doc_id``.
+A collection is a table of ``(doc_id, doc)``.  Each operation returns its next
+state, which can be changed again or saved; fields it does not name stay as
+they are.  A match maps any fields to values and is type-strict: ``"2016"`` is
+not ``2016.0``.  NULL or absent values never match, and an empty match fits
+every document.  "First" means the smallest ``doc_id``.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ludex.sources.collection import ID, VIEW_COLUMNS, VIEW_SPEC
-
-HIT = "__hit"
-
-
-def _view_column(fld: str, value) -> str:
-    """The view column holding ``fld`` values of the JSON type of ``value``."""
-    want = "string" if isinstance(value, str) else "number"
-    for col, f, kind in VIEW_SPEC:
-        if f == fld and kind == want:
-            return col
-    raise ValueError(f"field {fld!r} has no {want} column in the document view")
-
-
-def match_condition(match: Mapping[str, object]) -> Column:
-    """Boolean column: every listed field equals its value with the same JSON type."""
-    conds = []
-    for fld, value in match.items():
-        if value is None or isinstance(value, bool):
-            return F.lit(False)
-        try:
-            col = _view_column(fld, value)
-        except ValueError:
-            return F.lit(False)
-        conds.append(F.col(col) == F.lit(value))
-    if not conds:
-        return F.lit(True)
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return F.coalesce(out, F.lit(False))
-
-
-def _keys(match: DataFrame) -> tuple[DataFrame, Column]:
-    """Distinct match keys renamed apart, and the equality condition joining them to the view."""
-    keys = match.select(*[F.col(c).alias(f"__k_{c}") for c in match.columns]).distinct()
-    cond = None
-    for c in match.columns:
-        eq = F.col(c) == F.col(f"__k_{c}")
-        cond = eq if cond is None else cond & eq
-    return keys, cond
-
-
-def _with_hits(view: DataFrame, match) -> DataFrame:
-    if isinstance(match, DataFrame):
-        keys, cond = _keys(match)
-        joined = view.join(keys.withColumn(HIT, F.lit(True)), cond, "left")
-        return joined.drop(*[f"__k_{c}" for c in match.columns]).withColumn(HIT, F.coalesce(F.col(HIT), F.lit(False)))
-    return view.withColumn(HIT, match_condition(match))
-
-
-def find(view: DataFrame, match) -> DataFrame:
-    """Every document matching, repeats under other ids included."""
-    if isinstance(match, DataFrame):
-        keys, cond = _keys(match)
-        return view.join(keys, cond, "left_semi")
-    return view.where(match_condition(match))
-
-
-def most_frequent(view: DataFrame, column: str) -> DataFrame:
-    """One-row DataFrame with the most frequent non-NULL value (ties: smallest)."""
-    counts = view.where(F.col(column).isNotNull()).groupBy(column).count()
-    return counts.orderBy(F.col("count").desc(), F.col(column).asc()).limit(1).select(column)
-
-
-def _first_hit(hits: DataFrame) -> DataFrame:
-    return hits.where(F.col(HIT)).agg(F.min(ID).alias("__first")).where(F.col("__first").isNotNull())
-
-
-def _set_columns(changes: Mapping[str, object]) -> dict[str, Column]:
-    out = {}
-    for fld, value in changes.items():
-        typed = [(c, k) for c, f, k in VIEW_SPEC if f == fld]
-        if not typed:
-            continue
-        for col, kind in typed:
-            keep = (isinstance(value, str) and kind == "string") or (
-                value is not None and not isinstance(value, (str, bool)) and kind == "number")
-            out[col] = F.lit(value) if keep else F.lit(None)
-    return out
-
-
-def update_many(view: DataFrame, match, changes: Mapping[str, object]) -> DataFrame:
+from ludex.functions import documents as J
+from ludex.sources.collection import DOC, ID, NewIds
+
+
+def matches(doc: Column, match: Mapping[str, object]) -> Column:
+    """Whether a parsed document has every listed value, in its JSON type."""
+    parts = [J.equals(J.field(doc, name), value) for name, value in match.items()]
+    return F.coalesce(reduce(Column.__and__, parts, F.lit(True)), F.lit(False))
+
+
+def find(docs: DataFrame, match: Mapping[str, object]) -> DataFrame:
+    """Every matching document, repeats under other ids included."""
+    return docs.where(matches(J.parse(DOC), match))
+
+
+def first_match(docs: DataFrame, match: Mapping[str, object]) -> str | None:
+    """Id of the first matching document."""
+    return find(docs, match).agg(F.min(ID)).first()[0]
+
+
+def most_frequent(docs: DataFrame, field: str) -> Row | None:
+    """The most frequent text of a field (ties: the smallest) as ``value``, and the ``first`` document that has it."""
+    counts = (docs.select(ID, J.as_string(J.field(J.parse(DOC), field)).alias("value")).where("value IS NOT NULL")
+              .groupBy("value").agg(F.count("*").alias("n"), F.min(ID).alias("first")))
+    return counts.orderBy(F.desc("n"), "value").select("value", "first").first()
+
+
+def _changed(docs: DataFrame, hit: Column, changes: Mapping[str, object]) -> DataFrame:
+    new = {name: F.lit(json.dumps(value, ensure_ascii=False)) for name, value in changes.items()}
+    return docs.withColumn(DOC, F.when(hit, J.with_members(J.parse(DOC), new)).otherwise(F.col(DOC)))
+
+
+def update_many(docs: DataFrame, match: Mapping[str, object], changes: Mapping[str, object]) -> DataFrame:
     """Set fields on every matching document; no match changes nothing."""
-    hits = _with_hits(view, match)
-    sets = {c: F.when(F.col(HIT), v.cast(view.schema[c].dataType)).otherwise(F.col(c))
-            for c, v in _set_columns(changes).items()}
-    return hits.withColumns(sets).select(*view.columns)
+    return _changed(docs, matches(J.parse(DOC), match), changes)
+
+
+def update_one(docs: DataFrame, match: Mapping[str, object], changes: Mapping[str, object], first: str | None = None) -> DataFrame:
+    """Set fields on the first matching document only; ``first`` is its id where that is known."""
+    first = first or first_match(docs, match)
+    return docs if first is None else _changed(docs, F.col(ID) == first, changes)
+
+
+def delete_many(docs: DataFrame, match: Mapping[str, object]) -> DataFrame:
+    """Remove every matching document."""
+    return docs.where(~matches(J.parse(DOC), match))
+
+
+def delete_one(docs: DataFrame, match: Mapping[str, object], first: str | None = None) -> DataFrame:
+    """Remove the first matching document only; ``first`` is its id where that is known."""
+    first = first or first_match(docs, match)
+    return docs if first is None else docs.where(F.col(ID) != first)
+
+
+def insert(docs: DataFrame, new: Sequence[Mapping[str, object]], ids: NewIds) -> DataFrame:
+    """Add documents under new ids, duplicates included."""
+    rows = list(zip(ids.take(len(new)), (json.dumps(d, ensure_ascii=False) for d in new)))
+    return docs.select(ID, DOC).unionByName(docs.sparkSession.createDataFrame(rows, f"{ID} string, {DOC} string"))
 
 
-def update_one(view: DataFrame, match, changes: Mapping[str, object]) -> DataFrame:
-    """Set fields on the first matching document only.
+def merge_lines(docs: DataFrame, lines: DataFrame, order: Sequence[str], set_fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Bring documents up to date from export lines: the documents' next state, and the lines of games without one.
 
-    The first id is one aggregate row, joined back by ``doc_id``.
+    A game is a ``Name`` and ``Platform``.  Of its lines the largest by
+    ``order`` counts.  Each of the game's documents gets the line's
+    ``set_fields`` that are plain numbers; documents that hold these numbers
+    already keep their text.
     """
-    first = _first_hit(_with_hits(view, match))
-    marked = view.join(F.broadcast(first), F.col(ID) == F.col("__first"), "left")
-    is_first = F.col("__first").isNotNull()
-    sets = {c: F.when(is_first, v.cast(view.schema[c].dataType)).otherwise(F.col(c))
-            for c, v in _set_columns(changes).items()}
-    return marked.withColumns(sets).select(*view.columns)
-
-
-def delete_many(view: DataFrame, match) -> DataFrame:
-    """Remove every matching document; NULL or absent fields never match."""
-    if isinstance(match, DataFrame):
-        keys, cond = _keys(match)
-        return view.join(keys, cond, "left_anti")
-    return view.where(~match_condition(match))
-
-
-def delete_one(view: DataFrame, match) -> DataFrame:
-    """Remove the first matching document only."""
-    first = _first_hit(_with_hits(view, match))
-    return view.join(F.broadcast(first), F.col(ID) == F.col("__first"), "left_anti")
-
-
-def insert(view: DataFrame, docs: Sequence[Mapping[str, object]], new_id) -> DataFrame:
-    """Append documents (duplicates kept) with ids from ``new_id(offset)``."""
-    spark = view.sparkSession
-    rows = []
-    for i, d in enumerate(docs, start=1):
-        row = {c: None for c in VIEW_COLUMNS if c != ID}
-        for c, v in _typed_values(d).items():
-            row[c] = v
-        row["__offset"] = i
-        rows.append(row)
-    schema = ", ".join(f"`{c}` {view.schema[c].dataType.simpleString()}" for c in VIEW_COLUMNS if c != ID)
-    new = spark.createDataFrame(rows, f"{schema}, __offset long")
-    new = new.select(new_id(F.col("__offset")).alias(ID), *[c for c in VIEW_COLUMNS if c != ID])
-    return view.select(*VIEW_COLUMNS).unionByName(new)
-
-
-def _typed_values(doc: Mapping[str, object]) -> dict[str, object]:
-    out = {}
-    for col, fld, kind in VIEW_SPEC:
-        v = doc.get(fld)
-        if kind == "string" and isinstance(v, str):
-            out[col] = v
-        elif kind == "number" and v is not None and not isinstance(v, (str, bool)):
-            out[col] = float(v)
-    return out
+    newest = (lines.where("Name IS NOT NULL AND Platform IS NOT NULL").groupBy("Name", "Platform")
+              .agg(F.max_by(F.struct(*[c for c in lines.columns if c not in ("Name", "Platform")]), F.struct(*order)).alias("line"))
+              .select("Name", "Platform", "line.*"))
+    parsed = docs.select(ID, DOC, J.parse(DOC).alias("__v"))
+    text = lambda name: J.as_string(J.field(F.col("__v"), name))
+    keyed = parsed.select("*", text("Name").alias("Name"), text("Platform").alias("Platform"))
+    numbers = newest.select("Name", "Platform", *[J.plain_number(f).alias(f) for f in set_fields])
+    stale = reduce(Column.__or__, [F.col(f).isNotNull() & ~J.as_number(J.field(F.col("__v"), f)).eqNullSafe(F.col(f).cast("double")) for f in set_fields])
+    new = {f: F.col(f) for f in set_fields}
+    merged = keyed.join(numbers, ["Name", "Platform"], "left").select(
+        ID, F.when(stale, J.with_members(F.col("__v"), new)).otherwise(F.col(DOC)).alias(DOC))
+    return merged, newest.join(keyed.select("Name", "Platform"), ["Name", "Platform"], "left_anti")

@@ -7,20 +7,26 @@ next state of the collection.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludex.operators import changes as log_ops
 from ludex.operators import documents as ops
 from ludex.operators import ranking
 from ludex.plans.cleaning import clean_rows
 from ludex.session import job_dir
-from ludex.sources.collection import ID, VIEW_COLUMNS, bulk_load, document_view, id_allocator, to_documents
+from ludex.sources.collection import (DOC, ID, SALES_FIELDS, VIEW_COLUMNS, NewIds, append_lines, document_view, save_collection,
+                                      to_documents)
 from ludex.sources.tables import read_doc_changes, read_game_docs, read_game_rows
 
 # The document the collection jobs insert (as a client would send it).
 NEW_GAME = {"Platform": "PS4", "Year_of_Release": "2016", "Genre": "Sports", "NA_sales": 0.0,
             "EU_sales": 0.0, "JP_sales": 0.0, "Other_sales": 0.0, "Critic_Score": 100.0,
             "User_Score": "5.1", "Rating": "E"}
+NOTE = [{"Name": "test-note", **NEW_GAME}]
+NOTES = [{"Name": n, **NEW_GAME} for n in ("test-note-1", "test-note-2", "test-note-1")]
 FIRST_N = 5
 POSITION = 4
 
@@ -30,57 +36,99 @@ def scan_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_view(read_game_docs(spark, data_dir))
 
 
-def _view_and_title(spark: SparkSession, data_dir: str):
-    view = scan_collection(spark, data_dir)
-    return view, ops.most_frequent(view, "name")
+def _docs_and_title(spark: SparkSession, data_dir: str):
+    """The collection, a match for its most frequent title, and the first document that has it."""
+    docs = read_game_docs(spark, data_dir)
+    title = ops.most_frequent(docs, "Name")
+    return docs, {"Name": title and title.value}, title and title.first
 
 
 def find_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document titled like the collection's most frequent title."""
-    view, title = _view_and_title(spark, data_dir)
-    return ops.find(view, title)
+    docs, title, _ = _docs_and_title(spark, data_dir)
+    return document_view(ops.find(docs, title))
 
 
 def find_year_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose release year is the JSON string ``"2016"`` (numbers do not match)."""
-    return ops.find(scan_collection(spark, data_dir), {"Year_of_Release": "2016"})
+    return document_view(ops.find(read_game_docs(spark, data_dir), {"Year_of_Release": "2016"}))
 
 
 def insert_one_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after adding one new document with a fresh id."""
     docs = read_game_docs(spark, data_dir)
-    return ops.insert(document_view(docs), [{"Name": "test-note", **NEW_GAME}], id_allocator(spark, docs))
+    return document_view(ops.insert(docs, NOTE, NewIds(docs)))
 
 
 def insert_many_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after adding a batch of three documents, duplicates kept."""
     docs = read_game_docs(spark, data_dir)
-    batch = [{"Name": n, **NEW_GAME} for n in ("test-note-1", "test-note-2", "test-note-1")]
-    return ops.insert(document_view(docs), batch, id_allocator(spark, docs))
+    return document_view(ops.insert(docs, NOTES, NewIds(docs)))
 
 
 def update_one_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after moving the first document of the most frequent title to PS4."""
-    view, title = _view_and_title(spark, data_dir)
-    return ops.update_one(view, title, {"Platform": "PS4"})
+    docs, title, first = _docs_and_title(spark, data_dir)
+    return document_view(ops.update_one(docs, title, {"Platform": "PS4"}, first))
 
 
 def update_many_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after moving every document of the most frequent title to PS5."""
-    view, title = _view_and_title(spark, data_dir)
-    return ops.update_many(view, title, {"Platform": "PS5"})
+    docs, title, _ = _docs_and_title(spark, data_dir)
+    return document_view(ops.update_many(docs, title, {"Platform": "PS5"}))
 
 
 def delete_one_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection without the first document of the most frequent title."""
-    view, title = _view_and_title(spark, data_dir)
-    return ops.delete_one(view, title)
+    docs, title, first = _docs_and_title(spark, data_dir)
+    return document_view(ops.delete_one(docs, title, first))
 
 
 def delete_many_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection without any document of the most frequent title."""
-    view, title = _view_and_title(spark, data_dir)
-    return ops.delete_many(view, title)
+    docs, title, _ = _docs_and_title(spark, data_dir)
+    return document_view(ops.delete_many(docs, title))
+
+
+def collection_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A session of loads and edits on whole documents: what each step reads back, as ``step``, the view and ``doc``.
+
+    The export is loaded twice into a copy of the collection, new documents are
+    inserted, changed and removed, and the final state is saved beside it.
+    """
+    folder = job_dir(spark, "collection_session")
+    save_collection(read_game_docs(spark, data_dir), f"{folder}/collection")
+    for _ in range(2):
+        docs = append_lines(read_game_rows(spark, data_dir), f"{folder}/collection")
+    ids = NewIds(docs)
+    edits = [
+        (lambda d: ops.insert(d, NOTE, ids), {"Name": "test-note"}),
+        (lambda d: ops.insert(d, NOTES, ids), {"Year_of_Release": "2016"}),
+        (lambda d: ops.update_one(d, {"Name": "test-note-2"}, {"Platform": "PS4"}), {"Platform": "PS4"}),
+        (lambda d: ops.update_many(d, {"Name": "test-note-1"}, {"Platform": "PS5"}), {"Platform": "PS5"}),
+        (lambda d: ops.delete_one(d, {"Name": "test-note"}), {"Year_of_Release": "2016"}),
+        (lambda d: ops.delete_many(d, {"Name": "test-note-1"}), {"Year_of_Release": "2016"}),
+        (lambda d: ops.delete_many(d, {"Name": "test-note-2"}), {"Year_of_Release": "2016"}),
+    ]
+    found = []
+    for step, (edit, match) in enumerate(edits, start=3):
+        docs = edit(docs)
+        found.append(document_view(ops.find(docs, match), keep=(DOC,)).select(F.lit(step).alias("step"), "*"))
+    save_collection(docs, f"{folder}/final")
+    return reduce(DataFrame.unionByName, found)
+
+
+def merge_export_into_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection brought up to date from the export, as view and ``doc``.
+
+    Known games get the sales of their newest line, games without a document
+    get one.  The merged collection is saved, and merging the same export again
+    changes nothing.
+    """
+    folder = job_dir(spark, "merge_export")
+    merged, new = ops.merge_lines(read_game_docs(spark, data_dir), read_game_rows(spark, data_dir), ("loaded_at", "row_id"), SALES_FIELDS)
+    save_collection(merged, f"{folder}/collection")
+    return document_view(append_lines(new, f"{folder}/collection"), keep=(DOC,))
 
 
 def first_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,16 +147,14 @@ def rows_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-load every export line into the collection as a new document.
+    """The collection after loading every export line into it as a new document.
 
-    The new documents are appended to a collection folder of this run
-    (existing documents are not rewritten) and the job returns the whole
-    collection: the existing documents plus the appended ones.
+    The job works on a copy of the given collection in its own folder; the load
+    appends to that and rewrites nothing.
     """
-    out = job_dir(spark, "seed_collection")
-    docs = read_game_docs(spark, data_dir)
-    appended = bulk_load(read_game_rows(spark, data_dir), docs, f"{out}/appended")
-    return document_view(docs).unionByName(appended)
+    folder = job_dir(spark, "seed_collection")
+    save_collection(read_game_docs(spark, data_dir), f"{folder}/collection")
+    return document_view(append_lines(read_game_rows(spark, data_dir), f"{folder}/collection"))
 
 
 def invalid_doc_changes(spark: SparkSession, data_dir: str) -> DataFrame:

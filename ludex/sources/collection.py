@@ -1,26 +1,27 @@
 """The game document collection: typed view, document building, bulk loading.
 
 A collection is a table of ``(doc_id, doc)`` with ``doc`` a JSON object.
-Mutations never rewrite a table in place: a new state is written to a new
-folder (Parquet cannot be updated, and overwriting a path the same plan reads
-would destroy the input).
+Loads append to its folder.  Edits never rewrite it in place: a new state is
+saved to a new folder, as Parquet cannot be updated and overwriting a path that
+the same plan reads would destroy the input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions import documents as J
-from ludex.functions.numbers import number_text, parse_double
 
 ID = "doc_id"
 DOC = "doc"
+HALF = (1 << 48) - 1  # the low half of an id
 
 # Fields of a game document, in document order.
 DOC_FIELDS = ("Name", "Platform", "Year_of_Release", "Genre", "NA_sales", "EU_sales", "JP_sales",
               "Other_sales", "Critic_Score", "User_Score", "Rating")
-NUMBER_FIELDS = ("Year_of_Release", "NA_sales", "EU_sales", "JP_sales", "Other_sales", "Critic_Score")
+SALES_FIELDS = ("NA_sales", "EU_sales", "JP_sales", "Other_sales")
+NUMBER_FIELDS = ("Year_of_Release", *SALES_FIELDS, "Critic_Score")
 
 # Typed view columns: (column, document field, JSON type kept).
 VIEW_SPEC = (
@@ -35,36 +36,29 @@ VIEW_SPEC = (
 VIEW_COLUMNS = (ID, *[c for c, _, _ in VIEW_SPEC])
 
 
-def document_view(docs: DataFrame) -> DataFrame:
-    """Typed columns of each document, keeping the year's JSON type visible.
+def document_view(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed columns of each document, keeping the year's JSON type visible, then the columns ``keep``.
 
     String fields hold the value only when it is a JSON string, number fields
     only when it is a JSON number; ``year_number`` and ``year_text`` split the
     release year by type.  Each document is parsed once.
     """
-    parsed = docs.select(ID, J.parse(DOC).alias("__v"))
+    parsed = docs.select(ID, *keep, J.parse(DOC).alias("__v"))
     cols = []
     for col, fld, kind in VIEW_SPEC:
         x = J.field(F.col("__v"), fld)
         cols.append((J.as_string(x) if kind == "string" else J.as_number(x)).alias(col))
-    return parsed.select(ID, *cols)
+    return parsed.select(ID, *cols, *keep)
 
 
-def view_from_canonical(df: DataFrame, fields_col: str) -> DataFrame:
-    """Typed view columns from a ``map<field, canonical JSON value>`` column."""
+def view_from_canonical(df: DataFrame, fields_col: str, keep: tuple[str, ...] = (ID,)) -> DataFrame:
+    """The columns ``keep``, then typed view columns from a ``map<field, canonical JSON value>`` column."""
     m = F.col(fields_col)
     cols = []
     for col, fld, kind in VIEW_SPEC:
         c = F.try_element_at(m, F.lit(fld))
         cols.append((J.canonical_to_string(c) if kind == "string" else J.canonical_to_number(c)).alias(col))
-    return df.select(ID, *cols)
-
-
-def document_text_from_canonical(fields: str) -> F.Column:
-    """Object text from a ``map<field, canonical JSON value>`` (members in map order)."""
-    entries = F.map_entries(F.col(fields))
-    members = F.transform(entries, lambda e: F.concat(J.json_text(e["key"]), F.lit(":"), e["value"]))
-    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    return df.select(*keep, *cols)
 
 
 def scan_collection(spark: SparkSession, path: str) -> DataFrame:
@@ -72,13 +66,19 @@ def scan_collection(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def save_collection(docs: DataFrame, path: str) -> DataFrame:
+    """Write a collection to a new folder and read it from there."""
+    docs.select(ID, DOC).write.parquet(path)
+    return scan_collection(docs.sparkSession, path)
+
+
 def to_documents(df: DataFrame, id_col: str, cols=None) -> DataFrame:
     """Each row as a field-named JSON document -> ``id_col, doc``; NULLs stay explicit nulls."""
     cols = [c for c in (cols or df.columns) if c != id_col]
     return df.select(id_col, F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias(DOC))
 
 
-def raw_line_document(fields=DOC_FIELDS, numbers=NUMBER_FIELDS) -> F.Column:
+def raw_line_document(fields=DOC_FIELDS, numbers=NUMBER_FIELDS) -> Column:
     """Document text of a raw export line, keyed by the raw names.
 
     NULL becomes ``null``; number fields holding a plain decimal become JSON
@@ -88,63 +88,48 @@ def raw_line_document(fields=DOC_FIELDS, numbers=NUMBER_FIELDS) -> F.Column:
     for f in fields:
         c = F.col(f)
         if f in numbers:
-            num = number_text(c)
-            members.append((f, F.when(num.isNotNull(), J.json_number_text(num)).otherwise(J.json_text(c))))
+            members.append((f, F.coalesce(J.plain_number(c), J.json_text(c))))
         else:
             members.append((f, J.json_text(c)))
     return J.json_object(members)
 
 
-def id_allocator(spark: SparkSession, docs: DataFrame):
-    """A function ``offset -> new doc_id`` handing out ids above every hex id in use.
+class NewIds:
+    """Ids above every one that a collection uses, each given out once.
 
-    Ids are 24 lower-case hex digits (96 bits) computed as the largest id in
-    use plus a positive offset, so distinct offsets give distinct unused ids.
-    Reads the collection's largest hex id with one aggregate.
+    An id is 24 hexadecimal digits, 96 bits.  Other ids of the collection take
+    no part.  Its largest id is read once, so take new ids from a new object
+    after a load.
     """
-    top = docs.agg(F.max(F.when(F.col(ID).rlike(J.HEX_ID), F.col(ID))).alias("m")).first()["m"]
-    top = top or "0" * 24
-    hi, lo = int(top[:12], 16), int(top[12:], 16)
-
-    def new_id(offset: F.Column) -> F.Column:
-        off = offset.cast("long")
-        mask = F.lit((1 << 48) - 1)
-        lo_sum = F.lit(lo).cast("long") + off.bitwiseAND(mask)
-        hi_sum = F.lit(hi).cast("long") + F.shiftright(off, 48) + F.shiftright(lo_sum, 48)
-        return F.lower(F.concat(F.lpad(F.conv(hi_sum.cast("string"), 10, 16), 12, "0"),
-                                F.lpad(F.conv(lo_sum.bitwiseAND(mask).cast("string"), 10, 16), 12, "0")))
-    return new_id
 
+    def __init__(self, docs: DataFrame):
+        largest = docs.agg(F.max(F.when(F.col(ID).rlike(J.HEX_ID), F.col(ID)))).first()[0]
+        self.next = int(largest, 16) + 1 if largest else 1
 
-def raw_line_view(lines: DataFrame, ids) -> DataFrame:
-    """The document view of export lines loaded as documents, computed from the lines.
+    def take(self, n: int) -> list[str]:
+        """The next ``n`` ids."""
+        if self.next + n > 1 << 96:
+            raise ValueError("the collection has no ids left above its largest one")
+        self.next += n
+        return [f"{i:024x}" for i in range(self.next - n, self.next)]
 
-    Gives the same rows as ``document_view`` over the documents that
-    ``raw_line_document`` builds, without writing and re-parsing JSON.
-    """
-    cols = []
-    for col, fld, kind in VIEW_SPEC:
-        raw = F.col(fld)
-        if fld in NUMBER_FIELDS:
-            num = parse_double(fld)
-            cols.append((num if kind == "number" else F.when(number_text(fld).isNull(), raw)).alias(col))
-        else:
-            cols.append((raw if kind == "string" else F.lit(None).cast("double")).alias(col))
-    return lines.select(ids.alias(ID), *cols)
+    def numbered(self, number: Column) -> Column:
+        """The id at a distance from the next one; ``number`` is a long from 0."""
+        if self.next + (1 << 63) > 1 << 96:
+            raise ValueError("the collection has no room for a load above its largest id")
+        low = F.lit(self.next & HALF) + number.bitwiseAND(F.lit(HALF))
+        high = F.lit(self.next >> 48) + F.shiftright(number, 48) + F.shiftright(low, 48)
+        half = lambda x: F.lpad(F.lower(F.hex(x)), 12, "0")
+        return F.concat(half(high), half(low.bitwiseAND(F.lit(HALF))))
 
 
-def bulk_load(lines: DataFrame, collection: DataFrame, target: str, order_col: str = "row_id") -> DataFrame:
-    """Append every export line to a collection as a new document.
+def append_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Add every export line to the collection at ``path`` as a new document; returns the whole collection.
 
-    New documents are written (appended) to ``target``; existing documents are
-    not rewritten.  Loading the same lines twice duplicates them, as a plain
-    bulk insert does.  Ids come from ``id_allocator`` with the line's rank by
-    ``order_col`` (a unique key) as offset.  Returns the view of the new
-    documents.
+    Documents already there are not rewritten.  Loading the same lines again
+    adds them again under other ids, as a plain bulk insert does.
     """
     spark = lines.sparkSession
-    new_id = id_allocator(spark, collection)
-    lowest = lines.agg(F.min(order_col)).first()[0] or 0
-    ids = new_id(F.col(order_col) - F.lit(lowest) + F.lit(1))
-    lines.select(ids.alias(ID), raw_line_document().alias(DOC)).write.mode("append").parquet(target)
-    return raw_line_view(lines, ids)
+    ids = NewIds(scan_collection(spark, path))
+    lines.select(ids.numbered(F.monotonically_increasing_id()).alias(ID), raw_line_document().alias(DOC)).write.mode("append").parquet(path)
+    return scan_collection(spark, path)
