@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ludex.operators import changes as log_ops
 from ludex.operators import documents as ops
 from ludex.operators import ranking
+from ludex.operators.search import search_documents
 from ludex.plans.cleaning import clean_rows
 from ludex.session import job_dir
 from ludex.sources.collection import (DOC, ID, SALES_FIELDS, VIEW_COLUMNS, NewIds, append_lines, document_view, save_collection,
@@ -196,6 +197,25 @@ def apply_doc_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.view
 
 
+def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each document had while the change log was applied, for audit and undo.
+
+    ``from_change`` and ``to_change`` are the requests that made and ended a
+    state, NULL if it stood from the beginning or still holds.
+    """
+    out = job_dir(spark, "document_versions")
+    result = log_ops.replay(spark, read_game_docs(spark, data_dir), read_doc_changes(spark, data_dir), history=True)
+    result.versions.write.parquet(f"{out}/versions")
+    result.release()
+    return spark.read.parquet(f"{out}/versions")
+
+
+def search_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each different filter of the change log finds in the collection as it stands, as view and ``doc``."""
+    found = search_documents(read_game_docs(spark, data_dir), read_doc_changes(spark, data_dir))
+    return document_view(found, keep=("filter", DOC)).select("filter", *VIEW_COLUMNS, DOC)
+
+
 # ---------------------------------------------------------------- SQL (DuckDB) over game_docs
 
 def _doc_view_sql() -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "ludex",
@@ -52,3 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/ludex/{job}/{uuid.uuid4().hex}"
+
+
+def as_table(df: DataFrame) -> DataFrame:
+    """The rows written to the shared checkpoint folder and read from there.
+
+    This cuts the lineage, which would otherwise grow with every round of a
+    loop, and tells the next joins how large the rows are.
+    """
+    path = job_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

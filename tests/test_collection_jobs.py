@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from ludex.operators.search import search_documents
 from ludex.plans import collection
 from ludex.sources.collection import DOC_FIELDS
 from ludex.sources.tables import EXPORT_COLUMNS
@@ -86,3 +87,14 @@ def test_seed(spark, folder):
     rows = collection.seed_collection(spark, folder).collect()
     assert len(rows) == len({r.doc_id for r in rows}) == len(DOCS) + len(LINES)
     assert [r.year_text for r in rows if r.name == "B"] == ["N/A"]
+
+
+def test_search_of_any_field(spark):
+    # Made-up documents and filters: unknown fields, types, nulls, an empty filter and texts that are no filters.
+    docs = {"1": {"Name": 7, "note": ["kept"]}, "2": {"Name": "7", "Platform": "PC"}, "3": {"Name": "7", "Platform": "PS4", "x": None}, "4": {}}
+    filters = ['{"Name": 7}', '{"Name":7.0}', '{"Name": "7"}', '{"Name": "7", "Platform": "PC"}', '{"note": ["kept"]}', '{"x": null}', '{"name": "7"}', "{}", "[]", "{", None, "{}"]
+    found = search_documents(spark.createDataFrame([(i, json.dumps(d)) for i, d in docs.items()], "doc_id string, doc string"),
+                             spark.createDataFrame([(f,) for f in filters], "filter string"))
+    rows = sorted((r["filter"], r.doc_id) for r in found.collect())
+    assert rows == sorted([('{"Name": 7}', "1"), ('{"Name":7.0}', "1"), ('{"Name": "7"}', "2"), ('{"Name": "7"}', "3"),
+                           ('{"Name": "7", "Platform": "PC"}', "2"), ('{"note": ["kept"]}', "1"), *[("{}", i) for i in docs]])
