@@ -114,13 +114,19 @@ def parse_int_truncated(c: Column | str) -> Column:
 
 
 def exact_double(c: Column | str) -> Column:
-    """A double value as an exact decimal (rounded to 10 fraction digits)."""
+    """A double value as an exact decimal (rounded to 10 fraction digits); NULL when it is too large for one."""
     name, col = _sql_or_col(c)
     if name is not None:
         return _expr(f"try_cast({name} AS {_DEC})")
     return col.try_cast(EXACT_DECIMAL)
 
 
+def exact_plus(a: Column | str, b: Column | str, sign: int = 1) -> Column:
+    """``a + sign * b`` of two doubles, exact in decimal where it can hold them."""
+    a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
+    return F.coalesce((exact_double(a) + sign * exact_double(b)).cast("double"), a + sign * b)
+
+
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: sum of a double column computed in decimal, returned as double.
 

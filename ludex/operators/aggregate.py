@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.functions.numbers import exact_avg, exact_double, exact_sum
+from ludex.functions.numbers import exact_avg, exact_sum
 
 
 def _stack(pairs: Sequence[tuple[str, Column]], name_col: str, value_col: str) -> Column:
@@ -136,15 +136,12 @@ def sum_where(df: DataFrame, measure: str, predicate: Column) -> DataFrame:
 
     ``total`` is NULL when nothing matches.
     """
-    m = F.col(measure)
-    return df.agg(F.count_if(predicate).cast("bigint").alias("n"),
-                  exact_sum(F.when(predicate, m)).alias("total"))
+    return df.where(predicate).agg(F.count("*").alias("n"), exact_sum(measure).alias("total"))
 
 
 def mean_where(df: DataFrame, measure: str, predicate: Column) -> DataFrame:
     """Count and mean of a measure over rows matching a predicate -> ``n, mean``."""
-    return df.agg(F.count_if(predicate).cast("bigint").alias("n"),
-                  exact_avg(F.when(predicate, F.col(measure))).alias("mean"))
+    return df.where(predicate).agg(F.count("*").alias("n"), exact_avg(measure).alias("mean"))
 
 
 def group_mean(df: DataFrame, key: str, measure: str) -> DataFrame:
@@ -161,9 +158,9 @@ def pivot_sum(df: DataFrame, row: str, col: str, measure: str, values: Sequence,
     ``fill`` (``None`` keeps them NULL).
     """
     names = [str(v) for v in values]
-    wide = (df.groupBy(row).pivot(col, list(values))
-            .agg(F.sum(exact_double(measure))))
-    wide = wide.select(row, *[F.col(f"`{n}`").cast("double").alias(n) for n in names])
+    cells = df.groupBy(row, col).agg(exact_sum(measure).alias("__cell"))
+    wide = cells.groupBy(row).pivot(col, list(values)).agg(F.max("__cell"))
+    wide = wide.select(row, *[F.col(f"`{n}`").alias(n) for n in names])
     if fill is not None:
         wide = wide.fillna(float(fill), subset=names)
     return wide

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.functions.numbers import exact_avg, exact_double
+from ludex.functions.numbers import exact_avg, exact_double, exact_plus, exact_sum
 
 
 def corr_matrix(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -48,18 +48,19 @@ def compare_means(df: DataFrame, tests: Sequence[dict], measure: str, tol: float
     an empty cohort gives a NULL mean and NULL verdict.
     """
     m = F.col(measure)
-    aggs = []
+    aggs, cohorts = [], F.lit(False)
     for i, t in enumerate(tests):
         ca, cb = F.col(t["column"]) == F.lit(t["a"]), F.col(t["column"]) == F.lit(t["b"])
+        cohorts = cohorts | ca | cb
         aggs += [F.count_if(ca).alias(f"__na{i}"), F.count_if(cb).alias(f"__nb{i}"),
                  exact_avg(F.when(ca, m)).alias(f"__ma{i}"), exact_avg(F.when(cb, m)).alias(f"__mb{i}")]
-    wide = df.agg(*aggs)
+    wide = df.where(cohorts).agg(*aggs)
     rows = []
     for i, t in enumerate(tests):
         ma, mb = F.col(f"__ma{i}"), F.col(f"__mb{i}")
-        diff = F.abs(exact_double(ma) - exact_double(mb)).cast("double")
+        diff = F.abs(exact_plus(ma, mb, -1))
         verdict = diff < F.lit(tol) if t["kind"] == "equal" else diff > F.lit(tol)
-        margin = F.abs(exact_double(diff) - F.lit(tol).cast("decimal(28,10)")).cast("double")
+        margin = F.abs(exact_plus(diff, F.lit(tol), -1))
         rows.append(F.struct(
             F.lit(t["hypothesis"]).alias("hypothesis"), F.lit(t["a"]).alias("group_a"),
             F.lit(t["b"]).alias("group_b"),
@@ -151,10 +152,9 @@ def stacked_series(df: DataFrame, bar: str, segment: str, measure: str) -> DataF
 
     -> ``bar, segment, total, y0, y1`` with ``y0`` the sum of earlier segments.
     """
-    sums = df.groupBy(bar, segment).agg(F.sum(exact_double(measure)).alias("__t"))
-    w = Window.partitionBy(bar).orderBy(segment).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("__t").over(w), F.lit(0).cast("decimal(38,10)"))
-    return sums.select(F.col(bar).alias("bar"), F.col(segment).alias("segment"),
-                       F.col("__t").cast("double").alias("total"),
-                       before.cast("double").alias("y0"),
-                       (before + F.col("__t")).cast("double").alias("y1"))
+    sums = df.groupBy(F.col(bar).alias("bar"), F.col(segment).alias("segment")).agg(exact_sum(measure).alias("total"))
+    before = Window.partitionBy("bar").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    # What the decimal can't hold is added up beside it.
+    exact, large = exact_double("total"), F.when(exact_double("total").isNull(), F.col("total"))
+    y0 = F.coalesce(F.sum(exact).over(before).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(large).over(before), F.lit(0.0))
+    return sums.withColumn("y0", y0).withColumn("y1", exact_plus("y0", "total"))

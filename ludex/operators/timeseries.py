@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.functions.numbers import exact_avg, exact_double, exact_sum
+from ludex.functions.numbers import exact_avg, exact_plus, exact_sum
 from ludex.operators.aggregate import period_totals
 from ludex.operators.ranking import top_k
 
@@ -19,8 +19,7 @@ def period_delta(totals: DataFrame, period: str, value: str, by: Sequence[str] =
     unpartitioned: use it on aggregated series (one row per period).
     """
     w = Window.partitionBy(*by).orderBy(period) if by else Window.orderBy(period)
-    prev = F.lag(exact_double(value)).over(w)
-    return totals.withColumn("delta", (exact_double(value) - prev).cast("double"))
+    return totals.withColumn("delta", exact_plus(value, F.lag(value).over(w), -1))
 
 
 def drift_forecast(df: DataFrame, period: str, measure: str, lo: int, hi: int,
@@ -37,7 +36,7 @@ def drift_forecast(df: DataFrame, period: str, measure: str, lo: int, hi: int,
         F.lit(hi + 1).cast("int").alias("period"),
         F.max(F.when(p == hi, F.col("total"))).alias("last_total"),
         exact_avg(F.when(p.between(lo + 1, fit_end), F.col("delta"))).alias("mean_delta"),
-    ).withColumn("forecast", (exact_double("last_total") + exact_double("mean_delta")).cast("double"))
+    ).withColumn("forecast", exact_plus("last_total", "mean_delta"))
 
 
 def trend_label(df: DataFrame, key: str, period: str, measure: str, prev: int, curr: int,
