@@ -38,7 +38,7 @@ ITEMS_AT_ONCE = 4096
 DOCS_PER_TASK = 1 << 16
 # Documents and postings indexed at once.
 PART_DOCS = 1 << 15
-PART_POSTINGS = 1 << 21
+PART_POSTINGS = 1 << 19
 # Documents for each cluster of a posting list, and dimensions in which they are compared.
 BLOCK = 64
 DIRECTIONS = 16
@@ -178,6 +178,9 @@ def search_group(docs: DataFrame, items: list, id_type: T.DataType, k: int, id_c
         worth = weights[words] * (1_000_000_000 * times // (1000 * times + 8 * length))
         return Index(table.column("doc_id").to_numpy(), starts, words, worth, len(vocabulary))
 
+    def searched(part: Index, best: list) -> list:
+        return [part.search(words, b, k) for words, b in zip(asked, best)]
+
     def run(batches):
         best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(asked)
         held, rows, postings = [], 0, 0
@@ -186,8 +189,7 @@ def search_group(docs: DataFrame, items: list, id_type: T.DataType, k: int, id_c
                 held.append(batch)
                 rows, postings = rows + batch.num_rows, postings + len(batch.column("words").flatten())
             if rows and (batch is None or rows >= PART_DOCS or postings >= PART_POSTINGS):
-                part = index(held)
-                best = [part.search(words, b, k) for words, b in zip(asked, best)]
+                best = searched(index(held), best)
                 held, rows, postings = [], 0, 0
         of = np.repeat(np.arange(len(best)), np.array([len(ids) for ids, _ in best], np.int64))
         ids, scores = (np.concatenate([np.empty(0, np.int64), *column]) for column in ([b[i] for b in best] for i in (0, 1)))
