@@ -12,7 +12,7 @@ the chosen blocks stand together and are compared.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -27,6 +27,8 @@ from ludex.session import job_dir
 
 TERMS_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 22
+# Fingerprints of small groups of one table that are compared at once.
+TOGETHER = 256
 ENTRIES_AT_ONCE = 1 << 17
 # Fingerprints that are compared with each other before a table's group is cut by further blocks.
 GROUP_SIZE = 4096
@@ -138,12 +140,13 @@ def grouped(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def neighbours(ids: np.ndarray, prints: np.ndarray, n: np.ndarray, table: int, part: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each fingerprint of a group: the smallest id it is linked with here, and how many documents it meets.
+    """For each fingerprint of some groups of a table: the smallest id it is linked with here, and how many documents it meets.
 
-    Pairs that an earlier table or part brings together are left to it, so
-    that every pair counts once.
+    Pairs that an earlier table or part brings together are left to it, and
+    those of different groups to another table, so that every pair counts once.
     """
     first, second = block_tables(radius)
+    shared = np.uint64(first[table] if part < 0 else second[table][part])
     earlier = np.array([*first[:table], *(second[table][:part] if part > 0 else [])], np.uint64)
     order = np.argsort(ids, kind="stable")
     ids, prints, n = ids[order], prints[order], n[order]
@@ -153,7 +156,7 @@ def neighbours(ids: np.ndarray, prints: np.ndarray, n: np.ndarray, table: int, p
         apart = prints[at:at + step, None] ^ prints
         a, b = np.nonzero(np.bitwise_count(apart) <= radius)
         a, b = (side[a + at != b] for side in (a, b))
-        new = np.ones(len(a), bool)
+        new = (apart[a, b] & shared) == 0
         for mask in earlier:
             new &= (apart[a, b] & mask) != 0
         a, b = a[new] + at, b[new]
@@ -163,6 +166,16 @@ def neighbours(ids: np.ndarray, prints: np.ndarray, n: np.ndarray, table: int, p
     return ids[labels][back], met[back]
 
 
+def pooled(edges: np.ndarray, table: np.ndarray, part: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of whole groups of one table and part; groups lie between ``edges``."""
+    start = 0
+    for end in range(1, len(edges)):
+        a, b = edges[start], edges[end]
+        if end == len(edges) - 1 or edges[end + 1] - a > TOGETHER or table[a] != table[b] or part[a] != part[b]:
+            yield a, b
+            start = end
+
+
 def near_fingerprints(docs: DataFrame, radius: int = 3, id_col: str = "doc_id", print_col: str = "fingerprint") -> DataFrame:
     """For each different fingerprint: ``class_id`` and ``links``.
 
@@ -190,17 +203,16 @@ def near_fingerprints(docs: DataFrame, radius: int = 3, id_col: str = "doc_id",
             if held is None:
                 return
             ids, bits, n, table, part, key = held
-            edges = np.concatenate(([0], np.flatnonzero(np.diff(key)) + 1, [len(key)]))
-            whole = len(edges) - 1 if batch is None else len(edges) - 2  # the last group may go on
-            found = [neighbours(ids[a:b], bits[a:b].view(np.uint64), n[a:b], table[a], part[a], radius) for a, b in zip(edges[:whole], edges[1:])]
-            done = edges[whole]
+            edges = np.append(np.flatnonzero(np.concatenate(([True], np.diff(key) != 0))), len(key))
+            done = edges[-1 if batch is None else -2]  # the last group may go on
+            found = [neighbours(ids[a:b], bits[a:b].view(np.uint64), n[a:b], table[a], part[a], radius) for a, b in pooled(edges[edges <= done], table, part)]
             if done:
                 low, met = (np.concatenate(c) for c in zip(*found))
                 useful = (met > 0) | (low != ids[:done])
                 yield pa.RecordBatch.from_arrays([pa.array(c[useful]) for c in (low, ids[:done], met)], ["a", "b", "met"])
             held = [c[done:] for c in held]
 
-    near = (grouped(prints, radius).repartition("key").sortWithinPartitions("key")
+    near = (grouped(prints, radius).repartition("key").sortWithinPartitions("table", "part", "key")
             .select("id", "fingerprint", "n", "table", "part", "key").mapInArrow(run, "a long, b long, met long"))
     near.write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
