@@ -25,7 +25,8 @@ from ludex.llm.texts import map_texts, text_slices
 LETTERS = regex.compile(r"\p{L}+")
 START = "▁"  # marks the start of a word in the vocabulary
 UNKNOWN = "und"
-STRETCH = 24      # characters of a word summed at once; longer words are cut
+STRETCH = 24      # characters of a word summed at once; longer words carry their sums on
+LONG_WORDS = 1000  # of them summed side by side
 CHAR_CHANCE = 1e-7  # of any single character, known piece or not
 SMOOTHING = 0.1
 CACHED_WORDS = 600_000
@@ -131,15 +132,68 @@ class LanguageScorer:
         out[order] = np.log(total[sizes, np.arange(len(words))])
         return out
 
+    def all_cuts_of_long(self, words: list[str]) -> np.ndarray:
+        """The same for words of any length.
+
+        Works through ``STRETCH`` characters at a time.  The sums up to the
+        last places, from which a piece may still reach on, are kept and scaled
+        so that they don't vanish.
+        """
+        back, languages = self.longest, len(self.model.languages)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-sizes, kind="stable")
+        codes = [np.frombuffer(words[i].encode("utf-32-le", "surrogatepass"), np.uint32) for i in order]
+        sizes = sizes[order]
+        out, scale = np.empty((len(words), languages)), np.zeros((len(words), languages))
+        total = np.zeros((back + STRETCH, len(words), languages))  # up to places first - back + 1 ... first + STRETCH
+        chars = np.zeros((back - 1 + STRETCH, len(words)), np.uint64)  # those between these places; 0 outside the word
+        total[back - 1] = 1.0
+        for first in range(0, int(sizes[0]), STRETCH):
+            live = int(np.searchsorted(-sizes, -first, "left"))  # words that go on
+            total, chars, scale = total[:, :live], chars[:, :live], scale[:live]
+            for i in range(live):
+                part = codes[i][first:first + STRETCH]
+                chars[back - 1:back - 1 + len(part), i] = part + np.uint64(1)
+                chars[back - 1 + len(part):, i] = 0
+            ends, starts, owners, pieces = [], [], [], []
+            h = np.zeros((len(chars) + 1, live), np.uint64)
+            for length in range(1, back + 1):
+                h = h[:-1] * HASH_STEP + chars[length - 1:]
+                skipped = max(0, back - length)  # pieces that end before this stretch
+                at = np.minimum(np.searchsorted(self.hashes, h[skipped:]), len(self.hashes) - 1)
+                start, owner = np.nonzero(self.hashes[at] == h[skipped:])
+                ends.append(start + skipped + length)
+                starts.append(start + skipped)
+                owners.append(owner)
+                pieces.append(at[start, owner])
+            ends, starts, owners, pieces = map(np.concatenate, (ends, starts, owners, pieces))
+            by_end = np.argsort(ends, kind="stable")
+            bounds = np.searchsorted(ends[by_end], np.arange(back, back + STRETCH + 1))
+            for place in range(STRETCH):
+                own = by_end[bounds[place]:bounds[place + 1]]
+                total[back + place] = total[back + place - 1] * CHAR_CHANCE
+                np.add.at(total[back + place], owners[own], total[starts[own], owners[own]] * self.chances[pieces[own]])
+            done = np.flatnonzero(sizes[:live] <= first + STRETCH)
+            out[order[done]] = np.log(total[sizes[done] - first + back - 1, done]) + scale[done]
+            last = total[-1].copy()
+            scale = scale + np.log(last)
+            total[:back] = total[STRETCH:] / last
+            chars[:back - 1] = chars[STRETCH:]
+        return out
+
     def learn(self, words: list[str]) -> None:
         """Score new words and remember them."""
-        cuts = [[(START + w)[i:i + STRETCH] for i in range(0, len(w) + 1, STRETCH)] for w in words]
-        flat = self.all_cuts([c for parts in cuts for c in parts])
-        starts = np.cumsum([0, *map(len, cuts)])[:-1]
+        marked = [START + w for w in words]
+        short = np.fromiter((len(w) <= STRETCH for w in marked), bool, len(marked))
+        found = np.empty((len(words), len(self.model.languages)))
+        found[short] = self.all_cuts([w for w in marked if len(w) <= STRETCH])
+        long = sorted(np.flatnonzero(~short).tolist(), key=lambda i: len(marked[i]))
+        for i in range(0, len(long), LONG_WORDS):
+            found[long[i:i + LONG_WORDS]] = self.all_cuts_of_long([marked[j] for j in long[i:i + LONG_WORDS]])
         n = len(self.places)
         while len(self.scores) < n + len(words):
             self.scores = np.concatenate((self.scores, np.empty_like(self.scores)))
-        self.scores[n:n + len(words)] = np.add.reduceat(flat, starts, axis=0)
+        self.scores[n:n + len(words)] = found
         self.places.update(zip(words, range(n, n + len(words))))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:

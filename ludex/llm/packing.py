@@ -210,9 +210,13 @@ def packed_pieces(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacity
 
     ``ids_crc32`` is the checksum of the piece's little-endian unsigned 32-bit
     ids.  Null and empty texts give a piece that holds only the end id.  A
-    repeated document is packed as often as it occurs.
+    repeated document is packed as often as it occurs; its copies are numbered,
+    so that they are dealt to all groups alike.
     """
     pieces = token_pieces(docs, tokenizer, capacity.tokens)
     groups = max(1, math.ceil(docs.count() / DOCS_PER_GROUP))
-    slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(slim, groups, capacity, rule, key=("doc_id", "piece", "ids_crc32"))
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    slim = pieces.withColumn("ids_crc32", F.crc32("ids")).withColumn("part", F.spark_partition_id())
+    # Counting by input partition keeps a row that fills much of the table in many tasks.
+    copies = slim.groupBy(*columns, "part").count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
+    return pack(copies, groups, capacity, rule, key=("doc_id", "piece", "ids_crc32", "part", "copy")).drop("part", "copy")

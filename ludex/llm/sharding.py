@@ -3,8 +3,9 @@
 Balanced label propagation: every document starts in a shard given by the hash
 of its id.  Documents with the same text are linked.  In each round they move
 towards the shard where most of their links are, as far as that shard has room
-left, which cuts fewer links.  Documents without links fill up the rest, so
-that in the end all shards hold the same number of documents, give or take one.
+left or gives equally many away in return, which cuts fewer links.  Documents
+without links fill up the rest, so that in the end all shards hold the same
+number of documents, give or take one.
 
 All steps are joins and aggregates.  Linked documents move as a block of those
 that began in the same shard, so a text's share of the work does not grow with
@@ -22,6 +23,8 @@ from ludex.session import job_dir
 DOCS_PER_BUCKET = 20_000
 # Parts of each shard in which a group's documents begin; they move part by part.
 PARTS = 4
+# Blocks up to this size stay beside the other copies when a shard has too many documents.
+SMALL_BLOCK = 32
 
 
 def running_before(value: str, window) -> Column:
@@ -33,8 +36,9 @@ def moved_blocks(blocks: DataFrame, shards: int, room: int, rounds: int, folder:
 
     ``blocks`` has ``group``, ``start`` (the part its documents began in) and
     ``n``.  In a round, a block asks to move to the shard that holds most of
-    its group, if that is more than where it is and the block fits there.  A
-    shard lets in the largest blocks first while it has room for them.
+    its group.  Of shards that hold equally much, all blocks of the group choose
+    the same one, another in each round.  Between two shards as much may move
+    one way as the other way, and what asks for more shares the room left.
     Requests are summed by size class and hash, so that no task sees all
     requests for a shard.
     """
@@ -45,16 +49,24 @@ def moved_blocks(blocks: DataFrame, shards: int, room: int, rounds: int, folder:
         filled = state.groupBy(F.col("shard").alias("wish")).agg(F.sum("n").alias("filled"))  # one row for each shard
         there = here.select("group", F.col("shard").alias("wish"), F.col("here").alias("there")).join(F.broadcast(filled), "wish")
         wishes = (state.join(here, ["group", "shard"]).join(there, "group")
-                  .where("wish <> shard and filled + n <= " + str(room))
-                  .where("there > here or there = here and wish < shard")
-                  .groupBy("group", "start").agg(F.max_by(F.struct("wish", "filled", "n"), F.struct("there", -F.col("wish"))).alias("w"))
+                  .where(f"wish <> shard and (filled + n <= {room} or n * 64 <= {room})")
+                  .withColumn("pull", F.xxhash64("group", F.lit(turn), "wish"))
+                  .where((F.col("there") > F.col("here")) | (F.col("there") == F.col("here")) & (F.col("pull") > F.xxhash64("group", F.lit(turn), "shard")))
+                  .groupBy("group", "start").agg(F.max_by(F.struct("shard", "wish", "filled", "n"), F.struct("there", "pull")).alias("w"))
                   .select("group", "start", "w.*")
                   .withColumn("class", F.floor(F.log2("n"))).withColumn("part", F.pmod(F.xxhash64("group", "start"), F.lit(64))))
-        order = Window.partitionBy("wish").orderBy(F.desc("class"), "part")  # at most 64 parts of 64 size classes
-        admitted = (wishes.groupBy("wish", "filled", "class", "part").agg(F.sum("n").alias("asked"))
-                    .withColumn("before", running_before("asked", order))
-                    .where(F.col("filled") + F.col("before") + F.col("asked") <= room).select("wish", "class", "part"))
-        moves = wishes.join(F.broadcast(admitted), ["wish", "class", "part"]).select("group", "start", "wish")  # bounded as above
+        asked = wishes.groupBy("shard", "wish", "filled", "class", "part").agg(F.sum("n").alias("asked"))  # at most 64 parts of 64 classes
+        flows = asked.groupBy("shard", "wish", "filled").agg(F.sum("asked").alias("flow"))  # one row for each two shards
+        back = flows.select(F.col("wish").alias("shard"), F.col("shard").alias("wish"), F.col("flow").alias("back"))
+        extra = F.col("flow") - F.col("swapped")
+        left = F.greatest(F.lit(room) - F.col("filled"), F.lit(0))
+        allowed = (flows.join(back, ["shard", "wish"], "left").withColumn("swapped", F.least("flow", F.coalesce("back", F.lit(0))))
+                   .withColumn("allowed", F.col("swapped") + F.least(extra, F.floor(left * extra / F.greatest(F.sum(extra).over(Window.partitionBy("wish")), F.lit(1)))))
+                   .select("shard", "wish", "allowed"))
+        order = Window.partitionBy("shard", "wish").orderBy(F.desc("class"), "part")
+        admitted = (asked.join(allowed, ["shard", "wish"]).where("asked <= allowed").withColumn("before", running_before("asked", order))
+                    .where("before + asked <= allowed").select("shard", "wish", "class", "part"))
+        moves = wishes.join(F.broadcast(admitted), ["shard", "wish", "class", "part"]).select("group", "start", "wish")  # bounded as above
         state = state.join(moves, ["group", "start"], "left").select("group", "start", "n", F.coalesce("wish", "shard").alias("shard"))
         state.write.parquet(f"{folder}/round-{turn}")
         state = spark.read.parquet(f"{folder}/round-{turn}")
@@ -67,7 +79,8 @@ def shard_documents(docs: DataFrame, shards: int = 8, rounds: int = 5, id_col: s
     ``size`` is the text's UTF-8 length plus 1.  Shards are numbered from 0,
     hold equally many documents give or take one, and number them without gaps
     in ``slot``.  Copies of a text stay together as far as shard sizes allow.
-    Null texts are linked to nothing; repeated rows are placed each.
+    Null texts are linked to nothing; repeated rows are placed each.  An empty
+    table gives no rows.
     """
     spark = docs.sparkSession
     folder = job_dir(spark, "sharding")
@@ -84,7 +97,8 @@ def shard_documents(docs: DataFrame, shards: int = 8, rounds: int = 5, id_col: s
     blocks = rows.where("text_crc32 is not null").groupBy(group.alias("group"), "start").agg(F.count("*").alias("n"))
     linked = blocks.join(blocks.groupBy("group").agg(F.sum("n").alias("copies")).where("copies > 1").select("group"), "group")
     moved = moved_blocks(linked, shards, total // shards, rounds, folder)
-    placed = (rows.withColumn("group", group).join(moved.select("group", "start", F.col("shard").alias("moved")), ["group", "start"], "left")
+    placed = (rows.withColumn("group", group).join(moved.select("group", "start", "n", F.col("shard").alias("moved")), ["group", "start"], "left")
+              .withColumn("draw", F.when(F.col("n") <= SMALL_BLOCK, F.col("text_hash")).otherwise(F.col("draw")))  # copies side by side
               .select("doc_id", "size", "text_crc32", "draw", F.coalesce("moved", F.pmod("start", F.lit(shards))).alias("shard"), F.col("moved").isNull().alias("free")))
 
     # A rank over the whole shard: the place in a bucket after all buckets before it; unlinked documents last.

@@ -23,6 +23,22 @@ def test_shards_are_even_and_keep_copies(spark):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_pairs_of_copies_stay_together(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('text ', id div 2) as text")  # every document has one copy
+    rows = sharding.shard_documents(docs, shards=8).collect()
+    sizes, homes = Counter(r.shard for r in rows), defaultdict(set)
+    for r in rows:
+        homes[r.doc_id // 2].add(r.shard)
+    assert set(sizes.values()) == {500}
+    assert sum(len(h) == 2 for h in homes.values()) <= 40  # of 2000; 1750 of them start apart
+
+
+def test_repeated_rows_fill_shards_evenly(spark):
+    docs = spark.createDataFrame([(5, "same " * 20_000)] * 30 + [(6, None)] * 11, "doc_id long, text string")
+    rows = sharding.shard_documents(docs, shards=4).collect()
+    assert sorted(Counter(r.shard for r in rows).values()) == [10, 10, 10, 11]
+
+
 def vectors(spark, rows):
     return spark.createDataFrame([(i, v, "kept") for i, v in enumerate(rows)], "vec_id long, embedding array<double>, rank string")
 

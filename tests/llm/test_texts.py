@@ -51,6 +51,14 @@ def test_packing_keeps_every_token_and_capacity(docs, no_docs):
     assert packing.packed_pieces(no_docs, path).count() == 0
 
 
+def test_packing_deals_equal_rows_to_all_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "DOCS_PER_GROUP", 100)
+    docs = spark.range(800).selectExpr("7L as doc_id", "'the same text' as text")
+    rows = packing.packed_pieces(docs, tokenizer_file("word_bpe_49k.json")).toPandas()
+    groups = (rows.sequence_id // (1 << 40)).value_counts()
+    assert len(rows) == 800 and len(groups) == 8 and groups.max() < 150
+
+
 @pytest.mark.parametrize("rule", ["residual", "dot"])
 def test_best_fit_fills_bins(rule):
     lengths = np.array([60, 50, 40, 30, 20, 10, 6, 5, 4, 3])
@@ -98,6 +106,26 @@ def test_language_from_letters_alone(spark, docs, no_docs):
     assert {r.lang_pred for r in language.identify_languages(docs, language.train_languages(unlabelled, tokenizer_file("piece_bpe_32k.model"))).collect()} == {"und"}
 
 
+def test_long_words_sum_all_cuts():
+    rng = np.random.default_rng(1)
+    pieces = sorted({"".join(rng.choice(list("abc▁"), rng.integers(1, 6))) for _ in range(150)})
+    chances = rng.random((len(pieces), 2)) / 1000
+    scorer = language.LanguageScorer(language.LanguageModel(("x", "y"), np.zeros(2), tuple(pieces), chances))
+    chance = dict(zip(pieces, chances))
+
+    def plain(word):
+        before, log = [np.ones(2)], np.zeros(2)  # sums up to each place, the nearest first
+        for end in range(1, len(word) + 1):
+            here = before[0] * language.CHAR_CHANCE + sum(b * chance.get(word[end - k:end], 0) for k, b in enumerate(before, 1))
+            before, log = [np.ones(2), *(b / here for b in before[:4])], log + np.log(here)
+        return log
+
+    words = ["".join(rng.choice(list("abc"), n)) for n in (1, 23, 24, 40, 47, 48, 120, 400)]
+    scorer.learn(words)
+    for word in words:
+        assert scorer.scores[scorer.places[word]] == pytest.approx(plain("▁" + word))
+
+
 def test_toxicity_folds_and_spares_exceptions(spark, docs, no_docs):
     model = toxicity.ToxicityModel({"idiot": 5.0}, ("idiot proof",))
     found = toxicity.automaton(model)
