@@ -30,9 +30,9 @@ def held_out(folds: int) -> Column:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log probability of every document under a bigram model of nine tenths of them."""
+    """Log probability of every document under a trigram model of nine tenths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out(10).alias("held_out"))
-    model = ngram_lm.train_bigrams(docs, ~F.col("held_out"))
+    model = ngram_lm.train_ngrams(docs, ~F.col("held_out"), order=3)
     return ngram_lm.score_texts(docs, model, ["doc_id", "held_out"])
 
 

@@ -1,13 +1,14 @@
-"""An interpolated modified Kneser-Ney bigram model, counted and applied in Spark.
+"""An interpolated modified Kneser-Ney n-gram model, counted and applied in Spark.
 
-Training makes two passes over the texts.  The first counts words and writes
-them as sorted hash arrays; a word's place in them is its number.  The second
-counts word pairs and writes them as sorted arrays of pair keys.  Workers map
-all arrays into memory to score texts, so that they hold only the pages they
-touch, however large the corpus is.
+Training first counts words and writes them as sorted hash arrays; a word's
+place in them is its number.  Then it counts the longest n-grams of the texts.
+All shorter ones follow from those: their count is the number of different
+words before them.  Each length is written as sorted arrays of n-gram hashes
+with their figures.  Workers map all arrays into memory to score texts, so that
+they hold only the pages they touch, however large the corpus is.
 
-Both passes reduce each batch to distinct words or pairs before the shuffle,
-and deal them out by hash.  A word that makes up a third of the corpus is one
+Every step reduces its rows to distinct words or n-grams before the shuffle,
+and deals them out by hash.  A word that makes up a third of the corpus is one
 entry for each batch.
 """
 
@@ -24,30 +25,30 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from ludex.llm.storage import mapped_array, save_array, shared_folder
-from ludex.llm.wordhash import mix, text_blocks, word_hashes
+from ludex.llm.wordhash import BASE, mix, text_blocks, word_hashes
 
 END = np.uint64(0xE5D0F7E87)  # stands for the end of a text among the word hashes
 TEXTS_PER_WORD_FILE = 20_000
-TEXTS_PER_PAIR_FILE = 4_000
-WORDS_PER_STATS_FILE = 1 << 16  # at most; fewer when words stand in many pairs
-TOKENS_PER_STATS_FILE = 2_000_000
+TOKENS_PER_FILE = 800_000
 TOKENS_AT_ONCE = 1_500_000
 ADDED = 0.1  # added to each count of the unigram yardstick
 
+# What is known of an n-gram: its count, the counts of all n-grams one word longer that
+# begin with it, and how many of those were counted once, twice, and more often.
+FIGURES = ("seen", "after", "once", "twice", "more")
+
 
 @dataclass(frozen=True)
-class BigramModel:
+class NgramModel:
     """Where a trained model's arrays lie, and its few global figures."""
 
     folder: str
+    order: int                        # words in the longest n-grams
     word_files: tuple[int, ...]       # words in each file, by hash range
-    pair_files: int
-    block: int                        # words whose pair figures share a file
+    files: int                        # for the n-grams of each length
     tokens: int                       # training tokens, ends of texts included
-    pair_types: int                   # distinct pairs
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
-    word_rest: float                  # share of the lower order that goes to all words alike
+    discounts: tuple[tuple[float, float, float], ...]  # by length, from 1
+    any_word: tuple[int, ...]         # the figures of the n-gram without words
 
     @property
     def words(self) -> int:
@@ -67,14 +68,16 @@ def discount_of(counts: np.ndarray, levels: tuple[float, float, float]) -> np.nd
     return np.array([0.0, *levels])[np.minimum(counts, 3)]
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sum of the counts of each."""
-    if not len(keys):
-        return keys, counts
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(counts, first)
+def summed(words: list[np.ndarray], figures: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct n-grams in order, given word by word, and the sum of the figures (rows) of each."""
+    if not words:
+        return words, figures.sum(axis=1, keepdims=True)
+    if not len(words[0]):
+        return words, figures
+    order = np.lexsort(words[::-1])
+    words = [w[order] for w in words]
+    first = np.flatnonzero(np.concatenate(([True], np.any([w[1:] != w[:-1] for w in words], axis=0))))
+    return [w[first] for w in words], np.add.reduceat(figures[:, order], first, axis=1)
 
 
 def with_ends(words: np.ndarray, per_text: np.ndarray, end) -> tuple[np.ndarray, np.ndarray]:
@@ -93,19 +96,19 @@ def token_blocks(batches, column: int):
         yield rows, *with_ends(*word_hashes(data, offsets), END)
 
 
-def array_row_schema(key: str, count: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField(key, T.IntegerType()), T.StructField("keys", T.ArrayType(T.LongType())),
-                         T.StructField("counts", T.ArrayType(count))])
+def row_schema(*columns: str) -> T.StructType:
+    """Rows that hold many words or n-grams of one file."""
+    return T.StructType([T.StructField("file", T.IntegerType()), *(T.StructField(c, T.ArrayType(T.LongType())) for c in columns)])
 
 
-def dealt_rows(files: np.ndarray, keys: np.ndarray, counts: np.ndarray, schema: pa.Schema):
-    """One row for each file number, holding its keys and counts."""
+def dealt_rows(files: np.ndarray, columns: list[np.ndarray], schema: pa.Schema) -> pa.RecordBatch:
+    """One row for each file number, holding its part of the columns."""
     order = np.argsort(files, kind="stable")
-    files, keys, counts = files[order], keys[order].view(np.int64), pa.array(counts[order], schema.field("counts").type.value_type)
-    bounds = np.flatnonzero(np.concatenate(([True], files[1:] != files[:-1])))
+    files = files[order]
+    bounds = np.flatnonzero(np.concatenate(([True], files[1:] != files[:-1]))) if len(files) else files
     ends = pa.array(np.append(bounds, len(files)).astype(np.int32))
-    return pa.RecordBatch.from_arrays([pa.array(files[bounds].astype(np.int32)), pa.ListArray.from_arrays(ends, pa.array(keys)),
-                                       pa.ListArray.from_arrays(ends, counts)], schema=schema)
+    lists = [pa.ListArray.from_arrays(ends, pa.array(c[order].view(np.int64))) for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(files[bounds].astype(np.int32)), *lists], schema=schema)
 
 
 def arrow_schema(schema: T.StructType) -> pa.Schema:
@@ -117,19 +120,19 @@ def values(table: pa.Table, name: str) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *(c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks)])
 
 
-def gathered(make_keys: Callable, deal: Callable, schema: T.StructType) -> Callable:
-    """A task that counts the keys of its texts, a bounded number of tokens at a time."""
+def gathered(words_of: Callable, deal: Callable, schema: T.StructType) -> Callable:
+    """A task that counts the n-grams of its texts, a bounded number of tokens at a time."""
     out = arrow_schema(schema)
 
     def run(batches):
         held, size = [], 0
 
         def flush():
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            return dealt_rows(deal(keys), keys, counts, out)
+            words, counts = summed([np.concatenate(w) for w in zip(*held)], np.ones((1, size), np.int64))
+            return dealt_rows(deal(words), [*words, counts[0]], out)
 
         for _, tokens, starts in token_blocks(batches, 0):
-            held.append(make_keys(tokens, starts))
+            held.append(words_of(tokens, starts))
             size += len(tokens)
             if size >= TOKENS_AT_ONCE:
                 yield flush()
@@ -145,18 +148,18 @@ def count_words(texts: DataFrame, folder: str, bits: int) -> dict[int, tuple[int
     The file number is the first ``bits`` bits of the hash, so that all files
     in a row are one sorted list.
     """
-    schema = array_row_schema("file", T.IntegerType())
-    deal = lambda keys: (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+    schema = row_schema("hash", "seen")
+    deal = lambda words: (words[0] >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(words[0]), np.int64)
 
     def write(table: pa.Table) -> pa.Table:
         file = table.column("file")[0].as_py()
-        words, counts = summed(values(table, "keys").view(np.uint64), values(table, "counts").astype(np.int64))
+        (words,), (counts,) = summed([values(table, "hash").view(np.uint64)], values(table, "seen")[None])
         save_array(folder, f"words-{file}", words)
         save_array(folder, f"word-counts-{file}", counts)
         return pa.table({"file": pa.array([file], pa.int32()), "words": pa.array([len(words)], pa.int64()),
                          "tokens": pa.array([int(counts.sum())], pa.int64())})
 
-    counted = (texts.mapInArrow(gathered(lambda tokens, starts: tokens, deal, schema), schema)
+    counted = (texts.mapInArrow(gathered(lambda tokens, starts: [tokens], deal, schema), schema)
                .groupBy("file").applyInArrow(write, "file int, words long, tokens long"))
     return {r.file: (r.words, r.tokens) for r in counted.collect()}  # one row for each file
 
@@ -166,14 +169,13 @@ def word_numbers(folder: str, sizes: tuple[int, ...], hashes: np.ndarray) -> np.
     bits = len(sizes).bit_length() - 1
     numbers = np.full(len(hashes), -1, np.int64)
     bounds = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange(len(sizes) + 1)) if bits else [0, len(hashes)]
-    before = 0
-    for file, size in enumerate(sizes):
+    before = np.cumsum([0, *sizes])
+    for file in np.flatnonzero(np.diff(bounds)).tolist():
         part = slice(bounds[file], bounds[file + 1])
-        if size and part.start < part.stop:
+        if sizes[file]:
             words = mapped_array(f"{folder}/words-{file}.npy")
-            at = np.minimum(np.searchsorted(words, hashes[part]), size - 1)
-            numbers[part] = np.where(words[at] == hashes[part], at + before, -1)
-        before += size
+            at = np.minimum(np.searchsorted(words, hashes[part]), len(words) - 1)
+            numbers[part] = np.where(words[at] == hashes[part], at + before[file], -1)
     return numbers
 
 
@@ -189,119 +191,131 @@ def before_each(numbers: np.ndarray, starts: np.ndarray, first: int) -> np.ndarr
     return before
 
 
-def pair_file(keys: np.ndarray, files: int) -> np.ndarray:
-    return (mix(keys.view(np.uint64)) % np.uint64(files)).astype(np.int64)
+def ngrams(numbers: np.ndarray, starts: np.ndarray, first: int, order: int) -> list[np.ndarray]:
+    """The n-gram that ends at each token, word by word; before a text stands ``first``, repeated."""
+    words = [numbers]
+    for _ in range(order - 1):
+        words.insert(0, before_each(words[0], starts, first))
+    return words
 
 
-STATS = 5  # of a word as first of a pair: tokens after it, words after it seen once, twice, more; as second: words before it
+def ngram_keys(words: list[np.ndarray]) -> np.ndarray:
+    keys = np.zeros(len(words[0]), np.uint64)
+    for w in words:
+        keys = mix(keys * np.uint64(BASE) + w.view(np.uint64) + np.uint64(1))
+    return keys
 
 
-def count_pairs(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: int, block_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Write the pair counts and each word's part in pairs.
+def file_of(keys: np.ndarray, files: int) -> np.ndarray:
+    """File of each n-gram hash; later files hold larger hashes."""
+    return ((keys >> np.uint64(32)) * np.uint64(files) >> np.uint64(32)).astype(np.int64)
 
-    Returns how many pairs occur 1 to 4 times, and how many words follow 1 to
-    4 different words.
-    """
-    total = sum(sizes)
-    schema = array_row_schema("file", T.IntegerType())
-    stats_schema = array_row_schema("block", T.LongType())
-    stats_arrow = arrow_schema(stats_schema)
 
-    def pair_keys(tokens, starts):
-        numbers = numbered(folder, sizes, tokens)
-        return before_each(numbers, starts, total) * (total + 1) + numbers
+def deal_ngrams(words: list[np.ndarray], figures: np.ndarray, files: int) -> np.ndarray:
+    return file_of(ngram_keys(words), files) if words else np.zeros(figures.shape[1], np.int64)
 
-    def write_pairs(table: pa.Table) -> pa.Table:
-        file = table.column("file")[0].as_py()
-        keys, counts = summed(values(table, "keys"), values(table, "counts").astype(np.int64))
-        save_array(folder, f"pairs-{file}", keys)
-        save_array(folder, f"pair-counts-{file}", counts.astype(np.uint32 if counts.max() < 1 << 32 else np.int64))
-        first, second = keys // (total + 1), keys % (total + 1)
-        level = np.minimum(counts, 3)
-        after, n_after = summed(np.concatenate((first * STATS, first * STATS + level)), np.concatenate((counts, np.ones_like(counts))))
-        follows, n_follows = np.unique(second * STATS + 4, return_counts=True)
-        slots, amounts = np.concatenate((after, follows)), np.concatenate((n_after, n_follows))
-        rows = dealt_rows(slots // STATS // block_words, slots, amounts, stats_arrow)
-        times = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-        tail = dealt_rows(np.full(4, -1), np.arange(4), times, stats_arrow)
-        return pa.Table.from_batches([rows, tail])
-
-    def write_stats(table: pa.Table) -> pa.Table:
-        block = table.column("block")[0].as_py()
-        slots, amounts = summed(values(table, "keys"), values(table, "counts").astype(np.int64))
-        if block < 0:
-            times = np.zeros(4, np.int64)
-            times[slots] = amounts
-        else:
-            first = block * block_words
-            stats = np.zeros((min(block_words, total + 1 - first), STATS), np.int64)
-            stats.reshape(-1)[slots - first * STATS] = amounts
-            save_array(folder, f"stats-{block}", stats)
-            times = np.bincount(np.minimum(stats[:, 4], 5), minlength=6)[1:5]
-        return pa.table({"block": pa.array([block], pa.int32()), "times": pa.array([times.tolist()], pa.list_(pa.int64()))})
 
-    rows = (texts.mapInArrow(gathered(pair_keys, lambda keys: pair_file(keys, files), schema), schema)
-            .groupBy("file").applyInArrow(write_pairs, stats_schema)
-            .groupBy("block").applyInArrow(write_stats, "block int, times array<long>").collect())  # one row for each block of words
-    pairs = sum((np.array(r.times) for r in rows if r.block < 0), np.zeros(4, np.int64))
-    return pairs, sum((np.array(r.times) for r in rows if r.block >= 0), np.zeros(4, np.int64))
+def save_ngrams(folder: str, name: str, keys: np.ndarray, figures: np.ndarray) -> None:
+    """Write n-gram hashes in order, and for each the number of its set of figures, as few sets are different."""
+    order = np.argsort(keys)
+    factors = mix(np.arange(1, len(figures) + 1, dtype=np.uint64))
+    _, at, kind = np.unique((figures.view(np.uint64) * factors[:, None]).sum(axis=0), return_index=True, return_inverse=True)
+    save_array(folder, f"keys-{name}", keys[order])
+    save_array(folder, f"kinds-{name}", kind[order].astype(np.min_scalar_type(len(at))))
+    save_array(folder, f"figures-{name}", figures[:, at])
 
 
-def train_bigrams(docs: DataFrame, learn: Column | None = None, text_col: str = "text") -> BigramModel:
-    """Count a bigram model from the rows for which ``learn`` holds, or from all.
+def count_ngrams(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: int, order: int) -> tuple[dict[int, np.ndarray], np.ndarray]:
+    """Write the n-grams of all lengths up to ``order`` with their figures.
 
-    Null texts count as empty: they hold only the end of a text.  The model's
-    arrays are written below the shared checkpoint folder.
+    Returns, by length, how many n-grams were counted 1 to 4 times, and the
+    figures of the n-gram without words.
     """
-    folder = shared_folder(docs.sparkSession, "bigram-model")
+    first = sum(sizes)  # the number after all words
+
+    def columns(length: int) -> list[str]:
+        return [f"word_{i}" for i in range(length)]
+
+    def shorten(length: int, schema: T.StructType) -> Callable:
+        """Writes a file of n-grams and gives what they add to the figures of those one word shorter."""
+        out = arrow_schema(schema)
+
+        def write(table: pa.Table) -> pa.Table:
+            file = table.column("file")[0].as_py()
+            if file < 0:  # how often counts occur among longer n-grams
+                times = values(table, "seen").reshape(-1, 4).sum(axis=0)
+                return pa.Table.from_batches([note(file, times)])
+            names = [n for n in FIGURES if n in table.column_names]
+            words, figures = summed([values(table, c) for c in columns(length)], np.stack([values(table, n) for n in names]))
+            save_ngrams(folder, f"{length}-{file}", ngram_keys(words), figures)
+            real = figures[0] > 0  # others only stand before the first word of a text
+            words, seen = [w[real] for w in words], figures[0, real]
+            none, one = np.zeros_like(seen), np.ones_like(seen)
+            begins = np.stack([none, seen, seen == 1, seen == 2, seen > 2])
+            ends = np.stack([one, none, none, none, none])
+            words, figures = summed([np.concatenate(w) for w in zip(words[:-1], words[1:])], np.concatenate((begins, ends), axis=1))
+            times = np.bincount(np.minimum(seen, 5), minlength=6)[1:5]
+            return pa.Table.from_batches([dealt_rows(deal_ngrams(words, figures, files), [*words, *figures], out), note(-length, times)])
+
+        def note(file: int, times: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{"file": file} | {n: times.tolist() if n == "seen" else [] for n in out.names[1:]}], schema=out)
+
+        return write
+
+    schema = row_schema(*columns(order), "seen")
+    rows = texts.mapInArrow(gathered(lambda tokens, starts: ngrams(numbered(folder, sizes, tokens), starts, first, order),
+                                     lambda words: file_of(ngram_keys(words), files), schema), schema)
+    for length in range(order, 0, -1):
+        schema = row_schema(*columns(length - 1), *FIGURES)
+        rows = rows.groupBy("file").applyInArrow(shorten(length, schema), schema)
+    times, any_word = {n: np.zeros(4, np.int64) for n in range(1, order + 1)}, np.zeros(len(FIGURES), np.int64)
+    for r in rows.collect():  # two short rows for each file of single words
+        if r.file < 0:
+            times[-r.file] += r.seen
+        else:
+            any_word += [r[n][0] for n in FIGURES]
+    return times, any_word
+
+
+def train_ngrams(docs: DataFrame, learn: Column | None = None, order: int = 3, text_col: str = "text") -> NgramModel:
+    """Count a model of ``order`` words from the rows for which ``learn`` holds, or from all.
+
+    Null texts count as empty: they hold only the end of a text.  Repeated rows
+    count as often as they occur.  The model's arrays are written below the
+    shared checkpoint folder.
+    """
+    folder = shared_folder(docs.sparkSession, "ngram-model")
     texts = (docs if learn is None else docs.where(learn)).select(F.col(text_col).cast("string").alias("text"))
     rows = texts.count()
-    bits = max(0, rows // TEXTS_PER_WORD_FILE).bit_length()
-    files = 1 + rows // TEXTS_PER_PAIR_FILE
     if not rows:
-        return BigramModel(folder, (0,), files, 1, 0, 0, discounts(np.zeros(4)), discounts(np.zeros(4)), 1.0)
+        return NgramModel(folder, order, (0,), 1, 0, (discounts(np.zeros(4)),) * order, (0,) * len(FIGURES))
+    bits = max(0, rows // TEXTS_PER_WORD_FILE).bit_length()
     found = count_words(texts, folder, bits)
     sizes = tuple(found.get(i, (0, 0))[0] for i in range(1 << bits))
     tokens = sum(t for _, t in found.values())
-    block = max(256, min(WORDS_PER_STATS_FILE, sum(sizes) * TOKENS_PER_STATS_FILE // tokens))
-    pair_times, word_times = count_pairs(texts, folder, sizes, files, block)
-    levels = discounts(word_times)
-    stats = [mapped_array(f"{folder}/stats-{b}.npy")[:, 4] for b in range(1 + sum(sizes) // block)]
-    types = sum(int(s.sum()) for s in stats)
-    rest = sum(float(discount_of(s, levels).sum()) for s in stats) / types
-    return BigramModel(folder, sizes, files, block, tokens, types, discounts(pair_times), levels, rest)
-
-
-def pair_counts(model: BigramModel, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """How often each pair of word numbers occurs in the training texts."""
-    keys, back = np.unique(first * (model.words + 1) + second, return_inverse=True)
-    files = pair_file(keys, model.pair_files)
-    order = np.argsort(files, kind="stable")
-    bounds = np.searchsorted(files[order], np.arange(model.pair_files + 1))
-    counts = np.zeros(len(keys), np.int64)
-    for file in np.unique(files).tolist():
-        own = order[bounds[file]:bounds[file + 1]]
+    files = 1 + tokens // TOKENS_PER_FILE
+    times, any_word = count_ngrams(texts, folder, sizes, files, order)
+    return NgramModel(folder, order, sizes, files, tokens, tuple(discounts(times[n]) for n in range(1, order + 1)), tuple(any_word.tolist()))
+
+
+def stored_figures(model: NgramModel, words: list[np.ndarray]) -> np.ndarray:
+    """The figures (rows) of each n-gram; zeros for those that the training texts lack."""
+    keys, back = np.unique(ngram_keys(words), return_inverse=True)
+    bounds = np.searchsorted(file_of(keys, model.files), np.arange(model.files + 1))
+    out = np.zeros((len(FIGURES), len(keys)), np.int64)
+    for file in np.flatnonzero(np.diff(bounds)).tolist():
+        part, name = slice(bounds[file], bounds[file + 1]), f"{len(words)}-{file}.npy"
         try:
-            known = mapped_array(f"{model.folder}/pairs-{file}.npy")
-        except FileNotFoundError:  # no training pair has this file's hashes
+            known = mapped_array(f"{model.folder}/keys-{name}")
+        except FileNotFoundError:  # no training n-gram has this file's hashes
             continue
-        at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
-        hit = known[at] == keys[own]
-        counts[own[hit]] = mapped_array(f"{model.folder}/pair-counts-{file}.npy")[at[hit]]
-    return counts[back]
-
-
-def word_stats(model: BigramModel, numbers: np.ndarray) -> np.ndarray:
-    """The stored figures of each distinct word number; zeros for -1."""
-    out = np.zeros((len(numbers), STATS), np.int64)
-    block = np.where(numbers < 0, -1, numbers // model.block)
-    for b in np.unique(block[block >= 0]).tolist():
-        own = np.flatnonzero(block == b)
-        out[own] = mapped_array(f"{model.folder}/stats-{b}.npy")[numbers[own] - b * model.block]
-    return out
+        at = np.minimum(np.searchsorted(known, keys[part]), len(known) - 1)
+        figures = mapped_array(f"{model.folder}/figures-{name}")[:, mapped_array(f"{model.folder}/kinds-{name}")[at]]
+        out[:len(figures), part] = figures * (known[at] == keys[part])
+    return out[:, back]
 
 
-def stored_counts(model: BigramModel, numbers: np.ndarray) -> np.ndarray:
+def stored_counts(model: NgramModel, numbers: np.ndarray) -> np.ndarray:
     """Training count of each sorted word number; 0 for -1."""
     out, before = np.zeros(len(numbers), np.int64), 0
     for file, size in enumerate(model.word_files):
@@ -312,29 +326,29 @@ def stored_counts(model: BigramModel, numbers: np.ndarray) -> np.ndarray:
     return out
 
 
-def token_scores(model: BigramModel, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def token_scores(model: NgramModel, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Training count, log10 unigram yardstick and log10 model probability of each token."""
     if not model.tokens:
         return np.zeros(len(tokens), np.int64), np.zeros(len(tokens)), np.zeros(len(tokens))
     numbers = numbered(model.folder, model.word_files, tokens)
-    first = before_each(numbers, starts, model.words)
-    distinct, back = np.unique(np.concatenate((numbers, [model.words])), return_inverse=True)
-    stats, count = word_stats(model, distinct), stored_counts(model, distinct)[back[:-1]]
-    at, at_first = back[:-1], np.searchsorted(distinct, first)
-
-    lower = (np.maximum(stats[:, 4] - discount_of(stats[:, 4], model.word_discounts), 0) / model.pair_types
-             + model.word_rest / (model.words + 1))
-    after = np.maximum(stats[:, 0], 1)
-    rest = np.where(stats[:, 0] > 0, stats[:, 1:4] @ np.array(model.pair_discounts) / after, 1.0)
-    seen = np.zeros(len(tokens), np.int64)
-    known = (numbers >= 0) & (first >= 0)
-    seen[known] = pair_counts(model, first[known], numbers[known])
-    chance = (seen - discount_of(seen, model.pair_discounts)) / after[at_first] + rest[at_first] * lower[at]
+    distinct, back = np.unique(numbers, return_inverse=True)
+    count = stored_counts(model, distinct)[back]
     base = np.log10((count + ADDED) / (model.tokens + ADDED * (model.words + 1)))
+
+    words = ngrams(numbers, starts, model.words, model.order)
+    chance = np.full(len(tokens), 1 / (model.words + 1))
+    before = np.repeat(np.array(model.any_word)[:, None], len(tokens), axis=1)  # figures of the words before each token
+    for length, levels in enumerate(model.discounts, 1):
+        figures = stored_figures(model, words[-length:])
+        seen, after = figures[0], before[1]
+        mixed = (seen - discount_of(seen, levels) + np.array(levels) @ before[2:] * chance) / np.maximum(after, 1)
+        chance = np.where(after > 0, mixed, chance)
+        before = np.concatenate((figures[:, :1], figures[:, :-1]), axis=1)
+        before[:, starts] = stored_figures(model, [np.array([model.words])] * length)
     return count, base, np.log10(chance)
 
 
-def score_texts(docs: DataFrame, model: BigramModel, keep=("doc_id",), text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, keep=("doc_id",), text_col: str = "text") -> DataFrame:
     """Columns ``keep`` of every row with its token counts and log10 probabilities.
 
     ``score`` is the log10 probability of the whole text under the model and

@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -66,33 +67,42 @@ def test_best_fit_fills_bins(rule):
     assert np.bincount(bins, lengths).max() <= 64 and len(set(bins)) == 4
 
 
-def plain_bigrams(train, text):
-    """Interpolated modified Kneser-Ney probability, from its definition."""
-    from collections import Counter
-
-    split = lambda t: [*(t or "").lower().split(), None]
-    pairs = Counter(p for t in train for p in zip(["<start>", *split(t)], split(t)))
-    follows = Counter(b for _, b in pairs)
-    times = lambda c: np.array([sum(v == k for v in c.values()) for k in (1, 2, 3, 4)])
-    d2, d1 = ((0, *ngram_lm.discounts(times(c))) for c in (pairs, follows))
-    rest1 = sum(d1[min(c, 3)] for c in follows.values()) / len(pairs)
-    total = 0.0
-    for a, b in zip(["<start>", *split(text)], split(text)):
-        lower = max(follows[b] - d1[min(follows[b], 3)], 0) / len(pairs) + rest1 / (len(follows) + 1)
-        after = [c for (x, _), c in pairs.items() if x == a]
-        n = sum(after)
-        total += np.log10((max(pairs[a, b] - d2[min(pairs[a, b], 3)], 0) + sum(d2[min(c, 3)] for c in after) * lower) / n if n else lower)
-    return total
-
-
-def test_bigram_scores_equal_definition(spark):
+def plain_ngrams(train, order):
+    """Interpolated modified Kneser-Ney log probability of a text, from its definition."""
+    split = lambda t: [*["<start>"] * (order - 1), *(t or "").lower().split(), None]
+    grams = lambda t: [tuple(split(t)[i:i + order]) for i in range(len(split(t)) - order + 1)]
+    counts = {order: Counter(g for t in train for g in grams(t))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])  # different words before
+    take = {n: (0, *ngram_lm.discounts(np.array([sum(v == k for v in c.values()) for k in (1, 2, 3, 4)]))) for n, c in counts.items()}
+    follow = {}
+    for n, c in counts.items():
+        for g, v in c.items():
+            follow.setdefault(g[:-1], []).append(v)
+
+    def chance(g):
+        if not g:
+            return 1 / (len(counts[1]) + 1)
+        after, d = follow.get(g[:-1], []), take[len(g)]
+        lower = chance(g[1:])
+        seen = counts[len(g)][g]
+        return (seen - d[min(seen, 3)] + sum(d[min(v, 3)] for v in after) * lower) / sum(after) if after else lower
+
+    return lambda text: sum(np.log10(chance(g)) for g in grams(text))
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_ngram_scores_equal_definition(spark, monkeypatch, order):
+    monkeypatch.setattr(ngram_lm, "TOKENS_PER_FILE", 100)
     rng = np.random.default_rng(5)
-    texts = [None, "", *(" ".join(rng.choice(list("abcdefgh"), rng.integers(1, 12))) for _ in range(60)), "a new\tWORD a"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    model = ngram_lm.train_bigrams(docs, docs.doc_id % 4 != 0)
+    texts = [None, "", *(" ".join(rng.choice(list("abcdefgh"), rng.integers(1, 12))) for _ in range(60)), "a new\tWORD a", "a b c", "a b c", "a b " * 5000]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, score string").repartition(3)
+    model = ngram_lm.train_ngrams(docs, docs.doc_id % 4 != 0, order)
+    plain = plain_ngrams([t for i, t in enumerate(texts) if i % 4], order)
     for r in ngram_lm.score_texts(docs, model).collect():
-        assert r.score == pytest.approx(plain_bigrams([t for i, t in enumerate(texts) if i % 4], texts[r.doc_id]))
-    empty = ngram_lm.train_bigrams(docs.limit(0))
+        assert r.score == pytest.approx(plain(texts[r.doc_id]))
+    assert ngram_lm.score_texts(docs.limit(0), model).count() == 0
+    empty = ngram_lm.train_ngrams(docs.limit(0))
     assert {r.score for r in ngram_lm.score_texts(docs, empty).collect()} == {0.0}
 
 
