@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from ludex.llm.storage import mapped_array, save_array, shared_folder
 from ludex.llm.wordhash import BASE, mix, text_blocks, word_hashes
@@ -97,27 +98,34 @@ def token_blocks(batches, column: int):
 
 
 def row_schema(*columns: str) -> T.StructType:
-    """Rows that hold many words or n-grams of one file."""
-    return T.StructType([T.StructField("file", T.IntegerType()), *(T.StructField(c, T.ArrayType(T.LongType())) for c in columns)])
+    """Rows that hold many words or n-grams of one file, each column as compressed 64-bit integers."""
+    return T.StructType([T.StructField("file", T.IntegerType()), *(T.StructField(c, T.BinaryType()) for c in columns)])
+
+
+def compressed(numbers: np.ndarray) -> bytes:
+    """First bytes of all numbers, then all second bytes and so on, as high bytes are mostly alike."""
+    return ZstdCompressor(level=1).compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T))
+
+
+def restored(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
 
 
 def dealt_rows(files: np.ndarray, columns: list[np.ndarray], schema: pa.Schema) -> pa.RecordBatch:
     """One row for each file number, holding its part of the columns."""
     order = np.argsort(files, kind="stable")
     files = files[order]
-    bounds = np.flatnonzero(np.concatenate(([True], files[1:] != files[:-1]))) if len(files) else files
-    ends = pa.array(np.append(bounds, len(files)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(ends, pa.array(c[order].view(np.int64))) for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array(files[bounds].astype(np.int32)), *lists], schema=schema)
+    ends = np.flatnonzero(np.concatenate((files[1:] != files[:-1], [True]))) + 1 if len(files) else files
+    parts = [[compressed(part) for part in np.split(c[order], ends[:-1])] if len(files) else [] for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(files[ends - 1].astype(np.int32)), *(pa.array(p, pa.binary()) for p in parts)], schema=schema)
 
 
 def arrow_schema(schema: T.StructType) -> pa.Schema:
-    return pa.schema([pa.field(f.name, pa.list_(to_arrow_type(f.dataType.elementType)) if isinstance(f.dataType, T.ArrayType)
-                               else to_arrow_type(f.dataType)) for f in schema.fields])
+    return pa.schema([pa.field(f.name, to_arrow_type(f.dataType)) for f in schema.fields])
 
 
 def values(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *(c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks)])
+    return np.concatenate([np.empty(0, np.int64), *(restored(data) for data in table.column(name).to_pylist() if data)])
 
 
 def gathered(words_of: Callable, deal: Callable, schema: T.StructType) -> Callable:
@@ -258,7 +266,7 @@ def count_ngrams(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: i
             return pa.Table.from_batches([dealt_rows(deal_ngrams(words, figures, files), [*words, *figures], out), note(-length, times)])
 
         def note(file: int, times: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([{"file": file} | {n: times.tolist() if n == "seen" else [] for n in out.names[1:]}], schema=out)
+            return pa.RecordBatch.from_pylist([{"file": file} | {n: compressed(times) if n == "seen" else b"" for n in out.names[1:]}], schema=out)
 
         return write
 
@@ -271,9 +279,9 @@ def count_ngrams(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: i
     times, any_word = {n: np.zeros(4, np.int64) for n in range(1, order + 1)}, np.zeros(len(FIGURES), np.int64)
     for r in rows.collect():  # two short rows for each file of single words
         if r.file < 0:
-            times[-r.file] += r.seen
+            times[-r.file] += restored(r.seen)
         else:
-            any_word += [r[n][0] for n in FIGURES]
+            any_word += [restored(r[n])[0] for n in FIGURES]
     return times, any_word
 
 
