@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from ludex.operators.aggregate import group_sum, group_sum_measures
 
 
+# Ranges of values between a number and its double, when all values are ranked; at most 33,000 in all.
+RANGES_PER_DOUBLING = 16
+
+
 def _order(measure: str, key: str, descending: bool = True):
     if descending:
         return [F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last()]
@@ -106,9 +110,16 @@ def row_at(df: DataFrame, position: int, order: str) -> DataFrame:
 def with_rank(df: DataFrame, measure: str) -> DataFrame:
     """Adds ``rank``: 1 plus the number of rows with a larger ``measure`` (never NULL); equal ones share it.
 
-    Rows are counted per value first, so only the different values are put in
-    order in one place, not the rows.
+    Rows are counted per value, and values put in order within ranges that
+    grow with their size.  A rank is the place in the range after all rows of
+    larger ranges, so no task has to order all values.
     """
-    larger = Window.orderBy(F.desc(measure)).rowsBetween(Window.unboundedPreceding, -1)
-    values = df.groupBy(measure).agg(F.count("*").alias("__n"))
-    return df.join(values.select(measure, (F.coalesce(F.sum("__n").over(larger), F.lit(0)) + 1).alias("rank")), measure)
+    size = F.floor(F.lit(RANGES_PER_DOUBLING) * F.log2(F.abs(F.col(measure).cast("double")) + 1))
+    values = (df.groupBy(measure).agg(F.count("*").alias("__n"))
+              .withColumn("__range", F.when(F.col(measure) < 0, -size).otherwise(size)))
+    before = Window.unboundedPreceding, -1
+    above = F.sum("__n").over(Window.orderBy(F.desc("__range")).rowsBetween(*before))  # one row for each range
+    ranges = values.groupBy("__range").agg(F.sum("__n").alias("__n")).select("__range", F.coalesce(above, F.lit(0)).alias("__above"))
+    larger = F.sum("__n").over(Window.partitionBy("__range").orderBy(F.desc(measure)).rowsBetween(*before))
+    ranks = values.join(F.broadcast(ranges), "__range").select(measure, (F.col("__above") + F.coalesce(larger, F.lit(0)) + 1).alias("rank"))
+    return df.join(ranks, measure)

@@ -17,7 +17,7 @@ from ludex.operators import aggregate, ranking, stats, timeseries
 from ludex.plans.analysis import (CORRELATED_PAIRS, FORECAST_FROM, FORECAST_TO, HYPOTHESES, PIVOT_YEARS,
                                   REGIONS, RELEASE_PERIODS, SCORE_TOLERANCE, TOP_K, TREND_CURR, TREND_PREV)
 from ludex.plans import sqlparts as q
-from ludex.plans.cleaning import run_clean_job
+from ludex.plans.cleaning import clean_rows, run_clean_job
 from ludex.session import job_dir
 from ludex.sources.tables import read_game_rows
 
@@ -131,14 +131,13 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five platforms and genres per region plus NA sales by rating, one table.
 
-    Computed from the pre-aggregated sales table of one pass over the clean
-    rows.
+    Computed from the pre-aggregated sales table, which is written in one pass
+    over the export; the clean rows are not.
     """
     out = job_dir(spark, "regional_profile")
-    clean = run_clean_job(spark, read_game_rows(spark, data_dir), out, audit=False).clean
-    rollup = aggregate.rollup_table(clean, ROLLUP_KEYS, ROLLUP_MEASURES)
-    regional_table(regional_sections(clean, rollup)).write.parquet(f"{out}/profile")
-    return spark.read.parquet(f"{out}/profile")
+    clean = clean_rows(spark, data_dir)
+    aggregate.rollup_table(clean, ("platform", "genre", "rating"), REGIONS).write.parquet(f"{out}/rollup")
+    return regional_table(regional_sections(clean, spark.read.parquet(f"{out}/rollup")))
 
 
 def full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

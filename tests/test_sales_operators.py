@@ -89,3 +89,11 @@ def test_cleaning_steps(spark):
     assert column(clean.rescale(clean.coerce_double(raw, ["u"]), "u", 10, "scaled"), "scaled") == [None, 81.0, None]
     assert clean.select_columns(raw, ["r", "u"]).columns == ["r", "u"]
     assert column(clean.drop_missing(raw, ["u", "r"]), "u") == ["8.1"]
+
+
+def test_with_rank_over_all_magnitudes(spark):
+    values = [0.0, 0.01, 0.01, 0.02, 5.0, 5.0, 5.0, 1023.5, 1e20, 3e20, -2.5, -2.5, -700.0]
+    df = spark.createDataFrame([(v,) for v in values], "total double")
+    found = {(r.total, r["rank"]) for r in ranking.with_rank(df, "total").collect()}
+    assert found == {(v, 1 + sum(other > v for other in values)) for v in values}
+    assert ranking.with_rank(df.limit(0), "total").count() == 0
