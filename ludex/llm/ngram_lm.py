@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney n-gram model, counted and applied in Spark.
 
-Training first counts words and writes them as sorted hash arrays; a word's
-place in them is its number.  Then it counts the longest n-grams of the texts.
+Training first counts words and writes them as sorted hash arrays with a number
+for each word, small for frequent ones, so that n-grams compress well.  Then it counts the longest n-grams of the texts.
 All shorter ones follow from those: their count is the number of different
 words before them.  Each length is written as sorted arrays of n-gram hashes
 with their figures.  Workers map all arrays into memory to score texts, so that
@@ -31,9 +31,13 @@ from ludex.llm.wordhash import BASE, mix, text_blocks, word_hashes
 END = np.uint64(0xE5D0F7E87)  # stands for the end of a text among the word hashes
 TEXTS_PER_WORD_FILE = 20_000
 TOKENS_PER_FILE = 800_000
+KEYS_PER_BUCKET = 32
 TOKENS_AT_ONCE = 1_500_000
 ADDED = 0.1  # added to each count of the unigram yardstick
 
+# Columns that rise within each row of `row_schema`; only their steps are kept.
+RISING = ("hash", "word_0")
+
 # What is known of an n-gram: its count, the counts of all n-grams one word longer that
 # begin with it, and how many of those were counted once, twice, and more often.
 FIGURES = ("seen", "after", "once", "twice", "more")
@@ -55,6 +59,15 @@ class NgramModel:
     def words(self) -> int:
         return sum(self.word_files)
 
+    @property
+    def start(self) -> int:
+        return start_number(self.word_files)
+
+
+def start_number(sizes: tuple[int, ...]) -> int:
+    """The number that stands before the first word of a text; all words have smaller ones."""
+    return max(sizes) * len(sizes)
+
 
 def discounts(times: np.ndarray) -> tuple[float, float, float]:
     """What to take off counts of 1, 2 and 3 or more, from how often counts 1 to 4 occur."""
@@ -116,7 +129,8 @@ def dealt_rows(files: np.ndarray, columns: list[np.ndarray], schema: pa.Schema)
     order = np.argsort(files, kind="stable")
     files = files[order]
     ends = np.flatnonzero(np.concatenate((files[1:] != files[:-1], [True]))) + 1 if len(files) else files
-    parts = [[compressed(part) for part in np.split(c[order], ends[:-1])] if len(files) else [] for c in columns]
+    parts = [[compressed(np.diff(part.view(np.int64), prepend=0) if name in RISING else part) for part in np.split(c[order], ends[:-1])]
+             if len(files) else [] for name, c in zip(schema.names[1:], columns)]
     return pa.RecordBatch.from_arrays([pa.array(files[ends - 1].astype(np.int32)), *(pa.array(p, pa.binary()) for p in parts)], schema=schema)
 
 
@@ -125,7 +139,8 @@ def arrow_schema(schema: T.StructType) -> pa.Schema:
 
 
 def values(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *(restored(data) for data in table.column(name).to_pylist() if data)])
+    parts = (restored(data) for data in table.column(name).to_pylist() if data)
+    return np.concatenate([np.empty(0, np.int64), *(np.cumsum(p) if name in RISING else p for p in parts)])
 
 
 def gathered(words_of: Callable, deal: Callable, schema: T.StructType) -> Callable:
@@ -153,8 +168,8 @@ def gathered(words_of: Callable, deal: Callable, schema: T.StructType) -> Callab
 def count_words(texts: DataFrame, folder: str, bits: int) -> dict[int, tuple[int, int]]:
     """Write the sorted word hashes; gives words and tokens by file number.
 
-    The file number is the first ``bits`` bits of the hash, so that all files
-    in a row are one sorted list.
+    The file number is the first ``bits`` bits of the hash.  Beside the hashes
+    lie the words' ranks by count within the file, and the counts by rank.
     """
     schema = row_schema("hash", "seen")
     deal = lambda words: (words[0] >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(words[0]), np.int64)
@@ -163,7 +178,11 @@ def count_words(texts: DataFrame, folder: str, bits: int) -> dict[int, tuple[int
         file = table.column("file")[0].as_py()
         (words,), (counts,) = summed([values(table, "hash").view(np.uint64)], values(table, "seen")[None])
         save_array(folder, f"words-{file}", words)
-        save_array(folder, f"word-counts-{file}", counts)
+        by_count = np.argsort(-counts, kind="stable")
+        ranks = np.empty(len(words), np.min_scalar_type(len(words)))
+        ranks[by_count] = np.arange(len(words))
+        save_array(folder, f"word-ranks-{file}", ranks)
+        save_array(folder, f"word-counts-{file}", counts[by_count].astype(np.min_scalar_type(counts.max(initial=0))))
         return pa.table({"file": pa.array([file], pa.int32()), "words": pa.array([len(words)], pa.int64()),
                          "tokens": pa.array([int(counts.sum())], pa.int64())})
 
@@ -173,17 +192,20 @@ def count_words(texts: DataFrame, folder: str, bits: int) -> dict[int, tuple[int
 
 
 def word_numbers(folder: str, sizes: tuple[int, ...], hashes: np.ndarray) -> np.ndarray:
-    """Place of each hash in the sorted word list, or -1.  ``hashes`` must be sorted."""
+    """Number of each word by its hash, or -1.  ``hashes`` must be sorted.
+
+    The most frequent words of all files come first, then the second of each, and so on.
+    """
     bits = len(sizes).bit_length() - 1
     numbers = np.full(len(hashes), -1, np.int64)
     bounds = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange(len(sizes) + 1)) if bits else [0, len(hashes)]
-    before = np.cumsum([0, *sizes])
     for file in np.flatnonzero(np.diff(bounds)).tolist():
         part = slice(bounds[file], bounds[file + 1])
         if sizes[file]:
             words = mapped_array(f"{folder}/words-{file}.npy")
             at = np.minimum(np.searchsorted(words, hashes[part]), len(words) - 1)
-            numbers[part] = np.where(words[at] == hashes[part], at + before[file], -1)
+            ranks = mapped_array(f"{folder}/word-ranks-{file}.npy")[at].astype(np.int64)
+            numbers[part] = np.where(words[at] == hashes[part], ranks * len(sizes) + file, -1)
     return numbers
 
 
@@ -223,9 +245,22 @@ def deal_ngrams(words: list[np.ndarray], figures: np.ndarray, files: int) -> np.
     return file_of(ngram_keys(words), files) if words else np.zeros(figures.shape[1], np.int64)
 
 
-def save_ngrams(folder: str, name: str, keys: np.ndarray, figures: np.ndarray) -> None:
-    """Write n-gram hashes in order, and for each the number of its set of figures, as few sets are different."""
-    order = np.argsort(keys)
+def bucket_of(keys: np.ndarray, files: int, buckets: int) -> np.ndarray:
+    """Bucket of each n-gram hash within its file, for ``buckets`` a power of two."""
+    place = (keys >> np.uint64(32)) * np.uint64(files) & np.uint64(0xFFFFFFFF)
+    return (place * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def save_ngrams(folder: str, name: str, keys: np.ndarray, figures: np.ndarray, files: int) -> None:
+    """Write n-gram hashes in order, and for each the number of its set of figures, as few sets are different.
+
+    File and bucket stand for a hash's upper half, so only the lower half is
+    written.  An unknown n-gram passes for a known one in 1 of 100 million cases at most.
+    """
+    buckets = 1 << (len(keys) // KEYS_PER_BUCKET).bit_length()
+    bucket, keys = bucket_of(keys, files, buckets), keys.astype(np.uint32)
+    order = np.lexsort((keys, bucket))
+    save_array(folder, f"bounds-{name}", np.searchsorted(bucket[order], np.arange(buckets + 1)).astype(np.uint32))
     factors = mix(np.arange(1, len(figures) + 1, dtype=np.uint64))
     _, at, kind = np.unique((figures.view(np.uint64) * factors[:, None]).sum(axis=0), return_index=True, return_inverse=True)
     save_array(folder, f"keys-{name}", keys[order])
@@ -239,7 +274,7 @@ def count_ngrams(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: i
     Returns, by length, how many n-grams were counted 1 to 4 times, and the
     figures of the n-gram without words.
     """
-    first = sum(sizes)  # the number after all words
+    first = start_number(sizes)
 
     def columns(length: int) -> list[str]:
         return [f"word_{i}" for i in range(length)]
@@ -255,7 +290,7 @@ def count_ngrams(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: i
                 return pa.Table.from_batches([note(file, times)])
             names = [n for n in FIGURES if n in table.column_names]
             words, figures = summed([values(table, c) for c in columns(length)], np.stack([values(table, n) for n in names]))
-            save_ngrams(folder, f"{length}-{file}", ngram_keys(words), figures)
+            save_ngrams(folder, f"{length}-{file}", ngram_keys(words), figures, files)
             real = figures[0] > 0  # others only stand before the first word of a text
             words, seen = [w[real] for w in words], figures[0, real]
             none, one = np.zeros_like(seen), np.ones_like(seen)
@@ -306,6 +341,15 @@ def train_ngrams(docs: DataFrame, learn: Column | None = None, order: int = 3, t
     return NgramModel(folder, order, sizes, files, tokens, tuple(discounts(times[n]) for n in range(1, order + 1)), tuple(any_word.tolist()))
 
 
+def places(known: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """First place from ``low`` where ``known`` is not below each wanted value, or ``high``; it must rise between them."""
+    while (open_ := low < high).any():
+        middle = (low + high) // 2
+        below = known[np.minimum(middle, len(known) - 1)] < wanted
+        low, high = np.where(open_ & below, middle + 1, low), np.where(open_ & ~below, middle, high)
+    return low
+
+
 def stored_figures(model: NgramModel, words: list[np.ndarray]) -> np.ndarray:
     """The figures (rows) of each n-gram; zeros for those that the training texts lack."""
     keys, back = np.unique(ngram_keys(words), return_inverse=True)
@@ -317,20 +361,23 @@ def stored_figures(model: NgramModel, words: list[np.ndarray]) -> np.ndarray:
             known = mapped_array(f"{model.folder}/keys-{name}")
         except FileNotFoundError:  # no training n-gram has this file's hashes
             continue
-        at = np.minimum(np.searchsorted(known, keys[part]), len(known) - 1)
+        bounds_of = mapped_array(f"{model.folder}/bounds-{name}")
+        bucket, wanted = bucket_of(keys[part], model.files, len(bounds_of) - 1), keys[part].astype(np.uint32)
+        end = bounds_of[bucket + 1].astype(np.int64)
+        at = places(known, bounds_of[bucket].astype(np.int64), end, wanted)
+        inside, at = at < end, np.minimum(at, len(known) - 1)
         figures = mapped_array(f"{model.folder}/figures-{name}")[:, mapped_array(f"{model.folder}/kinds-{name}")[at]]
-        out[:len(figures), part] = figures * (known[at] == keys[part])
+        out[:len(figures), part] = figures * (inside & (known[at] == wanted))
     return out[:, back]
 
 
 def stored_counts(model: NgramModel, numbers: np.ndarray) -> np.ndarray:
-    """Training count of each sorted word number; 0 for -1."""
-    out, before = np.zeros(len(numbers), np.int64), 0
-    for file, size in enumerate(model.word_files):
-        own = slice(*np.searchsorted(numbers, [before, before + size]))
-        if own.start < own.stop:
-            out[own] = mapped_array(f"{model.folder}/word-counts-{file}.npy")[numbers[own] - before]
-        before += size
+    """Training count of each word number; 0 for -1."""
+    out, files = np.zeros(len(numbers), np.int64), len(model.word_files)
+    for file in range(files):
+        own = (numbers >= 0) & (numbers % files == file)
+        if own.any():
+            out[own] = mapped_array(f"{model.folder}/word-counts-{file}.npy")[numbers[own] // files]
     return out
 
 
@@ -343,7 +390,7 @@ def token_scores(model: NgramModel, tokens: np.ndarray, starts: np.ndarray) -> t
     count = stored_counts(model, distinct)[back]
     base = np.log10((count + ADDED) / (model.tokens + ADDED * (model.words + 1)))
 
-    words = ngrams(numbers, starts, model.words, model.order)
+    words = ngrams(numbers, starts, model.start, model.order)
     chance = np.full(len(tokens), 1 / (model.words + 1))
     before = np.repeat(np.array(model.any_word)[:, None], len(tokens), axis=1)  # figures of the words before each token
     for length, levels in enumerate(model.discounts, 1):
@@ -352,7 +399,7 @@ def token_scores(model: NgramModel, tokens: np.ndarray, starts: np.ndarray) -> t
         mixed = (seen - discount_of(seen, levels) + np.array(levels) @ before[2:] * chance) / np.maximum(after, 1)
         chance = np.where(after > 0, mixed, chance)
         before = np.concatenate((figures[:, :1], figures[:, :-1]), axis=1)
-        before[:, starts] = stored_figures(model, [np.array([model.words])] * length)
+        before[:, starts] = stored_figures(model, [np.array([model.start])] * length)
     return count, base, np.log10(chance)
 
 
