@@ -148,19 +148,26 @@ def gathered(words_of: Callable, deal: Callable, schema: T.StructType) -> Callab
     out = arrow_schema(schema)
 
     def run(batches):
-        held, size = [], 0
+        held, counts = [], []
+
+        def merge():
+            words, (sums,) = summed([np.concatenate(w) for w in zip(*held)], np.concatenate(counts)[None])
+            held[:], counts[:] = [words], [sums]
+            return len(sums)
 
         def flush():
-            words, counts = summed([np.concatenate(w) for w in zip(*held)], np.ones((1, size), np.int64))
-            return dealt_rows(deal(words), [*words, counts[0]], out)
+            (words,), (sums,) = held, counts
+            held.clear(), counts.clear()
+            return dealt_rows(deal(words), [*words, sums], out)
 
         for _, tokens, starts in token_blocks(batches, 0):
             held.append(words_of(tokens, starts))
-            size += len(tokens)
-            if size >= TOKENS_AT_ONCE:
+            counts.append(np.ones(len(tokens), np.int64))
+            # What repeats a lot is kept and merged with the next texts.
+            if sum(map(len, counts)) >= TOKENS_AT_ONCE and merge() > TOKENS_AT_ONCE // 2:
                 yield flush()
-                held, size = [], 0
         if held:
+            merge()
             yield flush()
     return run
 
