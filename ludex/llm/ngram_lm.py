@@ -303,9 +303,10 @@ def count_ngrams(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: i
             none, one = np.zeros_like(seen), np.ones_like(seen)
             begins = np.stack([none, seen, seen == 1, seen == 2, seen > 2])
             ends = np.stack([one, none, none, none, none])
-            words, figures = summed([np.concatenate(w) for w in zip(words[:-1], words[1:])], np.concatenate((begins, ends), axis=1))
+            # Sent apart, as columns that are nearly constant take little room.
+            parts = [summed(words[:-1], begins), summed(words[1:], ends)]
             times = np.bincount(np.minimum(seen, 5), minlength=6)[1:5]
-            return pa.Table.from_batches([dealt_rows(deal_ngrams(words, figures, files), [*words, *figures], out), note(-length, times)])
+            return pa.Table.from_batches([*(dealt_rows(deal_ngrams(w, f, files), [*w, *f], out) for w, f in parts), note(-length, times)])
 
         def note(file: int, times: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([{"file": file} | {n: compressed(times) if n == "seen" else b"" for n in out.names[1:]}], schema=out)
