@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from ludex.llm.storage import mapped_array, save_array, shared_folder
+from ludex.llm.storage import mapped_array, mapped_arrays, save_array, save_arrays, shared_folder
 from ludex.llm.wordhash import BASE, mix, text_blocks, word_hashes
 
 END = np.uint64(0xE5D0F7E87)  # stands for the end of a text among the word hashes
@@ -33,6 +33,7 @@ TEXTS_PER_WORD_FILE = 20_000
 TOKENS_PER_FILE = 800_000
 KEYS_PER_BUCKET = 32
 TOKENS_AT_ONCE = 1_500_000
+SCORED_AT_ONCE = 750_000
 ADDED = 0.1  # added to each count of the unigram yardstick
 
 # Columns that rise within each row of `row_schema`; only their steps are kept.
@@ -82,16 +83,45 @@ def discount_of(counts: np.ndarray, levels: tuple[float, float, float]) -> np.nd
     return np.array([0.0, *levels])[np.minimum(counts, 3)]
 
 
-def summed(words: list[np.ndarray], figures: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def ngram_order(words: list[np.ndarray]) -> np.ndarray:
+    """Places of n-grams in order, given word by word; words must not be negative.
+
+    The leading bits of each n-gram fit into one number, which sorts much faster
+    than several columns.  Only n-grams that share it are compared word by word.
+    """
+    lead, room = np.zeros(len(words[0]), np.uint64), 64
+    for w in words:
+        bits = int(w.max()).bit_length()
+        taken = min(bits, room)
+        lead = lead << np.uint64(taken) | w.view(np.uint64) >> np.uint64(bits - taken)
+        room -= taken
+        if taken < bits:
+            break
+    else:
+        return np.argsort(lead)
+    order = np.argsort(lead)
+    same = np.diff(lead[order]) == 0
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    rows = order[tied]
+    order[tied] = rows[np.lexsort([w[rows] for w in words[::-1]])]
+    return order
+
+
+def summed(words: list[np.ndarray], figures: np.ndarray, ordered: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
     """Distinct n-grams in order, given word by word, and the sum of the figures (rows) of each."""
     if not words:
         return words, figures.sum(axis=1, keepdims=True)
     if not len(words[0]):
         return words, figures
-    order = np.lexsort(words[::-1])
-    words = [w[order] for w in words]
-    first = np.flatnonzero(np.concatenate(([True], np.any([w[1:] != w[:-1] for w in words], axis=0))))
-    return [w[first] for w in words], np.add.reduceat(figures[:, order], first, axis=1)
+    if not ordered:
+        order = ngram_order(words)
+        words, figures = [w[order] for w in words], figures[:, order]
+    new = np.zeros(len(words[0]), bool)
+    new[0] = True
+    for w in words:
+        new[1:] |= w[1:] != w[:-1]
+    first = np.flatnonzero(new)
+    return [w[first] for w in words], np.add.reduceat(figures, first, axis=1)
 
 
 def with_ends(words: np.ndarray, per_text: np.ndarray, end) -> tuple[np.ndarray, np.ndarray]:
@@ -266,13 +296,11 @@ def save_ngrams(folder: str, name: str, keys: np.ndarray, figures: np.ndarray, f
     """
     buckets = 1 << (len(keys) // KEYS_PER_BUCKET).bit_length()
     bucket, keys = bucket_of(keys, files, buckets), keys.astype(np.uint32)
-    order = np.lexsort((keys, bucket))
-    save_array(folder, f"bounds-{name}", np.searchsorted(bucket[order], np.arange(buckets + 1)).astype(np.uint32))
+    order = np.argsort(bucket << 32 | keys)
+    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1)).astype(np.uint32)
     factors = mix(np.arange(1, len(figures) + 1, dtype=np.uint64))
     _, at, kind = np.unique((figures.view(np.uint64) * factors[:, None]).sum(axis=0), return_index=True, return_inverse=True)
-    save_array(folder, f"keys-{name}", keys[order])
-    save_array(folder, f"kinds-{name}", kind[order].astype(np.min_scalar_type(len(at))))
-    save_array(folder, f"figures-{name}", figures[:, at])
+    save_arrays(folder, name, figures[:, at], keys[order], bounds, kind[order].astype(np.min_scalar_type(len(at))))
 
 
 def count_ngrams(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: int, order: int) -> tuple[dict[int, np.ndarray], np.ndarray]:
@@ -304,7 +332,7 @@ def count_ngrams(texts: DataFrame, folder: str, sizes: tuple[int, ...], files: i
             begins = np.stack([none, seen, seen == 1, seen == 2, seen > 2])
             ends = np.stack([one, none, none, none, none])
             # Sent apart, as columns that are nearly constant take little room.
-            parts = [summed(words[:-1], begins), summed(words[1:], ends)]
+            parts = [summed(words[:-1], begins, ordered=True), summed(words[1:], ends)]
             times = np.bincount(np.minimum(seen, 5), minlength=6)[1:5]
             return pa.Table.from_batches([*(dealt_rows(deal_ngrams(w, f, files), [*w, *f], out) for w, f in parts), note(-length, times)])
 
@@ -359,23 +387,24 @@ def places(known: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndar
 
 
 def stored_figures(model: NgramModel, words: list[np.ndarray]) -> np.ndarray:
-    """The figures (rows) of each n-gram; zeros for those that the training texts lack."""
+    """The figures (rows) of each n-gram; zeros for those that the training texts lack.
+
+    The longest n-grams have only their count.
+    """
     keys, back = np.unique(ngram_keys(words), return_inverse=True)
     bounds = np.searchsorted(file_of(keys, model.files), np.arange(model.files + 1))
-    out = np.zeros((len(FIGURES), len(keys)), np.int64)
+    out = np.zeros((1 if len(words) == model.order else len(FIGURES), len(keys)), np.int64)
     for file in np.flatnonzero(np.diff(bounds)).tolist():
-        part, name = slice(bounds[file], bounds[file + 1]), f"{len(words)}-{file}.npy"
+        part = slice(bounds[file], bounds[file + 1])
         try:
-            known = mapped_array(f"{model.folder}/keys-{name}")
+            sets, known, bounds_of, kinds = mapped_arrays(f"{model.folder}/{len(words)}-{file}.npy")
         except FileNotFoundError:  # no training n-gram has this file's hashes
             continue
-        bounds_of = mapped_array(f"{model.folder}/bounds-{name}")
         bucket, wanted = bucket_of(keys[part], model.files, len(bounds_of) - 1), keys[part].astype(np.uint32)
         end = bounds_of[bucket + 1].astype(np.int64)
         at = places(known, bounds_of[bucket].astype(np.int64), end, wanted)
         inside, at = at < end, np.minimum(at, len(known) - 1)
-        figures = mapped_array(f"{model.folder}/figures-{name}")[:, mapped_array(f"{model.folder}/kinds-{name}")[at]]
-        out[:len(figures), part] = figures * (inside & (known[at] == wanted))
+        out[:, part] = sets[:, kinds[at]] * (inside & (known[at] == wanted))
     return out[:, back]
 
 
@@ -406,11 +435,32 @@ def token_scores(model: NgramModel, tokens: np.ndarray, starts: np.ndarray) -> t
         seen, after = figures[0], before[1]
         mixed = (seen - discount_of(seen, levels) + np.array(levels) @ before[2:] * chance) / np.maximum(after, 1)
         chance = np.where(after > 0, mixed, chance)
+        if length == model.order:
+            break
         before = np.concatenate((figures[:, :1], figures[:, :-1]), axis=1)
         before[:, starts] = stored_figures(model, [np.array([model.start])] * length)
     return count, base, np.log10(chance)
 
 
+def larger_blocks(blocks):
+    """Blocks of tokens joined, as each block looks into every file of the model, however few tokens it has."""
+    held, size = [], 0
+    for block in blocks:
+        held.append(block)
+        size += len(block[1])
+        if size >= SCORED_AT_ONCE:
+            yield joined(held)
+            held, size = [], 0
+    if held:
+        yield joined(held)
+
+
+def joined(blocks: list) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    rows, tokens, starts = zip(*blocks)
+    before = np.cumsum([0, *map(len, tokens)])
+    return pa.Table.from_batches(rows), np.concatenate(tokens), np.concatenate([s + b for s, b in zip(starts, before)])
+
+
 def score_texts(docs: DataFrame, model: NgramModel, keep=("doc_id",), text_col: str = "text") -> DataFrame:
     """Columns ``keep`` of every row with its token counts and log10 probabilities.
 
@@ -427,10 +477,10 @@ def score_texts(docs: DataFrame, model: NgramModel, keep=("doc_id",), text_col:
         schema = schema.add(name, kind)
 
     def run(batches):
-        for rows, tokens, starts in token_blocks(batches, 0):
+        for rows, tokens, starts in larger_blocks(token_blocks(batches, 0)):
             count, base, chance = token_scores(model, tokens, starts)
             sums = [np.diff(np.append(starts, len(tokens))), np.add.reduceat((count > 0).astype(np.int64), starts),
                     np.full(len(starts), model.tokens), np.add.reduceat(base, starts), np.add.reduceat(chance, starts)]
-            yield pa.RecordBatch.from_arrays(rows.columns[1:] + [pa.array(s) for s in sums], schema.names)
+            yield from pa.Table.from_arrays(rows.columns[1:] + [pa.array(s) for s in sums], schema.names).to_batches()
 
     return source.mapInArrow(run, schema)

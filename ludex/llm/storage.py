@@ -29,9 +29,15 @@ def shared_folder(spark: SparkSession, job: str) -> str:
 
 def save_array(folder: str, name: str, values: np.ndarray) -> None:
     """Write an array so that a repeated task leaves the same whole file."""
+    save_arrays(folder, name, values)
+
+
+def save_arrays(folder: str, name: str, *arrays: np.ndarray) -> None:
+    """Write arrays one after the other into one file; those with the widest items must come first."""
     part = f"{folder}/.{name}.{uuid.uuid4().hex}"
     with open(part, "wb") as f:
-        np.save(f, values)
+        for values in arrays:
+            np.save(f, values)
     os.replace(part, f"{folder}/{name}.npy")
 
 
@@ -39,3 +45,17 @@ def save_array(folder: str, name: str, values: np.ndarray) -> None:
 def mapped_array(path: str) -> np.ndarray:
     """An array file mapped into memory; pages load when they are touched."""
     return np.load(path, mmap_mode="r")
+
+
+@lru_cache(maxsize=4096)
+def mapped_arrays(path: str) -> tuple[np.ndarray, ...]:
+    """All arrays of a file, mapped into memory at once."""
+    whole, arrays = np.asarray(np.memmap(path, np.uint8, "r")), []
+    with open(path, "rb") as f:
+        while f.tell() < len(whole):
+            np.lib.format.read_magic(f)
+            shape, by_column, kind = np.lib.format.read_array_header_1_0(f)
+            start = f.tell()
+            f.seek(int(np.prod(shape)) * kind.itemsize, os.SEEK_CUR)
+            arrays.append(whole[start:f.tell()].view(kind).reshape(shape, order="F" if by_column else "C"))
+    return tuple(arrays)
