@@ -26,7 +26,8 @@ from ludex.llm.texts import WordCache, map_texts
 
 CACHED_WORDS = 600_000
 WORDS_AT_ONCE = 500
-PUNCTUATION = ".,;:!?"
+PUNCTUATION = ".,;:!?#$%&*()[]{}\"/+=-_~"  # what may stand behind a word's letters and is encoded apart
+KEPT_MARKS = 10_000
 DOCS_PER_GROUP = 16_384
 
 
@@ -40,6 +41,11 @@ class Capacity:
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return np.array(ids, "<u4").tobytes()
+
+
 class WordTokenizer:
     """Token ids of texts for a tokenizer that drops white space.
 
@@ -67,42 +73,49 @@ class WordTokenizer:
         self.ends[[i for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if t.endswith("</w>")]] = True
         probe = "the straße élan schön überall".split()
         self.lower_case = self.encode("ABC É") == self.encode("abc é") and self.ends.any() and all(
-            self.encode(f"{w}.,") == self.encode_letters([w])[0] + self.encode(".,") for w in probe)
-        self.marks: dict[str, bytes] = {}
+            id_bytes(self.encode(w + marks)) == self.encode_letters([w])[0] + id_bytes(self.encode(marks))
+            for w in probe for marks in (PUNCTUATION, *PUNCTUATION))
+        self.marks: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode_letters(self, words: list[str]) -> list[list[int]]:
+    def encode_letters(self, words: list[str]) -> list[bytes]:
         """Ids of words of lower-case letters."""
-        ids = self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
-        ends = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+        ids = np.array(self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends, data = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
-    def encode_any(self, words: list[str]) -> list[list[int]]:
+    def encode_any(self, words: list[str]) -> list[bytes]:
         """Ids of any words, with a special token between them."""
         if self.mark is None or any(self.mark in w for w in words):
-            return [self.encode(w) for w in words]
-        ids = self.encode(self.mark.join(words))
-        ends = [*np.flatnonzero(np.array(ids) == self.mark_id).tolist(), len(ids)]
-        return [ids[a:b] for a, b in zip([0, *(e + 1 for e in ends)], ends)]
+            return [id_bytes(self.encode(w)) for w in words]
+        ids = np.array(self.encode(self.mark.join(words)), "<u4")
+        ends, data = [*(4 * np.flatnonzero(ids == self.mark_id)).tolist(), 4 * len(ids)], ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
 
     def encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         """Ids of each word; letters and the punctuation behind them are encoded apart."""
+        if len(self.marks) > KEPT_MARKS:
+            self.marks = {"": b""}
         for start in range(0, len(words), WORDS_AT_ONCE):
-            texts = [w.decode() for w in words[start:start + WORDS_AT_ONCE]]
+            part = words[start:start + WORDS_AT_ONCE]
+            texts = [w.decode() for w in part]
             cores = [t.rstrip(PUNCTUATION) for t in texts] if self.lower_case else [""] * len(texts)
             plain = [c.isalpha() and (c.isascii() or is_normalized("NFC", c)) and c == c.lower() for c in cores]
-            letters = iter(self.encode_letters([c for c, p in zip(cores, plain) if p]) if any(plain) else ())
+            # The letters alone are often a word that was seen before.
+            seen = [self.cache.recent.get(w[:len(w) - len(t) + len(c)]) if p and len(c) < len(t) else None for w, t, c, p in zip(part, texts, cores, plain)]
+            new = [c for c, p, s in zip(cores, plain, seen) if p and s is None]
+            letters = iter(self.encode_letters(new) if new else ())
             others = iter(self.encode_any([t for t, p in zip(texts, plain) if not p]) if not all(plain) else ())
-            for text, core, p in zip(texts, cores, plain):
+            for text, core, p, ids in zip(texts, cores, plain, seen):
                 if not p:
-                    yield np.array(next(others), "<u4").tobytes()
+                    yield next(others)
                     continue
                 tail = text[len(core):]
                 if tail not in self.marks:
-                    self.marks[tail] = np.array(self.encode(tail), "<u4").tobytes()
-                yield np.array(next(letters), "<u4").tobytes() + self.marks[tail]
+                    self.marks[tail] = id_bytes(self.encode(tail))
+                yield (next(letters) if ids is None else ids) + self.marks[tail]
 
     def words(self, text: str | None) -> list[bytes]:
         """The words of a text, with A-Z in lower case where that changes no id."""
