@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-TABLES = ("game_rows", "game_docs", "doc_changes")
+TABLES = ("game_rows", "game_docs", "doc_changes", "documents", "benchmark")
 
 
 def data_root() -> str:
