@@ -165,3 +165,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(aggregate.group_sum(data, "platform", "sum_sales").collect())
     b = sorted(aggregate.group_sum(data.repartition(7), "platform", "sum_sales").collect())
     assert a == b
+
+
+def test_repeats_are_merged_in_small_parts(spark, monkeypatch):
+    # Made-up lines in one partition, each title four times.
+    lines = spark.range(400).coalesce(1).select(F.col("id").alias("row_id"), *[(F.col("id") % 100).cast("string").alias(c) for c in EXPORT_COLUMNS])
+    monkeypatch.setattr(clean, "LINES_AT_ONCE", 50)
+    sizes = [r["count"] for r in clean.in_small_parts(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 100
+    merged = clean.merge_repeated_lines(lines).collect()
+    assert sorted((r.row_id, r.n_lines) for r in merged) == [(i, 4) for i in range(100)]
