@@ -26,9 +26,20 @@ def matches(doc: Column, match: Mapping[str, object]) -> Column:
     return F.coalesce(reduce(Column.__and__, parts, F.lit(True)), F.lit(False))
 
 
+def text_matches(text: Column, match: Mapping[str, object]) -> Column:
+    """``matches`` on a document's text, which is parsed only if it holds the listed texts.
+
+    A text value stands in a document as it is, unless a backslash escapes
+    something there; documents with a backslash are always parsed.
+    """
+    plain = [f'"{value}"' for value in match.values() if isinstance(value, str) and json.dumps(value, ensure_ascii=False) == f'"{value}"']
+    possible = reduce(Column.__and__, [text.contains(value) for value in plain], F.lit(True)) | text.contains("\\")
+    return F.when(possible, matches(J.parse(text), match)).otherwise(False)
+
+
 def find(docs: DataFrame, match: Mapping[str, object]) -> DataFrame:
     """Every matching document, repeats under other ids included."""
-    return docs.where(matches(J.parse(DOC), match))
+    return docs.where(text_matches(F.col(DOC), match))
 
 
 def first_match(docs: DataFrame, match: Mapping[str, object]) -> str | None:
@@ -50,7 +61,7 @@ def _changed(docs: DataFrame, hit: Column, changes: Mapping[str, object]) -> Dat
 
 def update_many(docs: DataFrame, match: Mapping[str, object], changes: Mapping[str, object]) -> DataFrame:
     """Set fields on every matching document; no match changes nothing."""
-    return _changed(docs, matches(J.parse(DOC), match), changes)
+    return _changed(docs, text_matches(F.col(DOC), match), changes)
 
 
 def update_one(docs: DataFrame, match: Mapping[str, object], changes: Mapping[str, object], first: str | None = None) -> DataFrame:
@@ -61,7 +72,7 @@ def update_one(docs: DataFrame, match: Mapping[str, object], changes: Mapping[st
 
 def delete_many(docs: DataFrame, match: Mapping[str, object]) -> DataFrame:
     """Remove every matching document."""
-    return docs.where(~matches(J.parse(DOC), match))
+    return docs.where(~text_matches(F.col(DOC), match))
 
 
 def delete_one(docs: DataFrame, match: Mapping[str, object], first: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from ludex.functions import documents as J
 from ludex.operators import documents as ops
 from ludex.sources.collection import (DOC, DOC_FIELDS, ID, NewIds, append_lines, document_view, raw_line_document, save_collection,
                                       to_documents)
@@ -143,3 +144,21 @@ def test_merge_refreshes_known_games_and_adds_others(docs, lines, tmp_path):
     whole = append_lines(new, f"{tmp_path}/merged")
     again, none = ops.merge_lines(whole, lines, ["row_id"], ["NA_sales", "EU_sales", "JP_sales", "Other_sales"])
     assert sorted(again.collect()) == sorted(whole.collect()) and none.count() == 0
+
+
+def test_only_documents_that_hold_the_text_are_parsed(spark, monkeypatch):
+    # Made-up documents; the second writes its title with an escape.
+    docs = spark.createDataFrame([("1", '{"Name": "note"}'), ("2", '{"Name": "n\\u006fte"}'), ("3", '{"Name": "other"}'),
+                                  ("4", '{"Tag": "note"}'), ("5", None)], f"{ID} string, {DOC} string")
+    assert ids_of(ops.find(docs, {"Name": "note"})) == [1, 2]
+    assert ids_of(ops.delete_many(docs, {"Name": "note"})) == [3, 4, 5]
+    refuse = lambda text: F.when(text.contains("other"), F.raise_error(F.lit("parsed")).cast("string")).otherwise(text)
+    monkeypatch.setattr(ops.J, "parse", lambda text: F.try_parse_json(refuse(text)))
+    assert ids_of(ops.find(docs, {"Name": "note"})) == [1, 2]
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up values: valid numbers, numbers to be rewritten, and others.
+    values = {"5": "5", "-0.50": "-0.50", "0": "0", " 5 ": "5", "5\n": "5", "007": "7", ".5": "0.5", "5.": "5", "+1": "1", "tbd": None, "1e3": None, "": None}
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", J.plain_number("v").alias("a"), J.plain_number(F.col("v")).alias("b"))
+    assert {r.v: r.a for r in rows.collect()} == values == {r.v: r.b for r in rows.collect()}
